@@ -11,6 +11,8 @@ from shoken.constants import SPAN_END
 from shoken.functions.geo import haversine_m
 from shoken.operators.ranking import count_smaller
 from shoken.plans import common
+from shoken.plans.oracle_common import VALID_RECEIPTS_CTE as _VR
+from shoken.plans.oracle_common import haversine_sql as _hav
 from shoken.sources.tables import Sources
 
 
@@ -314,3 +316,79 @@ def trade_area_rings(vr: DataFrame, members: DataFrame, areas: DataFrame, stores
 def gold_trade_area_rings(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     return trade_area_rings(_vr(src), src.members, src.areas, src.stores)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+STORE_SUMMARY_SQL = f"""
+WITH {_VR},
+agg AS (SELECT store_id, count(*) AS n, count(DISTINCT member_id) AS m, sum(amount) AS rev FROM vr GROUP BY store_id)
+SELECT s.store_id, s.store_name, coalesce(a.n, 0) AS sales_count, coalesce(a.m, 0) AS member_count,
+  coalesce(a.rev, 0) AS revenue,
+  CASE WHEN coalesce(a.n, 0) = 0 THEN NULL ELSE a.rev::DOUBLE / a.n END AS mean_ticket,
+  CASE WHEN coalesce(s.floor_area_m2, 0) = 0 THEN NULL ELSE coalesce(a.rev, 0)::DOUBLE / s.floor_area_m2 END AS revenue_per_m2,
+  CASE WHEN coalesce(s.parking_spaces, 0) = 0 THEN NULL ELSE coalesce(a.rev, 0)::DOUBLE / s.parking_spaces END AS revenue_per_parking,
+  rank() OVER (ORDER BY coalesce(a.rev, 0) DESC) AS revenue_rank
+FROM stores s LEFT JOIN agg a USING (store_id)
+"""
+
+DAILY_STORE_SALES_SQL = f"""
+WITH {_VR}
+SELECT store_id, sold_at::DATE AS sale_date, count(*) AS sales_count, count(DISTINCT member_id) AS member_count,
+  count(*) FILTER (WHERE member_id IS NULL) AS guest_count, sum(amount) AS revenue
+FROM vr GROUP BY ALL
+"""
+
+MONTHLY_STORE_SALES_SQL = f"""
+WITH {_VR}
+SELECT store_id, date_trunc('month', sold_at)::DATE AS month, count(*) AS sales_count,
+  count(DISTINCT member_id) AS member_count, sum(amount) AS revenue, sum(amount)::DOUBLE / count(*) AS mean_ticket
+FROM vr GROUP BY ALL
+"""
+
+FACILITY_PROFILE_SQL = f"""
+SELECT f.nearest_store_id, f.facility_type, count(*) AS facilities,
+  min({_hav('f.lat', 'f.lon', 's.lat', 's.lon')}) AS min_distance_m,
+  avg({_hav('f.lat', 'f.lon', 's.lat', 's.lon')}) AS mean_distance_m
+FROM facilities f JOIN stores s ON f.nearest_store_id = s.store_id
+GROUP BY ALL
+"""
+
+HOME_STORE_FLOW_SQL = f"""
+WITH {_VR},
+home AS (SELECT member_id, min(home_store_id) AS home_store_id FROM members GROUP BY member_id),
+r AS (SELECT h.home_store_id, vr.* FROM vr JOIN home h USING (member_id)
+      WHERE h.home_store_id IN (SELECT store_id FROM stores)),
+g AS (SELECT home_store_id, store_id, count(DISTINCT member_id) AS members, count(*) AS sales_count, sum(amount) AS revenue
+      FROM r GROUP BY ALL)
+SELECT *, CASE WHEN sum(revenue) OVER (PARTITION BY home_store_id) = 0 THEN NULL
+  ELSE revenue::DOUBLE / sum(revenue) OVER (PARTITION BY home_store_id) END AS share FROM g
+"""
+
+RFM_METRICS_SQL = f"""
+WITH {_VR}
+SELECT member_id, max(sold_at::DATE) AS last_purchase, date_diff('day', max(sold_at::DATE), DATE '2025-03-31') AS recency_days,
+  count(*) AS frequency, sum(amount) AS monetary
+FROM vr WHERE member_id IS NOT NULL AND sold_at::DATE <= DATE '2025-03-31' GROUP BY member_id
+"""
+
+RFM_SEGMENTS_SQL = f"""
+WITH {_VR},
+m AS (
+  SELECT member_id, date_diff('day', max(sold_at::DATE), DATE '2025-03-31') AS recency_days,
+    count(*) AS frequency, sum(amount) AS monetary
+  FROM vr WHERE member_id IS NOT NULL AND sold_at::DATE <= DATE '2025-03-31' GROUP BY member_id),
+s AS (
+  SELECT member_id,
+    1 + (5 * (rank() OVER (ORDER BY recency_days DESC) - 1)) // count(*) OVER () AS r_score,
+    1 + (5 * (rank() OVER (ORDER BY frequency ASC) - 1)) // count(*) OVER () AS f_score,
+    1 + (5 * (rank() OVER (ORDER BY monetary ASC) - 1)) // count(*) OVER () AS m_score
+  FROM m)
+SELECT *, CASE
+  WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN 'champion'
+  WHEN r_score >= 3 AND f_score >= 3 THEN 'loyal'
+  WHEN r_score >= 3 THEN 'occasional'
+  WHEN f_score >= 3 THEN 'at_risk'
+  ELSE 'dormant' END AS segment
+FROM s
+"""

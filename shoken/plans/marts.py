@@ -11,6 +11,9 @@ from shoken.constants import CARRIER_BAG_ID, SPAN_END, SPAN_START
 from shoken.functions.parsing import normalize_payment, parse_multi_format_date
 from shoken.plans import common
 from shoken.plans.gold import _ratio, monthly_store_sales, rfm_metrics, rfm_segments, store_prefectures
+from shoken.plans.oracle_common import STORE_PREFECTURE_CTE as _SP
+from shoken.plans.oracle_common import VALID_LINES_CTE as _VL
+from shoken.plans.oracle_common import VALID_RECEIPTS_CTE as _VR
 from shoken.plans.silver import pick_member_copy
 from shoken.sources.tables import Sources
 
@@ -322,3 +325,93 @@ def sales_rollup(vr: DataFrame, stores: DataFrame, areas: DataFrame) -> DataFram
 def dashboard_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     return sales_rollup(_vr(src), src.stores, src.areas)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+HOURLY_PROFILE_SQL = f"""
+WITH {_VR},
+g AS (SELECT store_id, isodow(sold_at) AS weekday, hour(sold_at) AS hour, count(*) AS sales_count, sum(amount) AS revenue
+      FROM vr GROUP BY ALL)
+SELECT *, sales_count::DOUBLE / sum(sales_count) OVER (PARTITION BY store_id) AS share FROM g
+"""
+
+BASKET_PROFILE_SQL = f"""
+WITH {_VR}, {_VL},
+pr AS (SELECT receipt_id, count(*) AS nl, sum(quantity) AS nu, bool_or(product_id = 200001) AS bag FROM vl GROUP BY receipt_id)
+SELECT vr.store_id, count(*) AS receipts, sum(coalesce(nl, 0))::DOUBLE / count(*) AS mean_lines,
+  sum(coalesce(nu, 0))::DOUBLE / count(*) AS mean_units,
+  (count(*) FILTER (WHERE nl = 1))::DOUBLE / count(*) AS single_line_share,
+  (count(*) FILTER (WHERE bag))::DOUBLE / count(*) AS bag_share
+FROM vr LEFT JOIN pr USING (receipt_id) GROUP BY vr.store_id
+"""
+
+_MONTHLY = f"""
+WITH {_VR},
+m AS (SELECT store_id, date_trunc('month', sold_at)::DATE AS month, sum(amount) AS revenue FROM vr GROUP BY ALL)
+"""
+
+MONTHLY_TREND_SQL = _MONTHLY + """
+SELECT a.store_id, a.month, a.revenue, p.revenue AS prev_revenue,
+  CASE WHEN p.revenue IS NULL OR p.revenue = 0 THEN NULL ELSE a.revenue::DOUBLE / p.revenue - 1 END AS growth,
+  (SELECT sum(b.revenue) FROM m b WHERE b.store_id = a.store_id AND b.month <= a.month) AS running_revenue,
+  (SELECT avg(b.revenue::DOUBLE) FROM m b WHERE b.store_id = a.store_id
+     AND b.month BETWEEN a.month - INTERVAL 2 MONTH AND a.month) AS moving_mean_3
+FROM m a LEFT JOIN m p ON p.store_id = a.store_id AND p.month = a.month - INTERVAL 1 MONTH
+"""
+
+YOY_GROWTH_SQL = _MONTHLY + """
+, k AS (SELECT DISTINCT store_id, month FROM m WHERE month BETWEEN DATE '2024-04-01' AND DATE '2025-03-01'
+        UNION SELECT DISTINCT store_id, (month + INTERVAL 12 MONTH)::DATE FROM m
+        WHERE month BETWEEN DATE '2023-04-01' AND DATE '2024-03-01')
+SELECT k.store_id, k.month, coalesce(c.revenue, 0) AS revenue, coalesce(p.revenue, 0) AS revenue_last_year,
+  CASE WHEN coalesce(p.revenue, 0) = 0 THEN NULL ELSE coalesce(c.revenue, 0)::DOUBLE / p.revenue - 1 END AS yoy
+FROM k LEFT JOIN m c ON c.store_id = k.store_id AND c.month = k.month
+LEFT JOIN m p ON p.store_id = k.store_id AND p.month = k.month - INTERVAL 12 MONTH
+"""
+
+ABC_CLASSES_SQL = f"""
+WITH {_VR}, {_VL},
+p AS (SELECT product_id, sum(subtotal) AS revenue FROM vl WHERE product_id IS NOT NULL GROUP BY product_id),
+o AS (SELECT *, row_number() OVER (ORDER BY revenue DESC, product_id) AS position,
+        coalesce(sum(revenue) OVER (ORDER BY revenue DESC, product_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+        sum(revenue) OVER () AS total FROM p)
+SELECT product_id, revenue, position, before::DOUBLE / total AS cum_share_before,
+  CASE WHEN before < 0.8 * total THEN 'A' WHEN before < 0.95 * total THEN 'B' ELSE 'C' END AS class
+FROM o
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH {_VR},
+a AS (SELECT DISTINCT member_id, date_trunc('month', sold_at)::DATE AS month FROM vr WHERE member_id IS NOT NULL),
+c AS (SELECT member_id, min(month) AS cohort_month FROM a GROUP BY member_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month),
+g AS (SELECT s.*, k AS month_offset FROM s,
+      range(0, date_diff('month', s.cohort_month, DATE '2025-03-01') + 1) AS t(k)),
+act AS (SELECT c.cohort_month, date_diff('month', c.cohort_month, a.month) AS month_offset, count(*) AS active
+        FROM a JOIN c USING (member_id) GROUP BY ALL)
+SELECT g.cohort_month, g.month_offset, g.cohort_size, coalesce(act.active, 0) AS active,
+  coalesce(act.active, 0)::DOUBLE / g.cohort_size AS retention
+FROM g LEFT JOIN act USING (cohort_month, month_offset)
+"""
+
+RANK_IN_PREFECTURE_SQL = f"""
+WITH {_VR}, {_SP},
+r AS (SELECT s.store_id, sp.prefecture, coalesce((SELECT sum(amount) FROM vr WHERE vr.store_id = s.store_id), 0) AS revenue
+      FROM stores s JOIN store_pref sp USING (store_id))
+SELECT store_id, prefecture, revenue,
+  rank() OVER (PARTITION BY prefecture ORDER BY revenue DESC) AS rank,
+  dense_rank() OVER (PARTITION BY prefecture ORDER BY revenue DESC) AS dense_rank,
+  row_number() OVER (PARTITION BY prefecture ORDER BY revenue DESC, store_id) AS row_num,
+  1 + (4 * (row_number() OVER (PARTITION BY prefecture ORDER BY revenue DESC, store_id) - 1))
+      // count(*) OVER (PARTITION BY prefecture) AS quartile
+FROM r
+"""
+
+SALES_ROLLUP_SQL = f"""
+WITH {_VR}, {_SP},
+b AS (SELECT sp.prefecture, vr.store_id, date_trunc('month', sold_at)::DATE AS month, amount
+      FROM vr JOIN store_pref sp USING (store_id))
+SELECT CASE grouping(prefecture, store_id, month) WHEN 0 THEN 'month' WHEN 1 THEN 'store' WHEN 3 THEN 'prefecture'
+  ELSE 'total' END AS level, prefecture, store_id, month, count(*) AS sales_count, sum(amount) AS revenue
+FROM b GROUP BY ROLLUP (prefecture, store_id, month)
+"""

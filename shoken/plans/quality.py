@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shoken.constants import SPAN_END, SPAN_START
 from shoken.functions.parsing import parse_list_price, parse_multi_format_date
 from shoken.plans import common
+from shoken.plans.oracle_common import VALID_LINES_CTE as _VL
+from shoken.plans.oracle_common import VALID_RECEIPTS_CTE as _VR
 from shoken.plans.silver import build_silver_products
 from shoken.sources.tables import Sources
 
@@ -230,3 +232,60 @@ def coverage_gaps(weather: DataFrame, stores: DataFrame, areas: DataFrame, vr: D
 def weather_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
     return coverage_gaps(src.weather, src.stores, src.areas, common.valid_receipts(src.receipts, src.stores))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+DUPLICATE_RECEIPTS_SQL = """
+SELECT receipt_id, count(*) AS copies, count(DISTINCT source_file) AS files,
+  count(DISTINCT (store_id, member_id, sold_at, amount, payment, register_no)) > 1 AS conflicting,
+  min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM receipts GROUP BY receipt_id HAVING count(*) > 1
+"""
+
+REJECTS_BY_FILE_SQL = """
+WITH r AS (
+  SELECT source_file,
+    store_id IS NULL AS ms,
+    store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM stores) AS us,
+    sold_at IS NULL OR sold_at < TIMESTAMP '2023-04-01' OR sold_at >= TIMESTAMP '2025-04-01' AS bs,
+    amount IS NULL AS ma
+  FROM receipts)
+SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE ms OR us OR bs OR ma) AS rejected,
+  count(*) FILTER (WHERE ms) AS missing_store, count(*) FILTER (WHERE us) AS unknown_store,
+  count(*) FILTER (WHERE bs) AS bad_sold_at, count(*) FILTER (WHERE ma) AS missing_amount
+FROM r GROUP BY source_file
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH f AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY receipt_id ORDER BY ingested_at, source_file) AS rn FROM receipts) WHERE rn = 1),
+d AS (SELECT store_id, date_trunc('month', sold_at)::DATE AS month,
+  (epoch_us(ingested_at) - epoch_us(sold_at)) / 3.6e9 AS delay
+  FROM f WHERE store_id IS NOT NULL AND sold_at IS NOT NULL)
+SELECT store_id, month, count(*) AS receipts, count(*) FILTER (WHERE delay > 24) AS late,
+  (count(*) FILTER (WHERE delay > 24))::DOUBLE / count(*) AS late_share, max(delay) AS max_delay_hours
+FROM d GROUP BY ALL
+"""
+
+AMOUNT_RECONCILIATION_SQL = f"""
+WITH {_VR}, {_VL},
+t AS (SELECT receipt_id, sum(subtotal) AS tot, count(*) AS n FROM vl GROUP BY receipt_id)
+SELECT vr.receipt_id, vr.store_id, vr.amount, coalesce(t.tot, 0) AS lines_total,
+  vr.amount - coalesce(t.tot, 0) AS difference, coalesce(t.n, 0) AS line_count
+FROM vr LEFT JOIN t USING (receipt_id) WHERE vr.amount <> coalesce(t.tot, 0)
+"""
+
+FOREIGN_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{n}' AS fk_name, {cc} AS key_value, count(*) AS rows FROM {c}
+    WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL) GROUP BY {cc}"""
+    for n, c, cc, p, pc in FOREIGN_KEYS
+)
+
+PRIMARY_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, key_value, count(*) AS rows FROM (
+      SELECT {' || '.join(("strftime(" + k + ", '%Y-%m-%d')") if k == 'obs_date' else (k + "::VARCHAR") for k in ks).replace(' || ', " || '|' || ")} AS key_value
+      FROM {t} WHERE {' AND '.join(k + ' IS NOT NULL' for k in ks)}) GROUP BY key_value HAVING count(*) > 1
+    UNION ALL
+    SELECT '{t}', NULL, count(*) FROM {t} WHERE {' OR '.join(k + ' IS NULL' for k in ks)} HAVING count(*) > 0"""
+    for t, ks in PRIMARY_KEYS.items()
+)
