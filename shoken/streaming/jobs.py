@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,9 +37,10 @@ def stream_member_visit_sessions(spark: SparkSession, root: str, ws: Workspace |
     ws = ws or session_workspace(spark, "stream_sessions")
     _ingest(spark, root, ws)
     last = receipts.silver_stream_receipts(spark, ws).agg(F.max("sold_at")).first()[0]
-    if last is not None:
-        receipts.close_receipt_stream(spark, ws, last + receipts.LATENESS + dt.timedelta(days=1))
-    receipts.visit_sessions(spark, ws).awaitTermination()
+    if last is None:
+        receipts.visit_sessions(spark, ws).awaitTermination()
+    else:
+        receipts.drain_visit_sessions(spark, ws, last)
     return receipts.sessions_table(spark, ws)
 
 

@@ -133,7 +133,10 @@ def visit_sessions(spark: SparkSession, ws: Workspace, available_now: bool = Tru
     """Member shopping sessions: receipts less than two hours apart, closed once the watermark passes them."""
     out_path = ws.table_path("gold", "stream_member_sessions")
     s = _silver_stream(spark, ws).withColumn("_t", to_instant(F.col("sold_at")))
-    s = s.withWatermark("_t", f"{LATENESS.days} days").where(F.col("member_id").isNotNull())
+    # Heartbeat rows (no member) must reach the watermark operator, so they are not
+    # filtered here (the optimizer would push such a filter below the watermark);
+    # their session rows are dropped at the sink instead.
+    s = s.withWatermark("_t", f"{LATENESS.days} days")
     agg = s.groupBy("member_id", F.session_window("_t", SESSION_GAP)).agg(
         F.count(F.lit(1)).alias("receipts"),
         F.size(F.collect_set("store_id")).cast("bigint").alias("stores"),
@@ -147,12 +150,12 @@ def visit_sessions(spark: SparkSession, ws: Workspace, available_now: bool = Tru
     )
 
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/_epoch={epoch}")
+        batch.where(F.col("member_id").isNotNull()).write.mode("overwrite").parquet(f"{out_path}/_epoch={epoch}")
 
     return _run(agg, write, ws.state("streams/visit_sessions"), available_now, "append")
 
 
-def close_receipt_stream(spark: SparkSession, ws: Workspace, at: dt.datetime) -> None:
+def close_receipt_stream(spark: SparkSession, ws: Workspace, at: dt.datetime, tag: int = HEARTBEAT_EPOCH) -> None:
     """Append an end-of-stream heartbeat (a receipt row without store or member) sold at `at`.
 
     Session windows are emitted only when the watermark passes them; a heartbeat
@@ -160,7 +163,21 @@ def close_receipt_stream(spark: SparkSession, ws: Workspace, at: dt.datetime) ->
     Heartbeats carry no store, member or amount, so no aggregate counts them.
     """
     hb = spark.createDataFrame([(-1, None, None, at, None, None, at)], SILVER_SCHEMA)
-    hb.write.mode("overwrite").parquet(ws.table_path("silver", "stream_receipts") + f"/_epoch={HEARTBEAT_EPOCH}")
+    hb.write.mode("overwrite").parquet(ws.table_path("silver", "stream_receipts") + f"/_epoch={tag}")
+
+
+def drain_visit_sessions(spark: SparkSession, ws: Workspace, last_sale: dt.datetime) -> None:
+    """Run the session stream over everything landed, then close all open sessions.
+
+    A watermark moved by one micro-batch only evicts state in the next one, and
+    an available-now run stops when the input is drained; so two heartbeats are
+    fed in two runs: the first moves the watermark past every session, the
+    second gives the query the batch in which it emits them.
+    """
+    visit_sessions(spark, ws).awaitTermination()
+    for i, extra in enumerate((1, 2)):
+        close_receipt_stream(spark, ws, last_sale + LATENESS + dt.timedelta(days=extra), HEARTBEAT_EPOCH - i)
+        visit_sessions(spark, ws).awaitTermination()
 
 
 def sessions_table(spark: SparkSession, ws: Workspace) -> DataFrame:
