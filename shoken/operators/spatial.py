@@ -22,7 +22,7 @@ from shoken.functions.geo import haversine_m
 
 _M_PER_DEG = EARTH_RADIUS_M * math.pi / 180.0
 # Search radii tried in turn when no maximum distance is given; the last covers the globe.
-_RADII_M = (5_000.0, 50_000.0, 500_000.0, 5_000_000.0, 21_000_000.0)
+_RADII_M = (20_000.0, 2_000_000.0, 21_000_000.0)
 
 
 def _row_height_deg(radius_m: float) -> float:
@@ -72,7 +72,7 @@ def _candidates(points: DataFrame, sites: DataFrame, radius_m: float) -> DataFra
     return pairs.where(F.col("distance_m") <= F.lit(radius_m)).select("pid", "sid", "distance_m")
 
 
-def _prep(points: DataFrame, pid: str, plat: str, plon: str, sites: DataFrame, sid: str, slat: str, slon: str):
+def _prep(points: DataFrame, pid: str, plat: str, plon: str, *, sites: DataFrame, sid: str, slat: str, slon: str):
     p = points.select(F.col(pid).alias("pid"), F.col(plat).alias("plat"), F.col(plon).alias("plon")).where(
         F.col("plat").isNotNull() & F.col("plon").isNotNull()
     )
@@ -85,7 +85,7 @@ def _prep(points: DataFrame, pid: str, plat: str, plon: str, sites: DataFrame, s
 def sites_within(points: DataFrame, sites: DataFrame, radius_m: float, *, pid="pid", plat="lat", plon="lon",
                  sid="sid", slat="lat", slon="lon") -> DataFrame:
     """All (pid, sid, distance_m) with distance_m <= radius_m (rounded metres)."""
-    p, s = _prep(points, pid, plat, plon, sites, sid, slat, slon)
+    p, s = _prep(points, pid, plat, plon, sites=sites, sid=sid, slat=slat, slon=slon)
     return _candidates(p, s, radius_m).select(
         F.col("pid").alias(pid), F.col("sid").alias(sid), "distance_m"
     )
@@ -97,13 +97,23 @@ def nearest_site(points: DataFrame, sites: DataFrame, max_m: float | None = None
 
     Returns (pid, sid, distance_m) only for points that have a site within
     `max_m` (or anywhere, when `max_m` is None). Callers left-join it back.
+    Without `max_m`, each round's answers are cached and the search stops as
+    soon as every point has one, so the wide rounds only see the few points
+    far from every site.
     """
-    p, s = _prep(points, pid, plat, plon, sites, sid, slat, slon)
-    radii = (float(max_m),) if max_m is not None else _RADII_M
-    found = None
-    for r in radii:
-        todo = p if found is None else p.join(found.select("pid"), "pid", "left_anti")
-        best = _candidates(todo, s, r).groupBy("pid").agg(F.min(F.struct("distance_m", "sid")).alias("b"))
-        best = best.select("pid", F.col("b.sid").alias("sid"), F.col("b.distance_m").alias("distance_m"))
+    p, s = _prep(points, pid, plat, plon, sid=sid, slat=slat, slon=slon, sites=sites)
+    if max_m is not None:
+        return _best(_candidates(p, s, float(max_m))).select(F.col("pid").alias(pid), F.col("sid").alias(sid), "distance_m")
+    found, todo = None, p
+    for r in _RADII_M:
+        best = _best(_candidates(todo, s, r)).cache()
         found = best if found is None else found.unionByName(best)
+        todo = todo.join(best.select("pid"), "pid", "left_anti").cache()
+        if todo.limit(1).count() == 0:
+            break
     return found.select(F.col("pid").alias(pid), F.col("sid").alias(sid), "distance_m")
+
+
+def _best(pairs: DataFrame) -> DataFrame:
+    b = pairs.groupBy("pid").agg(F.min(F.struct("distance_m", "sid")).alias("b"))
+    return b.select("pid", F.col("b.sid").alias("sid"), F.col("b.distance_m").alias("distance_m"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoken.constants import SPAN_END
 from shoken.functions.geo import haversine_m
-from shoken.operators.ranking import count_smaller
+from shoken.operators.ranking import bucket_edges, count_smaller
 from shoken.plans import common
 from shoken.plans.oracle_common import VALID_RECEIPTS_CTE as _VR
 from shoken.plans.oracle_common import haversine_sql as _hav
@@ -224,17 +224,18 @@ def rfm_segments(metrics: DataFrame, bins: int = 5) -> DataFrame:
 
     score = 1 + floor(bins * worse / total); equal values get equal scores.
     """
-    # One scalar: the number of scored members.
-    total = metrics.count()
     m = metrics.select(
         "member_id",
         (-F.col("recency_days")).alias("_r"),
         F.col("frequency").alias("_f"),
         F.col("monetary").alias("_m"),
-    )
-    m = count_smaller(m, "_r", "_wr")
-    m = count_smaller(m, "_f", "_wf")
-    m = count_smaller(m, "_m", "_wm")
+    ).cache()
+    # One pass for the member count and the bucket edges of the three values (a few scalars).
+    edges = bucket_edges(m, ["_r", "_f", "_m"])
+    total = m.count()
+    m = count_smaller(m, "_r", "_wr", edges=edges["_r"])
+    m = count_smaller(m, "_f", "_wf", edges=edges["_f"])
+    m = count_smaller(m, "_m", "_wm", edges=edges["_m"])
 
     def score(worse):
         return F.expr(f"1 + ({bins} * {worse}) div {max(total, 1)}").cast("int")
