@@ -11,6 +11,10 @@ from shoken.constants import SPAN_END
 from shoken.functions.geo import haversine_m
 from shoken.operators.ranking import bucket_edges, count_smaller
 from shoken.plans import common
+from shoken.plans.oracle_common import LINE_CATEGORY_CTE as _LC
+from shoken.plans.oracle_common import MEMBER_AREA_CTE as _MA
+from shoken.plans.oracle_common import STORE_AREA_CTE as _SA
+from shoken.plans.oracle_common import VALID_LINES_CTE as _VL
 from shoken.plans.oracle_common import VALID_RECEIPTS_CTE as _VR
 from shoken.plans.oracle_common import haversine_sql as _hav
 from shoken.sources.tables import Sources
@@ -393,3 +397,60 @@ SELECT *, CASE
   ELSE 'dormant' END AS segment
 FROM s
 """
+
+
+# Reference SQL below also needs the `nfkc` function (see oracle_common).
+CATEGORY_SALES_SQL = f"""
+WITH {_VR}, {_VL}, {_LC},
+g AS (SELECT store_id, category, sum(quantity) AS quantity, sum(subtotal) AS revenue FROM vlc GROUP BY ALL)
+SELECT *, CASE WHEN sum(revenue) OVER (PARTITION BY store_id) = 0 THEN NULL
+  ELSE revenue::DOUBLE / sum(revenue) OVER (PARTITION BY store_id) END AS share FROM g
+"""
+
+TRADE_AREA_ORIGINS_SQL = f"""
+WITH {_VR}, {_MA},
+r AS (SELECT vr.store_id, a.prefecture, a.city, vr.member_id, vr.amount
+      FROM vr JOIN member_area ma USING (member_id) JOIN areas a ON a.area_code = ma.area_code),
+g AS (SELECT store_id, prefecture, city, count(DISTINCT member_id) AS members, sum(amount) AS revenue FROM r GROUP BY ALL),
+o AS (SELECT *, sum(revenue) OVER (PARTITION BY store_id) AS total,
+        coalesce(sum(revenue) OVER (PARTITION BY store_id ORDER BY revenue DESC, prefecture, city
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before FROM g)
+SELECT store_id, prefecture, city, members, revenue,
+  CASE WHEN total = 0 THEN NULL ELSE revenue::DOUBLE / total END AS share,
+  CASE WHEN total = 0 THEN 'fringe' WHEN before < 0.7 * total THEN 'primary' WHEN before < 0.9 * total THEN 'secondary'
+    ELSE 'fringe' END AS tier
+FROM o
+"""
+
+TRADE_AREA_RINGS_SQL = f"""
+WITH {_VR}, {_MA},
+r AS (SELECT vr.store_id, vr.member_id, vr.amount, {_hav('a.lat', 'a.lon', 's.lat', 's.lon')} AS d
+      FROM vr LEFT JOIN member_area ma USING (member_id) LEFT JOIN areas a ON a.area_code = ma.area_code
+      JOIN stores s ON s.store_id = vr.store_id WHERE vr.member_id IS NOT NULL),
+b AS (SELECT *, CASE WHEN d IS NULL THEN 'unknown' WHEN d < 3000 THEN '0-3000' WHEN d < 5000 THEN '3000-5000'
+        WHEN d < 10000 THEN '5000-10000' ELSE '10000+' END AS band FROM r),
+g AS (SELECT store_id, band, count(DISTINCT member_id) AS members, count(*) AS sales_count, sum(amount) AS revenue
+      FROM b GROUP BY ALL)
+SELECT *, CASE WHEN sum(revenue) OVER (PARTITION BY store_id) = 0 THEN NULL
+  ELSE revenue::DOUBLE / sum(revenue) OVER (PARTITION BY store_id) END AS share FROM g
+"""
+
+WEATHER_SALES_SQL = f"""
+WITH {_VR}, {_SA},
+w AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY obs_date, prefecture ORDER BY reported_at DESC) AS rn
+      FROM weather) WHERE rn = 1),
+d AS (SELECT store_id, sold_at::DATE AS sale_date, sum(amount) AS revenue FROM vr GROUP BY ALL),
+x AS (SELECT d.*, w.temp_c, w.precip_mm,
+        coalesce(CASE regexp_replace(w.weather, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') WHEN '晴' THEN '晴れ'
+          WHEN 'くもり' THEN '曇り' ELSE regexp_replace(w.weather, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g') END,
+          'unknown') AS weather
+      FROM d JOIN store_area sa USING (store_id) LEFT JOIN areas a ON a.area_code = sa.area_code
+      LEFT JOIN w ON w.obs_date = d.sale_date AND w.prefecture = a.prefecture),
+g AS (SELECT store_id, weather, count(*) AS days, sum(revenue)::DOUBLE / count(*) AS revenue_per_day,
+        avg(temp_c::DOUBLE) AS mean_temp_c, avg(precip_mm::DOUBLE) AS mean_precip_mm, sum(revenue) AS rev FROM x GROUP BY ALL)
+SELECT store_id, weather, days, revenue_per_day,
+  CASE WHEN sum(rev) OVER (PARTITION BY store_id) = 0 THEN NULL
+    ELSE revenue_per_day / (sum(rev) OVER (PARTITION BY store_id)::DOUBLE / sum(days) OVER (PARTITION BY store_id)) - 1 END AS lift,
+  mean_temp_c, mean_precip_mm
+FROM g
+"""

@@ -11,7 +11,9 @@ from shoken.constants import CARRIER_BAG_ID, SPAN_END, SPAN_START
 from shoken.functions.parsing import normalize_payment, parse_multi_format_date
 from shoken.plans import common
 from shoken.plans.gold import _ratio, monthly_store_sales, rfm_metrics, rfm_segments, store_prefectures
+from shoken.plans.oracle_common import LINE_CATEGORY_CTE as _LC
 from shoken.plans.oracle_common import STORE_PREFECTURE_CTE as _SP
+from shoken.plans.oracle_common import folded_collapsed, folded_trim
 from shoken.plans.oracle_common import VALID_LINES_CTE as _VL
 from shoken.plans.oracle_common import VALID_RECEIPTS_CTE as _VR
 from shoken.plans.silver import pick_member_copy
@@ -415,3 +417,77 @@ SELECT CASE grouping(prefecture, store_id, month) WHEN 0 THEN 'month' WHEN 1 THE
   ELSE 'total' END AS level, prefecture, store_id, month, count(*) AS sales_count, sum(amount) AS revenue
 FROM b GROUP BY ROLLUP (prefecture, store_id, month)
 """
+
+
+# Reference SQL below also needs the `nfkc` function (see oracle_common).
+_NAMES = f"names AS (SELECT product_id, {folded_collapsed('product_name')} AS product_name FROM products)"
+
+TOP_PRODUCTS_OVERALL_SQL = f"""
+WITH {_VR}, {_VL}, {_NAMES},
+p AS (SELECT product_id, sum(subtotal) AS revenue, sum(quantity) AS quantity FROM vl WHERE product_id IS NOT NULL GROUP BY ALL)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY revenue DESC, product_id) AS rank, p.product_id, names.product_name, revenue, quantity
+  FROM p LEFT JOIN names USING (product_id)) WHERE rank <= 20
+"""
+
+TOP_PRODUCTS_PER_STORE_SQL = f"""
+WITH {_VR}, {_VL}, {_NAMES},
+p AS (SELECT store_id, product_id, sum(subtotal) AS revenue, sum(quantity) AS quantity FROM vl
+      WHERE product_id IS NOT NULL GROUP BY ALL)
+SELECT * FROM (
+  SELECT store_id, row_number() OVER (PARTITION BY store_id ORDER BY revenue DESC, product_id) AS rank, p.product_id,
+    names.product_name, revenue, quantity
+  FROM p LEFT JOIN names USING (product_id)) WHERE rank <= 5
+"""
+
+PAYMENT_MIX_SQL = f"""
+WITH {_VR},
+m AS (SELECT store_id, amount, CASE lower({folded_trim('payment')})
+        WHEN 'クレジット' THEN 'card' WHEN 'credit' THEN 'card' WHEN '現金' THEN 'cash' WHEN '電子マネー' THEN 'e_money'
+        WHEN 'qr決済' THEN 'qr' WHEN '商品券' THEN 'voucher' ELSE 'other' END AS method FROM vr),
+g AS (SELECT store_id, method, count(*) AS receipts, sum(amount) AS revenue FROM m GROUP BY ALL)
+SELECT *, receipts::DOUBLE / sum(receipts) OVER (PARTITION BY store_id) AS share FROM g
+"""
+
+RETURNS_SUMMARY_SQL = f"""
+WITH {_VR}, {_VL}, {_LC}
+SELECT store_id, category, count(*) FILTER (WHERE quantity < 0) AS return_lines,
+  -coalesce(sum(quantity) FILTER (WHERE quantity < 0), 0) AS returned_units,
+  -coalesce(sum(subtotal) FILTER (WHERE quantity < 0), 0) AS returned_value,
+  coalesce(sum(subtotal) FILTER (WHERE quantity > 0), 0) AS gross_value,
+  CASE WHEN coalesce(sum(subtotal) FILTER (WHERE quantity > 0), 0) = 0 THEN NULL
+    ELSE (-coalesce(sum(subtotal) FILTER (WHERE quantity < 0), 0))::DOUBLE / sum(subtotal) FILTER (WHERE quantity > 0) END AS return_rate
+FROM vlc GROUP BY ALL
+"""
+
+_PICK = """pick AS (
+  SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY
+    phone NULLS LAST, email NULLS LAST, address NULLS LAST, member_name NULLS LAST, registered_on NULLS LAST,
+    birth_year NULLS LAST, home_store_id NULLS LAST) AS rn FROM members) WHERE rn = 1)"""
+
+AGE_PROFILE_SQL = f"""
+WITH {_VR}, {_PICK},
+r AS (SELECT vr.store_id, vr.member_id, vr.amount, nullif(p.birth_year, 1900) AS byear FROM vr LEFT JOIN pick p USING (member_id)
+      WHERE vr.member_id IS NOT NULL),
+b AS (SELECT *, CASE WHEN byear IS NULL THEN 'unknown' WHEN 2025 - byear < 30 THEN '<30' WHEN 2025 - byear < 40 THEN '30-39'
+        WHEN 2025 - byear < 50 THEN '40-49' WHEN 2025 - byear < 60 THEN '50-59' WHEN 2025 - byear < 70 THEN '60-69' ELSE '70+' END AS band
+      FROM r),
+g AS (SELECT store_id, band, count(DISTINCT member_id) AS buyers, sum(amount) AS revenue FROM b GROUP BY ALL)
+SELECT g.*, buyers::DOUBLE / (SELECT count(DISTINCT member_id) FROM b WHERE b.store_id = g.store_id) AS share FROM g
+"""
+
+NEW_MEMBER_ACQUISITION_SQL = f"""
+WITH {_VR}, {_PICK},
+t AS (SELECT member_id, home_store_id, {folded_trim('registered_on')} AS t FROM pick),
+m AS (SELECT member_id, home_store_id, CASE
+    WHEN t ~ '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_strptime(t, '%Y-%m-%d')
+    WHEN t ~ '^[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}$' THEN try_strptime(t, '%Y/%m/%d')
+    WHEN t ~ '^[0-9]{{4}}年[0-9]{{1,2}}月[0-9]{{1,2}}日$' THEN try_strptime(t, '%Y年%m月%d日')
+    WHEN t ~ '^[0-9]{{8}}$' THEN try_strptime(t, '%Y%m%d') END::DATE AS reg
+  FROM t WHERE home_store_id IN (SELECT store_id FROM stores)),
+k AS (SELECT * FROM m WHERE reg BETWEEN DATE '2023-04-01' AND DATE '2025-03-31')
+SELECT home_store_id, date_trunc('month', reg)::DATE AS month, count(*) AS new_members,
+  count(*) FILTER (WHERE EXISTS (SELECT 1 FROM vr WHERE vr.member_id = k.member_id
+    AND vr.sold_at::DATE BETWEEN k.reg AND k.reg + INTERVAL 30 DAY)) AS buyers_30d
+FROM k GROUP BY ALL
+"""

@@ -41,3 +41,51 @@ def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
         f"floor(2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
         f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)))) + 0.5)::BIGINT END"
     )
+
+
+# The SQL below also uses `nfkc(text)`, a scalar function for NFKC folding that the
+# caller registers in DuckDB (DuckDB itself only offers NFC).
+
+# Folded text helpers.
+def folded_trim(col: str) -> str:
+    """NFKC, then leading and trailing white space removed."""
+    return f"regexp_replace(nfkc({col}), '^\\s+|\\s+$', '', 'g')"
+
+
+def folded_collapsed(col: str) -> str:
+    """NFKC, trimmed, inner white-space runs turned into one space."""
+    return f"regexp_replace({folded_trim(col)}, '\\s+', ' ', 'g')"
+
+
+def folded_nospace(col: str) -> str:
+    """NFKC with all white space removed."""
+    return f"regexp_replace(nfkc({col}), '\\s+', '', 'g')"
+
+
+# Longest area prefix of every distinct folded member address.
+MEMBER_AREA_CTE = f"""
+maddr AS (SELECT DISTINCT {folded_nospace('address')} AS a FROM members WHERE address IS NOT NULL),
+mhit AS (SELECT maddr.a, areas.area_code, row_number() OVER (
+           PARTITION BY maddr.a ORDER BY length(areas.prefecture || areas.city) DESC, areas.area_code) AS rn
+         FROM maddr JOIN areas ON starts_with(maddr.a, areas.prefecture || areas.city)),
+member_area AS (
+  SELECT m.member_id, min(h.area_code) AS area_code
+  FROM members m JOIN mhit h ON h.rn = 1 AND h.a = {folded_nospace('m.address')}
+  GROUP BY m.member_id)
+"""
+
+# Store location from the folded address.
+STORE_AREA_CTE = f"""
+store_area AS (
+  SELECT s.store_id, {folded_nospace('s.address')} AS address,
+    (SELECT a.area_code FROM areas a WHERE starts_with({folded_nospace('s.address')}, a.prefecture || a.city)
+     ORDER BY length(a.prefecture || a.city) DESC, a.area_code LIMIT 1) AS area_code
+  FROM stores s)
+"""
+
+# Product category folded and trimmed; blank, NULL or unknown product give 'unknown'.
+LINE_CATEGORY_CTE = f"""
+pcat AS (SELECT product_id, CASE WHEN {folded_trim('category')} = '' THEN NULL ELSE {folded_trim('category')} END AS category
+         FROM products),
+vlc AS (SELECT vl.*, coalesce(pcat.category, 'unknown') AS category FROM vl LEFT JOIN pcat USING (product_id))
+"""

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from shoken.constants import SPAN_END, SPAN_START
 from shoken.functions.parsing import parse_list_price, parse_multi_format_date
 from shoken.plans import common
+from shoken.plans.oracle_common import STORE_AREA_CTE as _SA
 from shoken.plans.oracle_common import VALID_LINES_CTE as _VL
+from shoken.plans.oracle_common import folded_trim
 from shoken.plans.oracle_common import VALID_RECEIPTS_CTE as _VR
 from shoken.plans.silver import build_silver_products
 from shoken.sources.tables import Sources
@@ -289,3 +291,43 @@ PRIMARY_KEYS_SQL = " UNION ALL ".join(
     SELECT '{t}', NULL, count(*) FROM {t} WHERE {' OR '.join(k + ' IS NULL' for k in ks)} HAVING count(*) > 0"""
     for t, ks in PRIMARY_KEYS.items()
 )
+
+
+# Reference SQL below also needs the `nfkc` function (see oracle_common).
+_PRICE = "round(TRY_CAST(regexp_replace(regexp_replace(regexp_replace(nfkc(unit_price), '\\s+', '', 'g'), '^¥', ''), ',', '', 'g') AS DECIMAL(38,12)), 2)::DECIMAL(18,2)"
+
+PRICE_CONSISTENCY_SQL = f"""
+WITH {_VR}, {_VL},
+lp AS (SELECT product_id, {_PRICE} AS list_price FROM products)
+SELECT vl.product_id, lp.list_price, count(*) AS lines, count(*) FILTER (WHERE unit_price < list_price) AS below_list,
+  count(*) FILTER (WHERE unit_price > list_price) AS above_list, min(unit_price) AS min_unit_price,
+  max(unit_price) AS max_unit_price
+FROM vl JOIN lp USING (product_id) WHERE lp.list_price IS NOT NULL GROUP BY ALL
+"""
+
+_REG_T = folded_trim("registered_on")
+CAST_ERRORS_SQL = f"""
+WITH m AS (SELECT member_id, registered_on, {_REG_T} AS t FROM members),
+mbad AS (SELECT * FROM m WHERE t IS NOT NULL AND t <> '' AND CASE
+    WHEN t ~ '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_strptime(t, '%Y-%m-%d')
+    WHEN t ~ '^[0-9]{{4}}/[0-9]{{1,2}}/[0-9]{{1,2}}$' THEN try_strptime(t, '%Y/%m/%d')
+    WHEN t ~ '^[0-9]{{4}}年[0-9]{{1,2}}月[0-9]{{1,2}}日$' THEN try_strptime(t, '%Y年%m月%d日')
+    WHEN t ~ '^[0-9]{{8}}$' THEN try_strptime(t, '%Y%m%d') END IS NULL),
+pbad AS (SELECT product_id, unit_price FROM products
+         WHERE unit_price IS NOT NULL AND {folded_trim('unit_price')} <> '' AND {_PRICE} IS NULL)
+SELECT 'members' AS table_name, member_id AS row_key, 'registered_on' AS column_name, registered_on AS raw_value,
+  count(*) AS occurrences FROM mbad GROUP BY ALL
+UNION ALL
+SELECT 'products', product_id, 'unit_price', unit_price, count(*) FROM pbad GROUP BY ALL
+"""
+
+WEATHER_GAPS_SQL = f"""
+WITH {_VR}, {_SA},
+sp AS (SELECT sa.store_id, a.prefecture FROM store_area sa JOIN areas a ON a.area_code = sa.area_code),
+p AS (SELECT prefecture, count(*) AS stores FROM sp GROUP BY prefecture),
+d AS (SELECT p.*, day::DATE AS obs_date FROM p, range(DATE '2023-04-01', DATE '2025-04-01', INTERVAL 1 DAY) AS t(day)),
+g AS (SELECT * FROM d WHERE NOT EXISTS (SELECT 1 FROM weather w WHERE w.obs_date = d.obs_date AND w.prefecture = d.prefecture))
+SELECT g.prefecture, g.obs_date, g.stores,
+  (SELECT count(*) FROM vr JOIN sp USING (store_id) WHERE sp.prefecture = g.prefecture AND vr.sold_at::DATE = g.obs_date) AS receipts
+FROM g
+"""

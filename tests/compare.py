@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
+import unicodedata
 
 import duckdb
 
@@ -14,8 +15,13 @@ TABLES = (
 )
 
 
+def _nfkc(text):
+    return unicodedata.normalize("NFKC", text)
+
+
 def duckdb_rows(root: str, sql: str):
     con = duckdb.connect()
+    con.create_function("nfkc", _nfkc, ["VARCHAR"], "VARCHAR")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(root, t + '.parquet')}')")
     cur = con.execute(sql)
