@@ -17,6 +17,8 @@ from shoken.constants import CATEGORIES, SPAN_START, TOPICS
 from shoken.functions.text import has_letter_or_digit, nfkc, trim_space
 from shoken.operators.textmodel import crossfit_classify
 from shoken.plans import common
+from shoken.plans.silver import build_silver_products
+from shoken.sources.catalog import Workspace, save_table
 from shoken.sources.tables import Sources
 
 
@@ -36,8 +38,14 @@ def feedback_topics(feedback: DataFrame, topics=TOPICS, folds: int = 5) -> DataF
     return out
 
 
-def classify_feedback_topics(spark: SparkSession, root: str) -> DataFrame:
-    return feedback_topics(Sources(spark, root).feedback)
+def classify_feedback_topics(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
+    """Topics per comment; with a workspace, also writes the Gold feedback table with its topic column."""
+    src = Sources(spark, root)
+    topics = feedback_topics(src.feedback)
+    if ws is not None:
+        save_table(src.feedback.join(topics, "feedback_id", "left"), ws, "gold", "gold_feedback",
+                   comment="Customer feedback with a topic", column_comments={"topic": "Predicted topic"})
+    return topics
 
 
 def product_categories(products: DataFrame, categories=CATEGORIES, folds: int = 5) -> DataFrame:
@@ -54,8 +62,16 @@ def product_categories(products: DataFrame, categories=CATEGORIES, folds: int =
     )
 
 
-def classify_product_categories(spark: SparkSession, root: str) -> DataFrame:
-    return product_categories(Sources(spark, root).products)
+def classify_product_categories(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
+    """Predicted and filled categories; with a workspace, also writes Silver products with the filled category."""
+    src = Sources(spark, root)
+    cats = product_categories(src.products)
+    if ws is not None:
+        products = build_silver_products(src.products).drop("category")
+        filled = products.join(cats.select("product_id", F.col("final_category").alias("category")), "product_id", "left")
+        save_table(filled, ws, "silver", "silver_products", comment="Typed product master, categories filled",
+                   column_comments={"category": "Recorded category, or the predicted one when missing"})
+    return cats
 
 
 # ---------------------------------------------------------------- churn

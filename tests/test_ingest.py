@@ -107,3 +107,18 @@ def test_daily_merge_equals_batch_and_reruns(spark, sf001, scratch_dir):
     batch = src.receipts.where(F.col("ingested_at") < F.lit(lo + dt.timedelta(days=120)).cast("timestamp_ntz"))
     incremental.merge_receipt_batch(batch, src.stores, ws, 1)
     assert _rows(incremental.daily_table(spark, ws).select(*expected.columns)) == _rows(expected)
+
+
+def test_member_merge_versions_and_reapply(spark, sf001, scratch_dir):
+    from shoken.plans import history
+
+    changes = Sources(spark, sf001).member_changes
+    ws = Workspace(os.path.join(scratch_dir, "ws"))
+    got = history.silver_member_merge(spark, sf001, ws, batches=3)
+    expected = history.members_at_version(changes)
+    assert _rows(got) == _rows(expected)
+    # Re-applying an early batch adds a table version but changes no member.
+    v = history.merge_member_changes(changes.where(F.col("version") <= 10), ws)
+    assert v == 4
+    assert _rows(history.merged_members(spark, ws)) == _rows(expected)
+    assert history.merged_members(spark, ws, 1).count() > 0
