@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoken.sources.catalog import ensure_checkpoint_dir
+
 
 def connected_components(facts: DataFrame, entity: str = "entity", value: str = "value",
                          max_rounds: int = 100) -> DataFrame:
@@ -23,9 +25,7 @@ def connected_components(facts: DataFrame, entity: str = "entity", value: str =
 
     `facts` holds (entity bigint, value any) pairs; entities without any fact are absent.
     """
-    spark = facts.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        raise RuntimeError("connected_components needs a checkpoint directory (spark.checkpoint.dir)")
+    ensure_checkpoint_dir(facts.sparkSession)
     edges = facts.select(F.col(entity).alias("e"), F.col(value).alias("v")).where(
         F.col("e").isNotNull() & F.col("v").isNotNull()
     ).distinct().checkpoint()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shoken.constants import EARTH_RADIUS_M
 from shoken.functions.geo import haversine_m
+from shoken.sources.catalog import ensure_checkpoint_dir
 
 _M_PER_DEG = EARTH_RADIUS_M * math.pi / 180.0
 # Search radii tried in turn when no maximum distance is given; the last covers the globe.
@@ -97,18 +98,19 @@ def nearest_site(points: DataFrame, sites: DataFrame, max_m: float | None = None
 
     Returns (pid, sid, distance_m) only for points that have a site within
     `max_m` (or anywhere, when `max_m` is None). Callers left-join it back.
-    Without `max_m`, each round's answers are cached and the search stops as
-    soon as every point has one, so the wide rounds only see the few points
+    Without `max_m`, each round's answers are checkpointed and the search stops
+    as soon as every point has one, so the wide rounds only see the few points
     far from every site.
     """
     p, s = _prep(points, pid, plat, plon, sid=sid, slat=slat, slon=slon, sites=sites)
     if max_m is not None:
         return _best(_candidates(p, s, float(max_m))).select(F.col("pid").alias(pid), F.col("sid").alias(sid), "distance_m")
+    ensure_checkpoint_dir(points.sparkSession)
     found, todo = None, p
     for r in _RADII_M:
-        best = _best(_candidates(todo, s, r)).cache()
+        best = _best(_candidates(todo, s, r)).checkpoint()
         found = best if found is None else found.unionByName(best)
-        todo = todo.join(best.select("pid"), "pid", "left_anti").cache()
+        todo = todo.join(best.select("pid"), "pid", "left_anti").checkpoint()
         if todo.limit(1).count() == 0:
             break
     return found.select(F.col("pid").alias(pid), F.col("sid").alias(sid), "distance_m")

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoken.functions.text import nfkc
+from shoken.sources.catalog import ensure_checkpoint_dir
 
 
 def _featurize(df: DataFrame, text: Column) -> DataFrame:
@@ -46,7 +47,7 @@ def crossfit_classify(
     labels: Sequence[str],
     fold_key: Column,
     folds: int = 5,
-    num_features: int = 1 << 18,
+    num_features: int = 1 << 16,
     smoothing: float = 0.5,
 ) -> DataFrame:
     """Add `predicted` (one of `labels`) to every row of `df`, predicted out of fold.
@@ -68,4 +69,8 @@ def crossfit_classify(
     out = reduce(DataFrame.unionByName, parts)
     out = out.withColumn("predicted", F.element_at(label_arr, F.col("prediction").cast("int") + 1))
     drop = ["_chars", "_bigrams", "_grams", "features", "_label", "_fold", "rawPrediction", "probability", "prediction"]
-    return out.drop(*drop)
+    # Materialize the predictions in the reliable checkpoint folder, then release the cached inputs.
+    ensure_checkpoint_dir(df.sparkSession)
+    out = out.drop(*drop).checkpoint()
+    data.unpersist()
+    return out

@@ -17,6 +17,7 @@ from shoken.plans.oracle_common import STORE_AREA_CTE as _SA
 from shoken.plans.oracle_common import VALID_LINES_CTE as _VL
 from shoken.plans.oracle_common import VALID_RECEIPTS_CTE as _VR
 from shoken.plans.oracle_common import haversine_sql as _hav
+from shoken.sources.catalog import ensure_checkpoint_dir
 from shoken.sources.tables import Sources
 
 
@@ -233,7 +234,9 @@ def rfm_segments(metrics: DataFrame, bins: int = 5) -> DataFrame:
         (-F.col("recency_days")).alias("_r"),
         F.col("frequency").alias("_f"),
         F.col("monetary").alias("_m"),
-    ).cache()
+    )
+    ensure_checkpoint_dir(metrics.sparkSession)
+    m = m.checkpoint()
     # One pass for the member count and the bucket edges of the three values (a few scalars).
     edges = bucket_edges(m, ["_r", "_f", "_m"])
     total = m.count()

@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from shoken.plans import common
 from shoken.plans.gold import daily_store_sales
-from shoken.sources.catalog import Workspace, session_workspace
+from shoken.sources.catalog import Workspace, ensure_checkpoint_dir, session_workspace
 from shoken.sources.tables import Sources
 
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
@@ -37,6 +37,7 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 def merge_receipt_batch(batch: DataFrame, stores: DataFrame, ws: Workspace, batch_id: int) -> None:
     """Merge one arrival batch of raw receipts into the daily store sales table."""
     spark = batch.sparkSession
+    ensure_checkpoint_dir(spark)
     counted_path = ws.state("daily_sales/counted")
     daily_path = ws.table_path("gold", "daily_store_sales")
     valid = common.valid_receipts(batch, stores).select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoken.plans import common
+from shoken.sources.catalog import ensure_checkpoint_dir
 from shoken.sources.tables import Sources
 
 
@@ -51,7 +52,8 @@ def heavy_hitters(vl: DataFrame, min_share: float = 0.01) -> DataFrame:
     product is), so the counts returned are exact rather than sketched.
     """
     v = vl.where(F.col("product_id").isNotNull())
-    counts = v.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines")).cache()
+    ensure_checkpoint_dir(vl.sparkSession)
+    counts = v.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines")).checkpoint()
     total = counts.agg(F.sum("est_lines")).first()[0] or 0
     return counts.where(F.col("est_lines") >= F.lit(total * min_share))
 

@@ -57,11 +57,25 @@ class Workspace:
         return f"{self.database(layer)}.{_ident(name)}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's reliable checkpoint directory.
+
+    When `spark.checkpoint.dir` is unset, a folder under the warehouse directory
+    (where the session keeps its tables, shared storage on a cluster) is used.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        base = configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(base)
+        current = sc.getCheckpointDir()
+    return current
+
+
 def session_workspace(spark: SparkSession, label: str) -> Workspace:
     """A fresh workspace under the session's reliable checkpoint directory (a shared folder on a cluster)."""
-    base = spark.sparkContext.getCheckpointDir()
-    if base is None:
-        raise RuntimeError("set spark.checkpoint.dir (SparkContext.setCheckpointDir) to a shared folder")
+    base = ensure_checkpoint_dir(spark)
     return Workspace(f"{base.rstrip('/')}/{_ident(label)}-{uuid.uuid4().hex[:12]}")
 
 

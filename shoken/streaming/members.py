@@ -14,7 +14,7 @@ from pyspark.sql.utils import AnalysisException
 
 from shoken.operators.dedup import first_per_key
 from shoken.plans.history import STATE_COLUMNS
-from shoken.sources.catalog import Workspace
+from shoken.sources.catalog import Workspace, ensure_checkpoint_dir
 from shoken.sources.schemas import SOURCE_SCHEMAS
 
 BUCKETS = 64
@@ -23,6 +23,7 @@ BUCKETS = 64
 def apply_member_changes(spark: SparkSession, source: str, ws: Workspace, max_files_per_batch: int | None = None,
                          available_now: bool = True):
     table = ws.table_path("silver", "stream_members")
+    ensure_checkpoint_dir(spark)
     reader = spark.readStream.schema(SOURCE_SCHEMAS["member_changes"])
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_batch))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from shoken.plans import common
-from shoken.sources.catalog import Workspace
+from shoken.sources.catalog import Workspace, ensure_checkpoint_dir
 from shoken.sources.schemas import SOURCE_SCHEMAS
 from shoken.streaming.clock import to_instant, to_wall_clock
 
@@ -90,6 +90,7 @@ def hourly_revenue(spark: SparkSession, ws: Workspace, available_now: bool = Tru
     those windows in the output table by rewriting only the months they fall in.
     """
     out_path = ws.table_path("gold", "stream_hourly_revenue")
+    ensure_checkpoint_dir(spark)
     s = _silver_stream(spark, ws).withColumn("_t", to_instant(F.col("sold_at")))
     s = s.withWatermark("_t", f"{LATENESS.days} days").where(F.col("store_id").isNotNull())
     agg = s.groupBy("store_id", F.window("_t", "1 hour")).agg(
