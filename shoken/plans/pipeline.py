@@ -54,9 +54,15 @@ class _Steps:
 
 
 def run_pipeline(spark: SparkSession, sources: dict[str, DataFrame], ws: Workspace, run: str = "default",
-                 as_of: dt.date = SPAN_END) -> DataFrame:
-    """Land, ingest, clean and aggregate; returns (layer, table_name, rows) for every table written."""
+                 as_of: dt.date = SPAN_END, receipt_buckets: int | None = None) -> DataFrame:
+    """Land, ingest, clean and aggregate; returns (layer, table_name, rows) for every table written.
+
+    Silver receipts and receipt lines are bucketed alike on receipt_id
+    (`receipt_buckets`, by default the session's shuffle partition count), so the
+    line-to-receipt joins downstream read co-located files instead of shuffling.
+    """
     steps = _Steps(spark, ws, run)
+    buckets = receipt_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if not _done(spark, ws, run, "landing"):
         land_csv_exports({n: sources[n] for n in SOURCE_TABLES}, ws.path("landing"))
         _mark(spark, ws, run, "landing")
@@ -82,12 +88,13 @@ def run_pipeline(spark: SparkSession, sources: dict[str, DataFrame], ws: Workspa
                 comment="Typed member master", properties=key_props("members"))
     good, bad = silver.build_silver_receipts_split(typed["receipts"], typed["stores"], typed["members"])
     s_receipts = steps.table("silver", "silver_receipts", lambda: good.withColumn("sale_month", F.trunc("sale_date", "month")),
-                             partition_by=("sale_month",), comment="Valid receipts, one per sale",
+                             partition_by=("sale_month",), bucket_by=(buckets, "receipt_id"),
+                             comment="Valid receipts, one per sale",
                              properties=key_props("receipts"))
     steps.table("silver", "receipts_quarantine", lambda: bad, comment="Rejected receipts with the reason")
     steps.table("silver", "silver_receipt_lines",
                 lambda: silver.build_silver_receipt_lines(typed["receipt_lines"], s_receipts, typed["products"]),
-                comment="Lines of valid receipts with product and sale columns")
+                bucket_by=(buckets, "receipt_id"), comment="Lines of valid receipts with product and sale columns")
     steps.table("silver", "silver_weather", lambda: silver.build_silver_weather(typed["weather"]),
                 comment="Daily weather, latest report per prefecture and day")
     steps.table("silver", "silver_member_merge", lambda: history.members_at_version(typed["member_changes"]),

@@ -97,13 +97,15 @@ def apply_comments(spark: SparkSession, full_name: str, comment: str | None = No
         spark.sql(f"ALTER TABLE {full_name} SET TBLPROPERTIES ({props})")
 
 
-def save_table(df: DataFrame, ws: Workspace, layer: str, name: str, *, partition_by=(), mode: str = "overwrite",
-               comment: str | None = None, column_comments: dict[str, str] | None = None,
+def save_table(df: DataFrame, ws: Workspace, layer: str, name: str, *, partition_by=(), bucket_by: tuple | None = None,
+               mode: str = "overwrite", comment: str | None = None, column_comments: dict[str, str] | None = None,
                properties: dict[str, str] | None = None) -> DataFrame:
     """Write `df` as the table `<prefix>_<layer>.<name>`, creating the database if needed; returns a scan of it.
 
-    Comments and properties are applied after the write, because an overwrite
-    replaces the table definition and drops them.
+    `bucket_by=(n, column)` hash-buckets the files on a join key: two tables
+    bucketed alike on that key join without a shuffle. Comments and properties
+    are applied after the write, because an overwrite replaces the table
+    definition and drops them.
     """
     spark = df.sparkSession
     ensure_database(spark, ws, layer)
@@ -111,6 +113,9 @@ def save_table(df: DataFrame, ws: Workspace, layer: str, name: str, *, partition
     writer = df.write.mode(mode).format("parquet").option("path", ws.table_path(layer, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        n, key = bucket_by
+        writer = writer.bucketBy(int(n), key).sortBy(key)
     writer.saveAsTable(full)
     apply_comments(spark, full, comment, column_comments, properties)
     return spark.table(full)
