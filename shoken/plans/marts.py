@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoken.constants import CARRIER_BAG_ID, SPAN_END, SPAN_START
 from shoken.functions.parsing import normalize_payment, parse_multi_format_date
+from shoken.operators.cleaning import sales_by_period
 from shoken.plans import common
 from shoken.plans.gold import _ratio, monthly_store_sales, rfm_metrics, rfm_segments, store_prefectures
 from shoken.plans.oracle_common import LINE_CATEGORY_CTE as _LC
@@ -308,6 +309,12 @@ def rfm_segment_migration(spark: SparkSession, root: str) -> DataFrame:
     return segment_migration(_vr(Sources(spark, root)))
 
 
+def gold_weekly_store_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Per store and ISO week (its Monday): sales count, distinct members and revenue."""
+    weekly = sales_by_period(_vr(Sources(spark, root)), "week")
+    return weekly.withColumnRenamed("period", "week")
+
+
 # ---------------------------------------------------------------- dashboard rollup
 def sales_rollup(vr: DataFrame, stores: DataFrame, areas: DataFrame) -> DataFrame:
     """Revenue and counts by prefecture > store > month with subtotals at every level."""
@@ -491,3 +498,10 @@ SELECT home_store_id, date_trunc('month', reg)::DATE AS month, count(*) AS new_m
     AND vr.sold_at::DATE BETWEEN k.reg AND k.reg + INTERVAL 30 DAY)) AS buyers_30d
 FROM k GROUP BY ALL
 """
+
+WEEKLY_SALES_SQL = f"""
+WITH {_VR}
+SELECT store_id, date_trunc('week', sold_at)::DATE AS week, count(*) AS sales_count,
+  count(DISTINCT member_id) AS member_count, sum(amount) AS revenue
+FROM vr GROUP BY ALL
+"""

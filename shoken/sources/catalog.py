@@ -128,3 +128,18 @@ def register_table(spark: SparkSession, ws: Workspace, layer: str, name: str) ->
     spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION {_sql_string(ws.table_path(layer, name))}")
     spark.sql(f"REFRESH TABLE {full}")
     return spark.table(full)
+
+
+def register_external(spark: SparkSession, ws: Workspace, layer: str, name: str, location: str) -> str:
+    """Register existing Parquet files as the table `<prefix>_<layer>.<name>`; returns its full name."""
+    ensure_database(spark, ws, layer)
+    full = ws.table_name(layer, name)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION {_sql_string(location)}")
+    return full
+
+
+def table_comments(spark: SparkSession, full_name: str) -> tuple[str | None, dict[str, str]]:
+    """The table comment and the column comments recorded in the catalog."""
+    table = spark.catalog.getTable(full_name)
+    cols = {c.name: c.description for c in spark.catalog.listColumns(full_name) if c.description}
+    return table.description, cols

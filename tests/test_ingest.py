@@ -122,3 +122,20 @@ def test_member_merge_versions_and_reapply(spark, sf001, scratch_dir):
     assert v == 4
     assert _rows(history.merged_members(spark, ws)) == _rows(expected)
     assert history.merged_members(spark, ws, 1).count() > 0
+
+
+def test_comments_applied_and_kept_after_overwrite(spark, sf0001, scratch_dir):
+    from shoken.plans import governance
+    from shoken.sources.catalog import save_table, table_comments
+
+    ws = Workspace(os.path.join(scratch_dir, "ws"), prefix="doc_test")
+    notes = {"stores": {"store_id": "Store key"}}
+    dictionary = governance.document_tables(spark, sf0001, notes, ws=ws, table_comments={"stores": "Store master"})
+    assert table_comments(spark, ws.table_name("raw", "stores")) == ("Store master", {"store_id": "Store key"})
+    row = dictionary.where("table_name = 'stores' AND column_name = 'store_id'").first()
+    assert (row.comment, row.data_type, row.null_count) == ("Store key", "bigint", 0)
+    assert row.distinct_count == row.rows
+    stores = Sources(spark, sf0001).stores
+    for _ in range(2):
+        save_table(stores, ws, "silver", "stores_copy", comment="Copy", column_comments={"store_name": "Name"})
+    assert table_comments(spark, ws.table_name("silver", "stores_copy")) == ("Copy", {"store_name": "Name"})
