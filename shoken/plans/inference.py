@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoken.functions.text import trim_space
 from shoken.plans import common
 from shoken.plans.gold import store_summary
 from shoken.plans.text import store_scorecard
@@ -82,7 +83,7 @@ def generate(prompts: DataFrame, prompt_col: str, factory: ModelFactory = templa
 
 
 def reply_drafts(feedback: DataFrame, factory: ModelFactory = template_model) -> DataFrame:
-    body = F.trim(F.col("body"))
+    body = trim_space(F.col("body"))
     f = feedback.select("feedback_id", F.when(body != "", F.concat(F.lit(REPLY_INSTRUCTION), body)).alias("prompt"))
     answers = generate(f, "prompt", factory)
     out = f.join(answers, "prompt", "left")

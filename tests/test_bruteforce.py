@@ -122,3 +122,44 @@ def test_pii_redaction(spark):
     assert got[3].body_redacted is None and (got[3].phones, got[3].emails) == (0, 0)
     assert got[4].phones == 1 and got[4].body_redacted == "番号 12345 と [電話番号]"
     assert got[5].phones == 0
+
+
+def test_masked_members(spark, sf001):
+    from shoken.plans import governance
+
+    src = Sources(spark, sf001)
+    areas = [(r.prefecture + r.city, r.area_code) for r in src.areas.collect()]
+
+    def general(addr):
+        if addr is None:
+            return None
+        a = re.sub(r"\s+", "", unicodedata.normalize("NFKC", addr))
+        hits = [x for x in areas if a.startswith(x[0])]
+        return min(hits, key=lambda x: (-len(x[0]), x[1]))[0] if hits else None
+
+    def phone(p):
+        if p is None:
+            return None
+        n = sum(ch.isdigit() for ch in p)
+        out, seen = [], 0
+        for ch in p:
+            if ch.isdigit():
+                seen += 1
+                out.append("*" if seen <= n - 4 else ch)
+            else:
+                out.append(ch)
+        return "".join(out)
+
+    def email(e):
+        return None if e is None else ("***@" + e.rsplit("@", 1)[1] if "@" in e else e)
+
+    expected = sorted(
+        (r.member_id, None if r.member_name is None else re.sub(r"[^\s]", "*", r.member_name), general(r.address),
+         phone(r.phone), email(r.email), None if r.birth_year is None else r.birth_year // 10 * 10, r.home_store_id)
+        for r in src.members.collect()
+    )
+    got = sorted(tuple(r) for r in governance.masked_members_view(spark, sf001).collect())
+    assert [tuple(map(repr, g)) for g in got] == [tuple(map(repr, e)) for e in expected]
+    raw = governance.masked_members_view(spark, sf001, role="admin", view=None)
+    assert raw.count() == src.members.count()
+    assert raw.exceptAll(src.members.select(*raw.columns)).count() == 0
