@@ -122,3 +122,30 @@ def sales_by_period(vr: DataFrame, grain: str = "month") -> DataFrame:
         F.count_distinct("member_id").alias("member_count"),
         F.sum("amount").cast("decimal(28,2)").alias("revenue"),
     )
+
+
+def _period_index(c: Column, grain: str) -> Column:
+    if grain == "month":
+        return F.year(c) * 12 + F.month(c)
+    if grain == "week":
+        return F.floor(F.datediff(c, F.lit("1970-01-05")) / 7)
+    if grain == "day":
+        return F.datediff(c, F.lit("1970-01-01"))
+    raise ValueError("grain must be day, week or month")
+
+
+def period_trend(df: DataFrame, by: Sequence[str], period: str, value: str, grain: str = "month", n: int = 3) -> DataFrame:
+    """Previous calendar period's value, growth, running total and moving mean over the last `n` periods.
+
+    Periods are calendar positions, not row positions: a missing period gives a
+    NULL previous value, and the moving mean covers the rows present in the last
+    `n` calendar periods.
+    """
+    idx = df.withColumn("_pi", _period_index(F.col(period), grain))
+    w = Window.partitionBy(*by).orderBy("_pi")
+    out = idx.withColumn(f"prev_{value}", F.max(value).over(w.rangeBetween(-1, -1)))
+    prev = F.col(f"prev_{value}")
+    out = out.withColumn("growth", F.when(prev != 0, F.col(value).cast("double") / prev.cast("double") - 1))
+    out = out.withColumn(f"running_{value}", F.sum(value).over(w.rangeBetween(Window.unboundedPreceding, 0)))
+    out = out.withColumn(f"moving_mean_{n}", F.avg(F.col(value).cast("double")).over(w.rangeBetween(-(n - 1), 0)))
+    return out.drop("_pi")

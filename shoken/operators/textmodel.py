@@ -40,6 +40,30 @@ def _pipeline(num_features: int, smoothing: float) -> Pipeline:
     ])
 
 
+def keyword_classify(text: Column, keywords: dict[str, Sequence[str]]) -> Column:
+    """Label with the most keyword hits in the NFKC-folded text; label order breaks ties; no hit gives NULL.
+
+    Runs as column expressions (literal substring counts), so it needs no model.
+    """
+    folded = F.lower(nfkc(text))
+    labels = list(keywords)
+    hits = []
+    for label in labels:
+        n = F.lit(0)
+        for kw in keywords[label]:
+            needle = kw.lower()
+            count = (F.length(folded) - F.length(F.replace(folded, F.lit(needle), F.lit("")))) / F.lit(len(needle))
+            n = n + F.coalesce(count.cast("int"), F.lit(0))
+        hits.append(n)
+    # Pick the largest count; earlier labels win ties because the comparison is strict.
+    best_label, best_n = F.lit(None).cast("string"), F.lit(0)
+    for label, n in zip(labels, hits):
+        take = n > best_n
+        best_label = F.when(take, F.lit(label)).otherwise(best_label)
+        best_n = F.when(take, n).otherwise(best_n)
+    return F.when(text.isNotNull(), best_label)
+
+
 def crossfit_classify(
     df: DataFrame,
     text: Column,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoken.constants import CARRIER_BAG_ID, SPAN_END, SPAN_START
 from shoken.functions.parsing import normalize_payment, parse_multi_format_date
-from shoken.operators.cleaning import sales_by_period
+from shoken.operators.cleaning import period_trend, sales_by_period
 from shoken.plans import common
 from shoken.plans.gold import _ratio, monthly_store_sales, rfm_metrics, rfm_segments, store_prefectures
 from shoken.plans.oracle_common import LINE_CATEGORY_CTE as _LC
@@ -92,20 +92,13 @@ def rank_stores_in_prefecture(spark: SparkSession, root: str) -> DataFrame:
     return rank_in_prefecture(_vr(src), src.stores, src.areas)
 
 
-def _month_index(c):
-    return F.year(c) * 12 + F.month(c)
-
-
 def monthly_trend(monthly: DataFrame) -> DataFrame:
     """Previous calendar month, growth, running total and 3-month moving mean per store."""
-    m = monthly.select("store_id", "month", "revenue").withColumn("_mi", _month_index(F.col("month")))
-    w = Window.partitionBy("store_id").orderBy("_mi")
-    prev_window = w.rangeBetween(-1, -1)
-    m = m.withColumn("prev_revenue", F.max("revenue").over(prev_window))
-    m = m.withColumn("growth", F.when(F.col("prev_revenue") != 0, F.col("revenue").cast("double") / F.col("prev_revenue").cast("double") - 1))
-    m = m.withColumn("running_revenue", F.sum("revenue").over(w.rangeBetween(Window.unboundedPreceding, 0)).cast("decimal(28,2)"))
-    m = m.withColumn("moving_mean_3", F.avg(F.col("revenue").cast("double")).over(w.rangeBetween(-2, 0)))
-    return m.select("store_id", "month", "revenue", "prev_revenue", "growth", "running_revenue", "moving_mean_3")
+    t = period_trend(monthly.select("store_id", "month", "revenue"), ["store_id"], "month", "revenue", "month", 3)
+    return t.select(
+        "store_id", "month", "revenue", "prev_revenue", "growth",
+        F.col("running_revenue").cast("decimal(28,2)").alias("running_revenue"), "moving_mean_3",
+    )
 
 
 def monthly_store_trend(spark: SparkSession, root: str) -> DataFrame:

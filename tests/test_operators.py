@@ -60,3 +60,31 @@ def test_sql_track_matches_dataframe_track(spark, sf001):
     src = Sources(spark, sf001)
     vr = sql_track.sql_valid_receipts(spark, src)
     assert _rows(vr.select("receipt_id")) == _rows(valid_receipts(src.receipts, src.stores).select("receipt_id"))
+
+
+def test_keyword_classify(spark):
+    from shoken.operators.textmodel import keyword_classify
+
+    df = spark.createDataFrame([("値段が高い、価格が", ), ("駐車場が狭い",), ("特になし",), (None,), ("ＰＡＲＫＩＮＧ 価格",)], "t string")
+    kw = {"価格": ["値段", "価格"], "駐車場": ["駐車場", "parking"]}
+    got = [r.k for r in df.select(keyword_classify(F.col("t"), kw).alias("k")).collect()]
+    assert got == ["価格", "駐車場", None, None, "価格"]
+
+
+def test_mask_columns_policies(spark):
+    from shoken.plans.governance import mask_columns
+
+    # Made-up contact values for the test.
+    df = spark.createDataFrame([("山田 太郎", "03-1234-5678", 1987), (None, None, None)], "n string, p string, y int")
+    policies = {"n": "redact", "p": "last4", "y": "decade"}
+    assert [tuple(r) for r in mask_columns(df, policies, "analyst").collect()] == [("** **", "**-****-5678", 1980), (None, None, None)]
+    assert [tuple(r) for r in mask_columns(df, policies, "admin").collect()] == [tuple(r) for r in df.collect()]
+
+
+def test_period_trend_days(spark):
+    df = spark.createDataFrame([(1, dt.date(2024, 1, 1), 10), (1, dt.date(2024, 1, 2), 20), (1, dt.date(2024, 1, 4), 30)],
+                               "s long, d date, v long")
+    rows = {r.d: r for r in cleaning.period_trend(df, ["s"], "d", "v", "day", 2).collect()}
+    assert rows[dt.date(2024, 1, 2)].prev_v == 10 and rows[dt.date(2024, 1, 2)].growth == 1.0
+    assert rows[dt.date(2024, 1, 4)].prev_v is None and rows[dt.date(2024, 1, 4)].running_v == 60
+    assert rows[dt.date(2024, 1, 4)].moving_mean_2 == 30.0
