@@ -498,3 +498,20 @@ SELECT store_id, date_trunc('week', sold_at)::DATE AS week, count(*) AS sales_co
   count(DISTINCT member_id) AS member_count, sum(amount) AS revenue
 FROM vr GROUP BY ALL
 """
+
+_SEGMENTS_AT = """
+{name}_m AS (SELECT member_id, date_diff('day', max(sold_at::DATE), DATE '{as_of}') AS recency_days, count(*) AS frequency,
+             sum(amount) AS monetary FROM vr WHERE member_id IS NOT NULL AND sold_at::DATE <= DATE '{as_of}' GROUP BY member_id),
+{name}_s AS (SELECT member_id,
+    1 + (5 * (rank() OVER (ORDER BY recency_days DESC) - 1)) // count(*) OVER () AS r,
+    1 + (5 * (rank() OVER (ORDER BY frequency) - 1)) // count(*) OVER () AS f,
+    1 + (5 * (rank() OVER (ORDER BY monetary) - 1)) // count(*) OVER () AS m FROM {name}_m),
+{name} AS (SELECT member_id, CASE WHEN r >= 4 AND f >= 4 AND m >= 4 THEN 'champion' WHEN r >= 3 AND f >= 3 THEN 'loyal'
+             WHEN r >= 3 THEN 'occasional' WHEN f >= 3 THEN 'at_risk' ELSE 'dormant' END AS segment FROM {name}_s)
+"""
+
+SEGMENT_MIGRATION_SQL = f"""
+WITH {_VR}, {_SEGMENTS_AT.format(name="a", as_of="2024-03-31")}, {_SEGMENTS_AT.format(name="b", as_of="2025-03-31")}
+SELECT coalesce(a.segment, 'new') AS from_segment, b.segment AS to_segment, count(*) AS members
+FROM b LEFT JOIN a USING (member_id) GROUP BY ALL
+"""

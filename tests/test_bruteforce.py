@@ -163,3 +163,55 @@ def test_masked_members(spark, sf001):
     raw = governance.masked_members_view(spark, sf001, role="admin", view=None)
     assert raw.count() == src.members.count()
     assert raw.exceptAll(src.members.select(*raw.columns)).count() == 0
+
+
+def test_huff_calibration_is_the_likelihood_maximum(spark, sf001):
+    src = Sources(spark, sf001)
+    best, areas = _member_area(src)
+    stores = [(r.store_id, r.lat, r.lon, r.floor_area_m2) for r in src.stores.collect() if r.lat is not None and r.lon is not None]
+    vr = common.valid_receipts(src.receipts, src.stores).where("member_id is not null")
+    flows = {}
+    for r in vr.groupBy("member_id", "store_id").count().collect():
+        if r.member_id in best:
+            key = (best[r.member_id], r.store_id)
+            flows[key] = flows.get(key, 0) + r["count"]
+    choice = {}
+    for code, (_, _, lat, lon) in areas.items():
+        for sid, slat, slon, area in stores:
+            d = _dist(lat, lon, slat, slon)
+            if d <= 30000:
+                choice.setdefault(code, {})[sid] = (max(d, 500), area)
+
+    def loglik(lam):
+        total = 0.0
+        for (code, sid), n in flows.items():
+            cs = choice.get(code, {})
+            if sid not in cs:
+                continue
+            den = sum(a * d ** -lam for d, a in cs.values())
+            d, a = cs[sid]
+            total += n * math.log(a * d ** -lam / den)
+        return total
+
+    used = sum(n for (code, sid), n in flows.items() if sid in choice.get(code, {}))
+    got = trade_area.huff_model_calibration(spark, sf001).first()
+    assert got.flows == used
+    assert abs(got.log_likelihood - loglik(got["lambda"])) < 1e-6 * abs(got.log_likelihood)
+    grid_best = max(loglik(i / 100) for i in range(0, 1001))
+    assert got.log_likelihood >= grid_best - 1e-9 * abs(grid_best)
+
+
+def test_read_files_view_is_queryable(spark, sf0001, scratch_dir):
+    import os
+
+    from shoken.sources import landing
+    from shoken.sources.schemas import column_names
+
+    receipts = Sources(spark, sf0001).receipts
+    folder = os.path.join(scratch_dir, "landing")
+    landing.write_csv(receipts, folder + "/receipts")
+    landing.write_csv(receipts.limit(5), folder + "/other")
+    view = landing.read_files_view(spark, folder + "/receipts/*.csv", column_names("receipts"), "v_receipts")
+    assert spark.sql("SELECT count(*) FROM v_receipts").first()[0] == receipts.count()
+    assert view.where(~F.col("_source_file").contains("/receipts/")).count() == 0
+    assert spark.sql("SELECT count(*) FROM v_receipts").first()[0] == receipts.count()
