@@ -55,14 +55,14 @@ def merge_receipt_batch(batch: DataFrame, stores: DataFrame, ws: Workspace, batc
         # Drop what an earlier attempt of this batch wrote, so a rerun cannot leave stale rows.
         stale = counted.where(F.col("batch_id") == batch_id).select("sale_month").distinct().collect()
         months = sorted(set(months) | {r[0] for r in stale})
-    new.write.mode("overwrite").options(**_DYNAMIC).partitionBy("sale_month", "batch_id").parquet(counted_path)
+    new.repartition("sale_month").write.mode("overwrite").options(**_DYNAMIC).partitionBy("sale_month", "batch_id").parquet(counted_path)
     if not months:
         return
     # A receipt id leaves a batch's partitions only when another batch holds it, so every
     # recomputed month still has receipts and its partition is replaced, never left stale.
     counted = spark.read.parquet(counted_path).where(F.col("sale_month").isin(months))
     daily = daily_store_sales(counted).withColumn("sale_month", F.trunc("sale_date", "month"))
-    daily.write.mode("overwrite").options(**_DYNAMIC).partitionBy("sale_month").parquet(daily_path)
+    daily.repartition("sale_month").write.mode("overwrite").options(**_DYNAMIC).partitionBy("sale_month").parquet(daily_path)
 
 
 def daily_table(spark: SparkSession, ws: Workspace) -> DataFrame:

@@ -42,7 +42,7 @@ def apply_member_changes(spark: SparkSession, source: str, ws: Workspace, max_fi
         except AnalysisException:
             candidates = latest
         # The highest version wins; an equal version is the same change delivered again.
-        merged = first_per_key(candidates, ["member_id"], [F.col("version").desc()]).checkpoint()
+        merged = first_per_key(candidates, ["member_id"], [F.col("version").desc()]).checkpoint().repartition("bucket")
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
         latest.unpersist()
 

@@ -46,7 +46,13 @@ def _run(stream: DataFrame, fn, checkpoint: str, available_now: bool = True, out
 # ---------------------------------------------------------------- Bronze -> Silver
 def ingest_receipts(spark: SparkSession, source: str, stores: DataFrame, ws: Workspace,
                     max_files_per_batch: int | None = None, available_now: bool = True):
-    """Stream raw receipt files into the Silver stream table, first-arrived copy per receipt, invalid rows quarantined."""
+    """Stream raw receipt files into the Silver stream table, first-arrived copy per receipt, invalid rows quarantined.
+
+    The Silver stream table is partitioned by ingest month and micro-batch. A batch
+    checks its receipts only against the months a copy can come from (at most 22
+    days back), so the check reads a bounded slice however long the stream runs;
+    and it replaces only its own micro-batch partitions, so a replay is harmless.
+    """
     silver_path = ws.table_path("silver", "stream_receipts")
     quarantine_path = ws.table_path("silver", "stream_receipts_quarantine")
     reader = spark.readStream.schema(SOURCE_SCHEMAS["receipts"])
@@ -62,12 +68,14 @@ def ingest_receipts(spark: SparkSession, source: str, stores: DataFrame, ws: Wor
         b.where(~F.col("_valid")).drop("_valid").write.mode("overwrite").parquet(f"{quarantine_path}/_epoch={epoch}")
         first = common.first_receipt_copies(b.where(F.col("_valid"))).select(*SILVER_COLUMNS)
         done = _read(spark, silver_path)
-        if done is not None:
-            lo = b.agg(F.min("ingested_at")).first()[0]
-            if lo is not None:
-                earlier = done.where((F.col("_epoch") != epoch) & (F.col("ingested_at") >= F.lit(lo - LATENESS).cast("timestamp_ntz")))
-                first = first.join(earlier.select("receipt_id"), "receipt_id", "left_anti")
-        first.write.mode("overwrite").parquet(f"{silver_path}/_epoch={epoch}")
+        lo = b.agg(F.min("ingested_at")).first()[0]
+        if done is not None and lo is not None:
+            since = (lo - LATENESS).date().replace(day=1)
+            earlier = done.where((F.col("_ingest_month") >= F.lit(since)) & (F.col("_epoch") != epoch))
+            first = first.join(earlier.select("receipt_id"), "receipt_id", "left_anti")
+        out = first.withColumn("_ingest_month", F.trunc("ingested_at", "month")).withColumn("_epoch", F.lit(epoch))
+        out = out.repartition("_ingest_month")
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_ingest_month", "_epoch").parquet(silver_path)
         b.unpersist()
 
     return _run(raw, process, ws.state("streams/ingest_receipts"), available_now)
@@ -75,11 +83,12 @@ def ingest_receipts(spark: SparkSession, source: str, stores: DataFrame, ws: Wor
 
 def silver_stream_receipts(spark: SparkSession, ws: Workspace) -> DataFrame:
     t = spark.read.parquet(ws.table_path("silver", "stream_receipts"))
-    return t.where(F.col("store_id").isNotNull()).select(*SILVER_COLUMNS)
+    return t.where(F.col("store_id").isNotNull() & (F.col("_epoch") >= 0)).select(*SILVER_COLUMNS)
 
 
 def _silver_stream(spark: SparkSession, ws: Workspace) -> DataFrame:
-    return spark.readStream.schema(SILVER_SCHEMA).parquet(ws.table_path("silver", "stream_receipts") + "/_epoch=*/*.parquet")
+    files = ws.table_path("silver", "stream_receipts") + "/_ingest_month=*/_epoch=*/*.parquet"
+    return spark.readStream.schema(SILVER_SCHEMA).parquet(files)
 
 
 # ---------------------------------------------------------------- hourly revenue
@@ -115,7 +124,7 @@ def hourly_revenue(spark: SparkSession, ws: Workspace, available_now: bool = Tru
         if current is not None:
             keep = current.where(F.col("month").isin(months)).join(changed.select("store_id", "window_start"), ["store_id", "window_start"], "left_anti")
             merged = keep.select(*changed.columns).unionByName(changed)
-        merged = merged.checkpoint()
+        merged = merged.checkpoint().repartition("month")
         merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(out_path)
         changed.unpersist()
 
@@ -164,7 +173,8 @@ def close_receipt_stream(spark: SparkSession, ws: Workspace, at: dt.datetime, ta
     Heartbeats carry no store, member or amount, so no aggregate counts them.
     """
     hb = spark.createDataFrame([(-1, None, None, at, None, None, at)], SILVER_SCHEMA)
-    hb.write.mode("overwrite").parquet(ws.table_path("silver", "stream_receipts") + f"/_epoch={tag}")
+    folder = f"/_ingest_month={at.date().replace(day=1).isoformat()}/_epoch={tag}"
+    hb.write.mode("overwrite").parquet(ws.table_path("silver", "stream_receipts") + folder)
 
 
 def drain_visit_sessions(spark: SparkSession, ws: Workspace, last_sale: dt.datetime) -> None:
