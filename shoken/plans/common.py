@@ -17,6 +17,11 @@ def ts_ntz(text: str) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{text}'")
 
 
+def wall_clock(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a Python datetime, built from its text so no time zone applies."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def in_business_span(ts: Column) -> Column:
     """True when a wall-clock timestamp falls on a business day of the span."""
     return (ts >= ts_ntz(f"{SPAN_START} 00:00:00")) & (ts < F.date_add(F.lit(SPAN_END), 1).cast("timestamp_ntz"))

@@ -79,7 +79,7 @@ def backfill_daily_sales(receipts: DataFrame, stores: DataFrame, ws: Workspace,
     batch_id, lo = 0, start
     while lo <= end:
         hi = lo + dt.timedelta(days=days)
-        batch = receipts.where((F.col("ingested_at") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("ingested_at") < F.lit(hi).cast("timestamp_ntz")))
+        batch = receipts.where((F.col("ingested_at") >= common.wall_clock(lo)) & (F.col("ingested_at") < common.wall_clock(hi)))
         batch_id += 1
         merge_receipt_batch(batch, stores, ws, batch_id)
         lo = hi

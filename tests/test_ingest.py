@@ -104,7 +104,7 @@ def test_daily_merge_equals_batch_and_reruns(spark, sf001, scratch_dir):
     lo = src.receipts.agg(F.min("ingested_at")).first()[0]
     import datetime as dt
 
-    batch = src.receipts.where(F.col("ingested_at") < F.lit(lo + dt.timedelta(days=120)).cast("timestamp_ntz"))
+    batch = src.receipts.where(F.col("ingested_at") < F.lit((lo + dt.timedelta(days=120)).isoformat(sep=" ")).cast("timestamp_ntz"))
     incremental.merge_receipt_batch(batch, src.stores, ws, 1)
     assert _rows(incremental.daily_table(spark, ws).select(*expected.columns)) == _rows(expected)
 
