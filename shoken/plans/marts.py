@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoken.constants import CARRIER_BAG_ID, SPAN_END, SPAN_START
 from shoken.functions.parsing import normalize_payment, parse_multi_format_date
 from shoken.operators.cleaning import period_trend, sales_by_period
+from shoken.operators.ranking import ordered_prefix
 from shoken.plans import common
 from shoken.plans.gold import _ratio, monthly_store_sales, rfm_metrics, rfm_segments, store_prefectures
 from shoken.plans.oracle_common import LINE_CATEGORY_CTE as _LC
@@ -128,19 +129,18 @@ def store_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
 def abc_classes(vl: DataFrame, cuts=(0.8, 0.95)) -> DataFrame:
     """Pareto classes of products by revenue: A while the share before is under 80 %, B under 95 %, else C.
 
-    Products form a bounded catalogue, so one ordered window over the per-product
-    totals is acceptable; the line-level work before it is fully parallel.
+    Positions and running totals come from bucketed prefix sums, not from one
+    window over the whole catalogue.
     """
     rev = product_revenue(vl).select("product_id", "revenue")
-    w = Window.orderBy(F.col("revenue").desc(), F.col("product_id").asc())
-    rev = rev.withColumn("position", F.row_number().over(w).cast("int"))
-    rev = rev.withColumn("_before", F.coalesce(F.sum("revenue").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    rev = rev.withColumn("_total", F.sum("revenue").over(Window.partitionBy(F.lit(1))))
+    total = rev.agg(F.sum("revenue")).first()[0]
+    ranked = ordered_prefix(rev, "revenue", "product_id", "revenue")
+    total_lit = F.lit(total if total is not None else 0).cast("decimal(28,2)")
     a, b = (F.lit(str(c)).cast("decimal(4,3)") for c in cuts)
-    cls = F.when(F.col("_before") < a * F.col("_total"), "A").when(F.col("_before") < b * F.col("_total"), "B").otherwise("C")
-    return rev.select(
-        "product_id", "revenue", "position",
-        _ratio(F.col("_before"), F.col("_total")).alias("cum_share_before"),
+    cls = F.when(F.col("_before") < a * total_lit, "A").when(F.col("_before") < b * total_lit, "B").otherwise("C")
+    return ranked.select(
+        "product_id", "revenue", F.col("_position").alias("position"),
+        _ratio(F.col("_before"), total_lit).alias("cum_share_before"),
         cls.alias("class"),
     )
 

@@ -79,3 +79,16 @@ def test_masks(spark):
     assert [r.n for r in rows] == ["** **", "****", None]
     assert [r.p for r in rows] == ["***-****-5678", "*******５６７８", None]
     assert [r.e for r in rows] == ["***@example.com", None, "no-at"]
+
+
+def test_ordered_prefix_matches_a_sorted_scan(spark):
+    from shoken.operators.ranking import ordered_prefix
+
+    rows = [(i, float((i * 37) % 11)) for i in range(1, 200)] + [(500, None)]
+    df = spark.createDataFrame([r for r in rows if r[1] is not None], "pid long, v double")
+    got = {r.pid: (r._position, r._before) for r in ordered_prefix(df, "v", "pid", "v", buckets=5).collect()}
+    ordered = sorted((r for r in rows if r[1] is not None), key=lambda r: (-r[1], r[0]))
+    running = 0.0
+    for pos, (pid, v) in enumerate(ordered, start=1):
+        assert got[pid] == (pos, running)
+        running += v
