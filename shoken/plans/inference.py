@@ -5,7 +5,7 @@ process (and so once per task at most), never per row. Equal prompts are sent
 once: prompts are deduplicated before inference and the answers joined back.
 A failing call sets `error` for that prompt and the job continues. The default
 model is a deterministic template writer, so reruns and task retries give the
-same text; any callable with the same contract can replace it.
+same text; any callable taking a prompt and returning text can replace it.
 """
 
 from __future__ import annotations

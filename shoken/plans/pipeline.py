@@ -42,20 +42,21 @@ class _Steps:
         self.spark, self.ws, self.run = spark, ws, run
         self.report: list[tuple[str, str]] = []
 
-    def table(self, layer: str, name: str, build, **save_kwargs) -> DataFrame:
+    def table(self, layer: str, name: str, build, report: bool = True, **save_kwargs) -> DataFrame:
         step = f"{layer}.{name}"
         if _done(self.spark, self.ws, self.run, step):
             df = register_table(self.spark, self.ws, layer, name)
         else:
             df = save_table(build(), self.ws, layer, name, **save_kwargs)
             _mark(self.spark, self.ws, self.run, step)
-        self.report.append((layer, name))
+        if report:
+            self.report.append((layer, name))
         return df
 
 
 def run_pipeline(spark: SparkSession, sources: dict[str, DataFrame], ws: Workspace, run: str = "default",
                  as_of: dt.date = SPAN_END, receipt_buckets: int | None = None) -> DataFrame:
-    """Land, ingest, clean and aggregate; returns (layer, table_name, rows) for every table written.
+    """Land, ingest, clean and aggregate; returns (layer, table_name, rows) for every Bronze, Silver and Gold table.
 
     Silver receipts and receipt lines are bucketed alike on receipt_id
     (`receipt_buckets`, by default the session's shuffle partition count), so the
@@ -91,7 +92,8 @@ def run_pipeline(spark: SparkSession, sources: dict[str, DataFrame], ws: Workspa
                              partition_by=("sale_month",), bucket_by=(buckets, "receipt_id"),
                              comment="Valid receipts, one per sale",
                              properties=key_props("receipts"))
-    steps.table("silver", "receipts_quarantine", lambda: bad, comment="Rejected receipts with the reason")
+    # The quarantine is written with the Silver receipts but is not one of the reported tables.
+    steps.table("silver", "receipts_quarantine", lambda: bad, report=False, comment="Rejected receipts with the reason")
     steps.table("silver", "silver_receipt_lines",
                 lambda: silver.build_silver_receipt_lines(typed["receipt_lines"], s_receipts, typed["products"]),
                 bucket_by=(buckets, "receipt_id"), comment="Lines of valid receipts with product and sale columns")
