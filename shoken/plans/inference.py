@@ -10,6 +10,7 @@ same text; any callable taking a prompt and returning text can replace it.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Callable, Iterator
 
@@ -36,15 +37,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class TemplateReplyModel:
-    """Offline stand-in for a language model: a polite, deterministic template answer."""
+    """Offline stand-in for a language model: a polite, deterministic template answer.
+
+    The wording depends on the whole comment (the number of points it makes), so
+    equal prompts always get equal answers.
+    """
 
     def __call__(self, prompt: str) -> str:
-        body = prompt.split("お客様の声: ", 1)[-1] if "お客様の声: " in prompt else prompt
-        first = body.split("。", 1)[0][:60]
         if prompt.startswith(INSIGHT_INSTRUCTION):
             facts = prompt[len(INSIGHT_INSTRUCTION):].replace("\n", "、")
             return f"指標の要約: {facts}。前年との比較と客層の変化に注目してください。"
-        return f"貴重なご意見をありがとうございます。「{first}」について、店舗で共有し改善に努めます。"
+        body = prompt[len(REPLY_INSTRUCTION):] if prompt.startswith(REPLY_INSTRUCTION) else prompt
+        points = len({p.strip() for p in re.split(r"[。！？!?\n]", body) if p.strip()})
+        return (f"貴重なご意見をありがとうございます。いただいた{points}点のご指摘を店舗で共有し、"
+                "改善に努めてまいります。今後ともよろしくお願いいたします。")
 
 
 def template_model() -> Callable[[str], str]:
