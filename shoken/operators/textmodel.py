@@ -36,7 +36,8 @@ def _pipeline(num_features: int, smoothing: float) -> Pipeline:
         NGram(n=2, inputCol="_chars", outputCol="_bigrams"),
         SQLTransformer(statement="SELECT *, concat(_chars, _bigrams) AS _grams FROM __THIS__"),
         HashingTF(inputCol="_grams", outputCol="features", numFeatures=num_features),
-        NaiveBayes(featuresCol="features", labelCol="_label", smoothing=smoothing, modelType="multinomial"),
+        NaiveBayes(featuresCol="features", labelCol="_label", weightCol="_weight", smoothing=smoothing,
+                   modelType="multinomial"),
     ])
 
 
@@ -73,26 +74,44 @@ def crossfit_classify(
     folds: int = 5,
     num_features: int = 1 << 16,
     smoothing: float = 0.5,
+    lexicon: dict[str, Sequence[str]] | None = None,
+    lexicon_weight: float = 2.0,
 ) -> DataFrame:
     """Add `predicted` (one of `labels`) to every row of `df`, predicted out of fold.
 
     `label` may be NULL (unlabelled rows are predicted but not trained on);
-    labels outside `labels` are ignored for training.
+    labels outside `labels` are ignored for training. `lexicon` maps labels to
+    indicative phrases; each phrase joins every fold's training set as a small
+    weighted document, a prior that matters when labelled rows are few and
+    fades as they grow.
     """
     label_arr = F.array(*[F.lit(x) for x in labels])
     data = _featurize(df, text)
     data = data.withColumn("_label", (F.array_position(label_arr, label) - 1).cast("double"))
-    data = data.withColumn("_fold", F.pmod(F.xxhash64(fold_key), F.lit(folds)))
+    data = data.withColumn("_fold", F.pmod(F.xxhash64(fold_key), F.lit(folds))).withColumn("_weight", F.lit(1.0))
     data = data.cache()
+    prior = None
+    if lexicon:
+        spark = df.sparkSession
+        rows = [(phrase, lab) for lab, phrases in lexicon.items() if lab in labels for phrase in phrases]
+        prior = _featurize(spark.createDataFrame(rows, "_text string, _lab string"), F.col("_text"))
+        prior = prior.select(
+            "_chars",
+            (F.array_position(label_arr, F.col("_lab")) - 1).cast("double").alias("_label"),
+            F.lit(lexicon_weight).alias("_weight"),
+        )
     parts = []
     for k in range(folds):
-        train = data.where((F.col("_fold") != k) & (F.col("_label") >= 0))
+        train = data.where((F.col("_fold") != k) & (F.col("_label") >= 0)).select("_chars", "_label", "_weight")
+        if prior is not None:
+            train = train.unionByName(prior)
         model = _pipeline(num_features, smoothing).fit(train)
         scored = model.transform(data.where(F.col("_fold") == k))
         parts.append(scored)
     out = reduce(DataFrame.unionByName, parts)
     out = out.withColumn("predicted", F.element_at(label_arr, F.col("prediction").cast("int") + 1))
-    drop = ["_chars", "_bigrams", "_grams", "features", "_label", "_fold", "rawPrediction", "probability", "prediction"]
+    drop = ["_chars", "_bigrams", "_grams", "features", "_label", "_fold", "_weight", "rawPrediction", "probability",
+            "prediction"]
     # Materialize the predictions in the reliable checkpoint folder, then release the cached inputs.
     ensure_checkpoint_dir(df.sparkSession)
     out = out.drop(*drop).checkpoint()

@@ -23,6 +23,20 @@ from shoken.sources.tables import Sources
 
 
 # ---------------------------------------------------------------- text classifiers
+# Indicative phrases per feedback topic, a prior for the topic model: assortment,
+# price, service, store environment, parking, and other services.
+TOPIC_LEXICON = {
+    "品揃え": ("品揃え", "種類が多い", "種類がもっと", "置いてありません", "在庫", "品切れ", "欠品", "取り扱い", "見つかりました",
+             "見つかりません", "商品が豊富"),
+    "価格": ("価格", "値段", "高いと感じ", "安い", "値上げ", "セール", "割引", "お得", "ポイント還元", "金額", "料金"),
+    "接客": ("店員", "接客", "対応", "親切", "不親切", "説明", "態度", "スタッフ", "返事", "待ち時間", "レジの待ち"),
+    "店内環境": ("店内", "通路", "トイレ", "清潔", "案内表示", "売場", "明るい", "暗い", "整理", "歩きにくい", "見やすい"),
+    "駐車場": ("駐車場", "駐車", "停められ", "停めやすい", "車", "軽トラ", "積み込み", "出口", "渋滞", "駐輪場"),
+    "その他": ("アプリ", "配送", "チラシ", "ポイントカード", "ワークショップ", "ログイン", "予約", "問い合わせ窓口", "会員登録",
+             "ネット注文"),
+}
+
+
 def feedback_topics(feedback: DataFrame, topics=TOPICS, folds: int = 5) -> DataFrame:
     """One topic per comment, learned from staff labels; NULL for contentless text.
 
@@ -33,7 +47,8 @@ def feedback_topics(feedback: DataFrame, topics=TOPICS, folds: int = 5) -> DataF
     text = trim_space(nfkc(F.col("body")))
     f = feedback.select("feedback_id", "topic_label", text.alias("_text"))
     content = f.where(F.col("_text").isNotNull() & has_letter_or_digit(F.col("_text")))
-    pred = crossfit_classify(content, F.col("_text"), F.col("topic_label"), topics, F.col("_text"), folds)
+    pred = crossfit_classify(content, F.col("_text"), F.col("topic_label"), topics, F.col("_text"), folds,
+                             smoothing=0.1, lexicon=TOPIC_LEXICON, lexicon_weight=1.0)
     out = f.select("feedback_id").join(pred.select("feedback_id", F.col("predicted").alias("topic")), "feedback_id", "left")
     return out
 
@@ -134,13 +149,14 @@ def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- forecast
 def daily_forecast(vr: DataFrame, stores: DataFrame, start: dt.date = dt.date(2025, 2, 1),
                    end: dt.date = dt.date(2025, 3, 31), train_end: dt.date = dt.date(2025, 1, 31),
-                   weeks: int = 16) -> DataFrame:
-    """Forecast each open store's daily revenue from its recent weekday profile and last year's season.
-
-    level: the store's mean revenue per open day over the last `weeks` weeks of
-    training; weekday factor: the store's mean for that weekday over the same
-    weeks relative to the level; season factor: the chain's revenue in the
-    forecast day's month last year relative to the same training weeks last year.
+                   weeks: int = 26) -> DataFrame:
+    """Forecast each open store's daily revenue as the median of its recent same-weekday revenue.
+
+    Absolute error is minimized by a median, not a mean, and daily store revenue
+    is skewed (bulk buyers, returns, days without sales). The median of the last
+    `weeks` open days on the same weekday is used, falling back to the median of
+    all recent open days for stores with no such history; days without sales
+    count as 0. Each group holds at most `weeks` values.
     """
     rev = vr.groupBy("store_id", F.to_date("sold_at").alias("d")).agg(F.sum("amount").cast("double").alias("rev"))
     w_start = train_end - dt.timedelta(weeks=weeks) + dt.timedelta(days=1)
@@ -149,24 +165,13 @@ def daily_forecast(vr: DataFrame, stores: DataFrame, start: dt.date = dt.date(20
     days = st.select("store_id", "opened_on", "closed_on", F.explode(F.sequence(F.lit(w_start), F.lit(train_end))).alias("d")).where(open_)
     hist = days.join(rev, ["store_id", "d"], "left").withColumn("rev", F.coalesce("rev", F.lit(0.0)))
     hist = hist.withColumn("wd", F.weekday("d"))
-    level = hist.groupBy("store_id").agg(F.avg("rev").alias("level"))
-    wd = hist.groupBy("store_id", "wd").agg(F.avg("rev").alias("wd_mean"))
-    # Season: chain revenue per day in each target month last year vs the training weeks last year.
-    ly = rev.withColumn("m", F.trunc("d", "month")).withColumn("dm", F.add_months("d", 12))
-    ly_base = ly.where(F.col("dm").between(F.lit(w_start), F.lit(train_end))).agg(
-        (F.sum("rev") / F.lit(float((train_end - w_start).days + 1))).alias("base")
-    )
-    ly_month = ly.where(F.col("dm").between(F.lit(start), F.lit(end))).groupBy(F.trunc("dm", "month").alias("tm")).agg(
-        (F.sum("rev") / F.countDistinct("d")).alias("mrev")
-    )
-    base = ly_base.first()["base"] or 0.0
-    season = ly_month.select("tm", F.when(F.lit(base) > 0, F.col("mrev") / F.lit(base)).otherwise(1.0).alias("season"))
+    by_weekday = hist.groupBy("store_id", "wd").agg(F.percentile("rev", 0.5).alias("wd_median"))
+    overall = hist.groupBy("store_id").agg(F.percentile("rev", 0.5).alias("median"))
     target = st.select("store_id", "opened_on", "closed_on", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("d")).where(open_)
-    target = target.withColumn("wd", F.weekday("d")).withColumn("tm", F.trunc("d", "month"))
-    out = target.join(level, "store_id", "left").join(wd, ["store_id", "wd"], "left").join(season, "tm", "left")
-    shrunk = F.coalesce(F.col("wd_mean"), F.col("level"), F.lit(0.0))
-    fc = shrunk * F.coalesce(F.col("season"), F.lit(1.0))
-    return out.select("store_id", F.col("d").alias("sale_date"), F.coalesce(fc, F.lit(0.0)).alias("forecast_revenue"))
+    target = target.withColumn("wd", F.weekday("d"))
+    out = target.join(by_weekday, ["store_id", "wd"], "left").join(overall, "store_id", "left")
+    fc = F.coalesce(F.col("wd_median"), F.col("median"), F.lit(0.0))
+    return out.select("store_id", F.col("d").alias("sale_date"), fc.alias("forecast_revenue"))
 
 
 def store_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
