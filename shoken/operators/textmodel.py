@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,21 +42,27 @@ def _pipeline(num_features: int, smoothing: float) -> Pipeline:
     ])
 
 
-def keyword_classify(text: Column, keywords: dict[str, Sequence[str]]) -> Column:
-    """Label with the most keyword hits in the NFKC-folded text; label order breaks ties; no hit gives NULL.
-
-    Runs as column expressions (literal substring counts), so it needs no model.
-    """
+def keyword_hits(text: Column, keywords: dict[str, Sequence[str]]) -> list[Column]:
+    """Per label (in `keywords` order), the number of keyword occurrences in the NFKC-folded text."""
     folded = F.lower(nfkc(text))
-    labels = list(keywords)
     hits = []
-    for label in labels:
+    for label in keywords:
         n = F.lit(0)
         for kw in keywords[label]:
-            needle = kw.lower()
-            count = (F.length(folded) - F.length(F.replace(folded, F.lit(needle), F.lit("")))) / F.lit(len(needle))
+            needle = nfkc(F.lit(kw.lower()))
+            count = (F.length(folded) - F.length(F.replace(folded, needle, F.lit("")))) / F.length(needle)
             n = n + F.coalesce(count.cast("int"), F.lit(0))
         hits.append(n)
+    return hits
+
+
+def keyword_classify(text: Column, keywords: dict[str, Sequence[str]]) -> Column:
+    """Label with the most keyword hits in the NFKC-folded text; label order breaks ties; no hit gives NULL.
+
+    Runs as column expressions (literal substring counts), so it needs no model.
+    """
+    labels = list(keywords)
+    hits = keyword_hits(text, keywords)
     # Pick the largest count; earlier labels win ties because the comparison is strict.
     best_label, best_n = F.lit(None).cast("string"), F.lit(0)
     for label, n in zip(labels, hits):
@@ -110,6 +117,8 @@ def crossfit_classify(
         parts.append(scored)
     out = reduce(DataFrame.unionByName, parts)
     out = out.withColumn("predicted", F.element_at(label_arr, F.col("prediction").cast("int") + 1))
+    # Log posterior per label (in `labels` order), for callers that combine evidence.
+    out = out.withColumn("scores", vector_to_array("rawPrediction"))
     drop = ["_chars", "_bigrams", "_grams", "features", "_label", "_fold", "_weight", "rawPrediction", "probability",
             "prediction"]
     # Materialize the predictions in the reliable checkpoint folder, then release the cached inputs.

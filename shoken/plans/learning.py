@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoken.constants import CATEGORIES, SPAN_START, TOPICS
 from shoken.functions.text import has_letter_or_digit, nfkc, trim_space
-from shoken.operators.textmodel import crossfit_classify
+from shoken.operators.textmodel import crossfit_classify, keyword_hits
 from shoken.plans import common
 from shoken.plans.silver import build_silver_products
 from shoken.sources.catalog import Workspace, save_table
@@ -37,20 +37,27 @@ TOPIC_LEXICON = {
 }
 
 
-def feedback_topics(feedback: DataFrame, topics=TOPICS, folds: int = 5) -> DataFrame:
-    """One topic per comment, learned from staff labels; NULL for contentless text.
+def feedback_topics(feedback: DataFrame, topics=TOPICS, folds: int = 5, keyword_weight: float = 100.0) -> DataFrame:
+    """One topic per comment; NULL for contentless text.
 
-    Predictions are cross-fitted on a hash of the folded text: a labelled row is
-    never predicted by a model that saw its label, and equal texts always get
-    the same topic.
+    Two kinds of evidence are combined per topic: the log posterior of a naive
+    Bayes model trained on staff labels (cross-fitted on a hash of the folded
+    text, so a labelled row is never predicted by a model that saw its label,
+    and equal texts get equal topics), and the number of topic phrases found in
+    the text, weighted by `keyword_weight`. The phrases carry the comments with
+    few labels; the model decides where phrases are absent or tied.
     """
+    lexicon = {t: TOPIC_LEXICON.get(t, ()) for t in topics}
     text = trim_space(nfkc(F.col("body")))
     f = feedback.select("feedback_id", "topic_label", text.alias("_text"))
     content = f.where(F.col("_text").isNotNull() & has_letter_or_digit(F.col("_text")))
     pred = crossfit_classify(content, F.col("_text"), F.col("topic_label"), topics, F.col("_text"), folds,
-                             smoothing=0.1, lexicon=TOPIC_LEXICON, lexicon_weight=1.0)
-    out = f.select("feedback_id").join(pred.select("feedback_id", F.col("predicted").alias("topic")), "feedback_id", "left")
-    return out
+                             smoothing=0.1, lexicon=lexicon, lexicon_weight=1.0)
+    hits = F.array(*keyword_hits(F.col("_text"), lexicon))
+    combined = F.zip_with("scores", hits, lambda s, h: s + F.lit(keyword_weight) * h)
+    best = F.array_position(combined, F.array_max(combined)).cast("int")
+    pred = pred.select("feedback_id", F.element_at(F.array(*[F.lit(t) for t in topics]), best).alias("topic"))
+    return f.select("feedback_id").join(pred, "feedback_id", "left")
 
 
 def classify_feedback_topics(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
