@@ -126,3 +126,22 @@ def crossfit_classify(
     out = out.drop(*drop).checkpoint()
     data.unpersist()
     return out
+
+
+def classify_text(df: DataFrame, column: str, labels: Sequence[str], backend: str = "keywords", *,
+                  keywords: dict[str, Sequence[str]] | None = None, label_column: str | None = None,
+                  fold_key: str | None = None) -> DataFrame:
+    """Give each text one of `labels` (or NULL) with the `keywords` backend (no training) or the
+    `naive_bayes` backend (trained on `label_column`, predictions cross-fitted)."""
+    if backend == "keywords":
+        if not keywords:
+            raise ValueError("the keywords backend needs keywords per label")
+        chosen = {lab: keywords.get(lab, ()) for lab in labels}
+        return df.withColumn("predicted", keyword_classify(F.col(column), chosen))
+    if backend == "naive_bayes":
+        if label_column is None:
+            raise ValueError("the naive_bayes backend needs a label column to train on")
+        key = F.col(fold_key or column)
+        out = crossfit_classify(df, F.col(column), F.col(label_column), labels, key, lexicon=keywords)
+        return out.drop("scores")
+    raise ValueError("backend must be 'keywords' or 'naive_bayes'")

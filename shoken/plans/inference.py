@@ -68,22 +68,42 @@ def _model_for(factory: ModelFactory):
     return _MODELS[key]
 
 
-def generate(prompts: DataFrame, prompt_col: str, factory: ModelFactory = template_model) -> DataFrame:
-    """Run the model once per distinct non-NULL prompt; returns (prompt, response, error)."""
+def _call_all(model, prompts: list[str]) -> tuple[list, list]:
+    """Call the model on prompts; a failing call fails only its own rows."""
+    if hasattr(model, "batch"):
+        try:
+            return [str(r) for r in model.batch(prompts)], [None] * len(prompts)
+        except Exception:
+            pass  # Fall back to one call per prompt, so only the failing prompts carry an error.
+    responses, errors = [], []
+    for p in prompts:
+        try:
+            responses.append(str(model(p)))
+            errors.append(None)
+        except Exception as exc:
+            responses.append(None)
+            errors.append(f"{type(exc).__name__}: {exc}")
+    return responses, errors
+
+
+def generate(prompts: DataFrame, prompt_col: str, factory: ModelFactory = template_model, batch_size: int = 32) -> DataFrame:
+    """Run the model once per distinct non-NULL prompt; returns (prompt, response, error).
+
+    Prompts reach the model in chunks of `batch_size` when it offers a
+    `batch(prompts)` method, one by one otherwise.
+    """
     distinct = prompts.select(F.col(prompt_col).alias("prompt")).where(F.col("prompt").isNotNull()).distinct()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = _model_for(factory)
         for pdf in batches:
+            items = list(pdf["prompt"])
             responses, errors = [], []
-            for p in pdf["prompt"]:
-                try:
-                    responses.append(str(model(p)))
-                    errors.append(None)
-                except Exception as exc:
-                    responses.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"prompt": pdf["prompt"], "response": responses, "error": errors})
+            for i in range(0, len(items), batch_size):
+                r, e = _call_all(model, items[i:i + batch_size])
+                responses += r
+                errors += e
+            yield pd.DataFrame({"prompt": items, "response": responses, "error": errors})
 
     return distinct.mapInPandas(run, "prompt string, response string, error string")
 

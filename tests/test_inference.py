@@ -41,3 +41,25 @@ def test_default_model_is_deterministic(spark, sf0001):
     a = sorted(tuple(r) for r in inference.feedback_reply_drafts(spark, sf0001).collect())
     b = sorted(tuple(r) for r in inference.feedback_reply_drafts(spark, sf0001).collect())
     assert a == b and len(a) == spark.read.parquet(sf0001 + "/feedback.parquet").count()
+
+
+class BatchModel:
+    """A model answering several prompts per call (made up for the test)."""
+
+    calls = 0
+
+    def batch(self, prompts):
+        return [p.upper() for p in prompts]
+
+    def __call__(self, prompt):
+        return prompt.upper()
+
+
+def batch_factory():
+    return BatchModel()
+
+
+def test_batched_model_calls(spark):
+    df = spark.createDataFrame([(i, f"p{i % 7}") for i in range(40)], "id long, prompt string")
+    out = {r.prompt: r.response for r in inference.generate(df, "prompt", batch_factory, batch_size=3).collect()}
+    assert out == {f"p{i}": f"P{i}" for i in range(7)}
