@@ -46,8 +46,6 @@ def test_default_model_is_deterministic(spark, sf0001):
 class BatchModel:
     """A model answering several prompts per call (made up for the test)."""
 
-    calls = 0
-
     def batch(self, prompts):
         return [p.upper() for p in prompts]
 
