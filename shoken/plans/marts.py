@@ -308,6 +308,31 @@ def gold_weekly_store_sales(spark: SparkSession, root: str) -> DataFrame:
     return weekly.withColumnRenamed("period", "week")
 
 
+def reactivations(vr: DataFrame, members: DataFrame, stores: DataFrame, gap_days: int = 180) -> DataFrame:
+    """Members buying again after at least `gap_days` without a purchase, per home store and month of return.
+
+    Receipts are reduced to distinct (member, purchase date) first, so each
+    member's window holds at most one row per day, however many receipts it has.
+    """
+    days = vr.where(F.col("member_id").isNotNull()).select("member_id", F.to_date("sold_at").alias("d")).distinct()
+    w = Window.partitionBy("member_id").orderBy("d")
+    days = days.withColumn("_prev", F.lag("d").over(w))
+    back = days.where(F.datediff("d", "_prev") >= gap_days)
+    home = members.groupBy("member_id").agg(F.min("home_store_id").alias("home_store_id"))
+    home = home.join(stores.select(F.col("store_id").alias("home_store_id")).distinct(), "home_store_id", "left_semi")
+    back = back.join(home, "member_id", "left")
+    return back.groupBy("home_store_id", F.trunc("d", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("reactivations"),
+        F.count_distinct("member_id").alias("members"),
+        F.avg(F.datediff("d", "_prev")).alias("mean_gap_days"),
+    )
+
+
+def member_reactivation(spark: SparkSession, root: str, gap_days: int = 180) -> DataFrame:
+    src = Sources(spark, root)
+    return reactivations(_vr(src), src.members, src.stores, gap_days)
+
+
 # ---------------------------------------------------------------- dashboard rollup
 def sales_rollup(vr: DataFrame, stores: DataFrame, areas: DataFrame) -> DataFrame:
     """Revenue and counts by prefecture > store > month with subtotals at every level."""
@@ -515,3 +540,15 @@ WITH {_VR}, {_SEGMENTS_AT.format(name="a", as_of="2024-03-31")}, {_SEGMENTS_AT.f
 SELECT coalesce(a.segment, 'new') AS from_segment, b.segment AS to_segment, count(*) AS members
 FROM b LEFT JOIN a USING (member_id) GROUP BY ALL
 """
+
+REACTIVATION_SQL = f"""
+WITH {_VR},
+d AS (SELECT DISTINCT member_id, sold_at::DATE AS d FROM vr WHERE member_id IS NOT NULL),
+l AS (SELECT *, lag(d) OVER (PARTITION BY member_id ORDER BY d) AS prev FROM d),
+home AS (SELECT member_id, min(home_store_id) AS h FROM members GROUP BY member_id),
+b AS (SELECT l.*, CASE WHEN home.h IN (SELECT store_id FROM stores) THEN home.h END AS home_store_id
+      FROM l LEFT JOIN home USING (member_id) WHERE date_diff('day', prev, d) >= 180)
+SELECT home_store_id, date_trunc('month', d)::DATE AS month, count(*) AS reactivations,
+  count(DISTINCT member_id) AS members, avg(date_diff('day', prev, d)) AS mean_gap_days
+FROM b GROUP BY ALL
+"""

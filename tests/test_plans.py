@@ -25,7 +25,7 @@ JOBS = {
         "top_products_overall", "top_products_per_store", "rank_stores_in_prefecture", "monthly_store_trend",
         "store_yoy_growth", "product_abc_classes", "payment_mix", "returns_summary", "basket_size_profile",
         "store_hourly_profile", "member_age_profile", "member_cohort_retention", "new_member_acquisition",
-        "dashboard_sales_rollup", "gold_weekly_store_sales")},
+        "dashboard_sales_rollup", "gold_weekly_store_sales", "member_reactivation")},
     **{n: getattr(trade_area, n) for n in (
         "nearest_store_for_facilities", "nearest_store_for_members", "competitor_density", "store_catchment_overlap",
         "area_penetration", "candidate_site_catchment", "receipts_with_weather", "category_weather_lift",
