@@ -74,9 +74,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def session_workspace(spark: SparkSession, label: str) -> Workspace:
-    """A fresh workspace under the session's reliable checkpoint directory (a shared folder on a cluster)."""
+    """A fresh workspace under the session's reliable checkpoint directory (a shared folder on a cluster).
+
+    Its databases get a prefix of their own, so two workspaces in one session
+    never share table names.
+    """
     base = ensure_checkpoint_dir(spark)
-    return Workspace(f"{base.rstrip('/')}/{_ident(label)}-{uuid.uuid4().hex[:12]}")
+    tag = uuid.uuid4().hex[:12]
+    return Workspace(f"{base.rstrip('/')}/{_ident(label)}-{tag}", prefix=f"shoken_{_ident(label)}_{tag}")
 
 
 def ensure_database(spark: SparkSession, ws: Workspace, layer: str) -> str:
@@ -122,7 +127,11 @@ def save_table(df: DataFrame, ws: Workspace, layer: str, name: str, *, partition
 
 
 def register_table(spark: SparkSession, ws: Workspace, layer: str, name: str) -> DataFrame:
-    """Register an existing table folder of the workspace in this session (after a restart)."""
+    """Register an existing table folder of the workspace in this session (after a restart).
+
+    Table names are scoped by the workspace prefix; give each workspace used in
+    one session its own prefix (as `session_workspace` does).
+    """
     ensure_database(spark, ws, layer)
     full = ws.table_name(layer, name)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION {_sql_string(ws.table_path(layer, name))}")
