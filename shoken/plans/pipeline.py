@@ -58,12 +58,14 @@ def run_pipeline(spark: SparkSession, sources: dict[str, DataFrame], ws: Workspa
                  as_of: dt.date = SPAN_END, receipt_buckets: int | None = None) -> DataFrame:
     """Land, ingest, clean and aggregate; returns (layer, table_name, rows) for every Bronze, Silver and Gold table.
 
-    Silver receipts and receipt lines are bucketed alike on receipt_id
-    (`receipt_buckets`, by default the session's shuffle partition count), so the
+    Silver receipts and receipt lines are bucketed alike on receipt_id, so the
     line-to-receipt joins downstream read co-located files instead of shuffling.
+    Receipts are also partitioned by sale month, so each month holds
+    `receipt_buckets` files: size it so that a bucket of one month is a few
+    hundred megabytes (the default, 16, suits small data).
     """
     steps = _Steps(spark, ws, run)
-    buckets = receipt_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = receipt_buckets or 16
     if not _done(spark, ws, run, "landing"):
         land_csv_exports({n: sources[n] for n in SOURCE_TABLES}, ws.path("landing"))
         _mark(spark, ws, run, "landing")
