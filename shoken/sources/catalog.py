@@ -1,6 +1,6 @@
 """Named tables in a workspace: one database per layer, tables stored under a shared root.
 
-A `Workspace` replaces hard-coded catalog, schema and volume names: it names a
+A `Workspace` replaces hard-coded catalog, schema and file-area names: it names a
 shared folder (any Hadoop-compatible URI) for landed files, tables and job state,
 and a prefix for the per-layer databases. Tables are written as external
 Parquet tables registered in the session catalog, so they survive the session
