@@ -29,7 +29,7 @@ JOBS = {
     **{n: getattr(trade_area, n) for n in (
         "nearest_store_for_facilities", "nearest_store_for_members", "competitor_density", "store_catchment_overlap",
         "area_penetration", "candidate_site_catchment", "receipts_with_weather", "category_weather_lift",
-        "store_cannibalization", "category_pair_affinity")},
+        "store_cannibalization", "category_pair_affinity", "weather_elasticity_by_category")},
     **{n: getattr(governance, n) for n in ("masked_members_view",)},
     **{n: getattr(text, n) for n in ("redact_feedback_pii", "feedback_duplicate_posts", "feedback_store_scorecard")},
     **{n: getattr(sketches, n) for n in ("approx_distinct_members_monthly", "approx_ticket_quantiles")},
