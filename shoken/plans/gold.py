@@ -14,6 +14,7 @@ from shoken.plans import common
 from shoken.plans.oracle_common import LINE_CATEGORY_CTE as _LC
 from shoken.plans.oracle_common import MEMBER_AREA_CTE as _MA
 from shoken.plans.oracle_common import STORE_AREA_CTE as _SA
+from shoken.plans.oracle_common import STORE_PREFECTURE_CTE as _SP
 from shoken.plans.oracle_common import VALID_LINES_CTE as _VL
 from shoken.plans.oracle_common import VALID_RECEIPTS_CTE as _VR
 from shoken.plans.oracle_common import haversine_sql as _hav
@@ -194,6 +195,33 @@ def gold_home_store_flow(spark: SparkSession, root: str) -> DataFrame:
     return home_store_flow(_vr(src), src.members, src.stores)
 
 
+def member_leakage(vr: DataFrame, members: DataFrame, stores: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per home store and month: its members' spend, and the share spent at stores in another prefecture.
+
+    Receipts are pre-aggregated to (store, member, month) before the member join.
+    A purchase counts as leaked only when both prefectures are known and differ.
+    """
+    sm = vr.where(F.col("member_id").isNotNull()).groupBy("store_id", "member_id", F.trunc("sold_at", "month").alias("month")).agg(
+        F.sum("amount").alias("_rev")
+    )
+    sm = sm.join(member_home_store(members, stores), "member_id", "inner")
+    pref = store_prefectures(stores, areas)
+    sm = sm.join(pref, "store_id", "left").join(
+        pref.select(F.col("store_id").alias("home_store_id"), F.col("prefecture").alias("_home_pref")), "home_store_id", "left"
+    )
+    other = F.col("prefecture").isNotNull() & F.col("_home_pref").isNotNull() & (F.col("prefecture") != F.col("_home_pref"))
+    g = sm.groupBy("home_store_id", "month").agg(
+        F.sum("_rev").cast("decimal(28,2)").alias("member_revenue"),
+        F.coalesce(F.sum(F.when(other, F.col("_rev"))), F.lit(0)).cast("decimal(28,2)").alias("other_prefecture_revenue"),
+    )
+    return g.withColumn("leakage_share", _ratio(F.col("other_prefecture_revenue"), F.col("member_revenue")))
+
+
+def store_member_leakage(spark: SparkSession, root: str) -> DataFrame:
+    src = Sources(spark, root)
+    return member_leakage(_vr(src), src.members, src.stores, src.areas)
+
+
 # ---------------------------------------------------------------- RFM
 def rfm_metrics(vr: DataFrame, as_of: dt.date = SPAN_END) -> DataFrame:
     """Per member as of a date: last purchase, days since it, purchase count and spend."""
@@ -457,3 +485,18 @@ SELECT store_id, weather, days, revenue_per_day,
   mean_temp_c, mean_precip_mm
 FROM g
 """
+
+MEMBER_LEAKAGE_SQL = f"""
+WITH {_VR}, {_SP},
+home AS (SELECT member_id, min(home_store_id) AS home_store_id FROM members GROUP BY member_id),
+r AS (SELECT h.home_store_id, date_trunc('month', vr.sold_at)::DATE AS month, vr.amount,
+        sp.prefecture AS p, hp.prefecture AS hp
+      FROM vr JOIN home h USING (member_id) LEFT JOIN store_pref sp ON sp.store_id = vr.store_id
+      LEFT JOIN store_pref hp ON hp.store_id = h.home_store_id
+      WHERE h.home_store_id IN (SELECT store_id FROM stores))
+SELECT home_store_id, month, sum(amount) AS member_revenue,
+  coalesce(sum(amount) FILTER (WHERE p IS NOT NULL AND hp IS NOT NULL AND p <> hp), 0) AS other_prefecture_revenue,
+  CASE WHEN sum(amount) = 0 THEN NULL
+    ELSE coalesce(sum(amount) FILTER (WHERE p IS NOT NULL AND hp IS NOT NULL AND p <> hp), 0)::DOUBLE / sum(amount) END AS leakage_share
+FROM r GROUP BY ALL
+"""

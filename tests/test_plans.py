@@ -13,7 +13,7 @@ JOBS = {
     **{n: getattr(gold, n) for n in (
         "gold_store_summary", "gold_daily_store_sales", "gold_monthly_store_sales", "gold_category_sales",
         "gold_weather_sales", "gold_facility_profile", "gold_home_store_flow", "gold_rfm_metrics",
-        "gold_trade_area_origins", "gold_trade_area_rings")},
+        "gold_trade_area_origins", "gold_trade_area_rings", "store_member_leakage")},
     **{n: getattr(silver, n) for n in (
         "silver_stores", "silver_products", "silver_members", "silver_receipts", "silver_receipt_lines", "silver_weather")},
     **{n: getattr(history, n) for n in ("silver_member_merge", "members_as_of_version", "member_scd2_history", "member_version_diff")},
