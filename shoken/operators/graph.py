@@ -6,9 +6,12 @@ instead of emitting every entity pair that shares it, keeps the edge count equal
 to the number of (entity, value) facts even when one value is shared by a third
 of all entities.
 
-Labels propagate by minimum, alternating entity -> value -> entity, until no
-label changes. Each round is checkpointed to the session's reliable checkpoint
-directory, so lineage stays short and lost executors only cost one round.
+Each round lets an entity adopt the smallest label among the values it holds,
+passes that finding on to the entity its old label names, and then replaces the
+label by the label's own label. Chains therefore shrink by a constant factor per
+round, and the number of rounds grows with the logarithm of the longest chain.
+Each round is checkpointed to the session's reliable checkpoint directory, so
+lineage stays short and lost executors only cost one round.
 """
 
 from __future__ import annotations
@@ -19,8 +22,7 @@ from pyspark.sql import functions as F
 from shoken.sources.catalog import ensure_checkpoint_dir
 
 
-def connected_components(facts: DataFrame, entity: str = "entity", value: str = "value",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(facts: DataFrame, entity: str = "entity", value: str = "value") -> DataFrame:
     """Return (entity, component) where component is the smallest entity id in its component.
 
     `facts` holds (entity bigint, value any) pairs; entities without any fact are absent.
@@ -30,17 +32,14 @@ def connected_components(facts: DataFrame, entity: str = "entity", value: str =
         F.col("e").isNotNull() & F.col("v").isNotNull()
     ).distinct().checkpoint()
     labels = edges.select("e").distinct().withColumn("label", F.col("e")).checkpoint()
-    for _ in range(max_rounds):
-        value_label = edges.join(labels, "e").groupBy("v").agg(F.min("label").alias("vlabel"))
-        proposed = edges.join(value_label, "v").groupBy("e").agg(F.min("vlabel").alias("p"))
-        new = labels.join(proposed, "e", "left").select(
-            "e", F.least(F.col("label"), F.coalesce(F.col("p"), F.col("label"))).alias("label"),
-            (F.col("p") < F.col("label")).alias("_changed"),
+    while True:
+        seen = edges.join(labels, "e").groupBy("v").agg(F.min("label").alias("seen"))
+        found = edges.join(seen, "v").groupBy("e").agg(F.min("seen").alias("found")).join(labels, "e")
+        told = found.groupBy(F.col("label").alias("e")).agg(F.min("found").alias("told"))
+        low = found.join(told, "e", "left").select(
+            "e", F.col("label").alias("old"), F.least("found", "label", "told").alias("low")
         ).checkpoint()
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.select("e", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected_components did not converge")
-    return labels.select(F.col("e").alias(entity), F.col("label").alias("component"))
+        if low.where(F.col("low") < F.col("old")).isEmpty():
+            return labels.select(F.col("e").alias(entity), F.col("label").alias("component"))
+        roots = low.select(F.col("e").alias("low"), F.col("low").alias("root"))
+        labels = low.join(roots, "low").select("e", F.col("root").alias("label")).checkpoint()

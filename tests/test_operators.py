@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from shoken.operators import cleaning
+from shoken.operators.graph import connected_components
 from shoken.plans import gold, sql_track
 from shoken.plans.common import valid_receipts
 from shoken.sources.tables import Sources
@@ -88,3 +89,12 @@ def test_period_trend_days(spark):
     assert rows[dt.date(2024, 1, 2)].prev_v == 10 and rows[dt.date(2024, 1, 2)].growth == 1.0
     assert rows[dt.date(2024, 1, 4)].prev_v is None and rows[dt.date(2024, 1, 4)].running_v == 60
     assert rows[dt.date(2024, 1, 4)].moving_mean_2 == 30.0
+
+
+def test_connected_components_joins_a_long_chain(spark):
+    # Each member shares one contact with the next; ids are shuffled along the chain.
+    ids = [(i * 97) % 263 + 1 for i in range(262)]
+    facts = [(m, f"c{i}") for i, m in enumerate(ids)] + [(m, f"c{i + 1}") for i, m in enumerate(ids)]
+    rows = connected_components(spark.createDataFrame(facts, "entity bigint, value string")).collect()
+    assert len(rows) == 262
+    assert {r.component for r in rows} == {min(ids)}
