@@ -18,6 +18,7 @@ from shoken.sources.catalog import ensure_checkpoint_dir
 from shoken.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
+NEEDS = ("@", ".", None, "+")
 # Each pattern may only start where a longer match could not have started earlier,
 # and never gives back what it took, so long runs of one character stay linear.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -48,7 +49,8 @@ def pattern_spans(text: Column) -> list[Column]:
     """Spans of each kind that the fixed patterns find, in the order of KINDS."""
     def valid(kind: str):
         return lambda s: _valid(kind, s["match"])
-    return [F.filter(find_spans(text, pattern), valid(kind)) for kind, pattern in zip(KINDS, (EMAIL, IP, CARD, PHONE))]
+    return [F.filter(find_spans(text, pattern, needs), valid(kind))
+            for kind, pattern, needs in zip(KINDS, (EMAIL, IP, CARD, PHONE), NEEDS)]
 
 
 def labelled_values(text: Column) -> Column:

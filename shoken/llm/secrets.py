@@ -35,8 +35,9 @@ ENDPOINT = r"(?i:(?<![a-z])(?:https?|ftp|jdbc:[a-z]{2,12}|postgres(?:ql)?|mysql|
 
 def pattern_spans(text: Column) -> list[Column]:
     """Spans of each kind that the fixed patterns find, in the order of KINDS."""
-    assigned = F.filter(find_spans(text, ASSIGN), lambda s: F.length(F.regexp_extract(s["match"], ASSIGNED, 1)) >= 8)
-    return [assigned, find_spans(text, ACCESS), find_spans(text, HEX)]
+    marked = F.when(text.rlike("[:=]"), text).otherwise("")
+    assigned = F.filter(find_spans(marked, ASSIGN), lambda s: F.length(F.regexp_extract(s["match"], ASSIGNED, 1)) >= 8)
+    return [assigned, find_spans(text, ACCESS, "AKIA"), find_spans(text, HEX)]
 
 
 def _parts(spans: Column, role: str, weak: bool) -> Column:
@@ -48,7 +49,8 @@ def linked_parts(df: DataFrame, body: Column, reach: int) -> DataFrame:
     """Weak identifiers and secrets that lie within `reach` characters of their counterpart: (key, spans)."""
     assign, access, hexes = pattern_spans(body)
     strong = [_parts(assign, "secret", False), _parts(hexes, "secret", False), _parts(access, "identifier", False)]
-    roles = df.where(body.rlike(f"{IDENTIFIER}|{ENDPOINT}|{ACCESS}")).select(
+    # The short test first: few texts get as far as the long one.
+    roles = df.where(body.rlike("[:=]|AKIA") & body.rlike(f"{IDENTIFIER}|{ENDPOINT}|{ACCESS}")).select(
         text_key(body).alias("key"), F.flatten(F.array(
             *strong, _parts(find_spans(body, IDENTIFIER), "identifier", True), _parts(find_spans(body, SECRET), "secret", True),
             _parts(find_spans(body, ENDPOINT), "endpoint", False))).alias("parts"))

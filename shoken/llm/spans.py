@@ -20,9 +20,11 @@ def none_found() -> Column:
     return F.array().cast(SPAN)
 
 
-def find_spans(text: Column, pattern: str) -> Column:
+def find_spans(text: Column, pattern: str, needs: str | None = None) -> Column:
     """All leftmost, non-overlapping matches of `pattern` in `text`, in order.
 
+    `needs` is a string that every match contains; texts without it are passed over fast.
+
     Positions are running sums over the gaps between matches. They are summed in
     blocks and the blocks shifted afterwards, so a text with very many matches does
     not copy a growing array once per match.
@@ -50,7 +52,8 @@ def find_spans(text: Column, pattern: str) -> Column:
         F.array_append(sofar["blocks"], F.transform(part["spans"], lambda s: F.struct(
             (s["start"] + sofar["at"]).alias("start"), (s["end"] + sofar["at"]).alias("end"),
             s["match"].alias("match"), s["before"].alias("before")))).alias("blocks")))
-    return F.when(text.rlike(pattern), F.flatten(joined["blocks"])).otherwise(none_found())
+    possible = text.rlike(pattern) if needs is None else text.contains(needs) & text.rlike(pattern)
+    return F.when(possible, F.flatten(joined["blocks"])).otherwise(none_found())
 
 
 def tagged(spans: Column, kind: str, rank: int) -> Column:
@@ -60,8 +63,8 @@ def tagged(spans: Column, kind: str, rank: int) -> Column:
 
 
 def merged(kinds: Sequence[Column]) -> Column:
-    """One sorted list without repeats from several lists of tagged spans."""
-    return F.array_sort(F.array_distinct(F.flatten(F.array(*kinds))))
+    """One sorted list from several lists of tagged spans."""
+    return F.sort_array(F.flatten(F.array(*kinds)))
 
 
 def written(spans: Column) -> Column:
