@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField
 
 from shoken.llm.arrow_text import WHITE, Words, add_columns, mix
+from shoken.llm.joins import broadcast_if_small
 from shoken.operators.graph import connected_components
 from shoken.sources.catalog import ensure_checkpoint_dir
 from shoken.sources.tables import read_table
@@ -94,11 +95,10 @@ def _alike(size: int, percent: int):
     return compute
 
 
-def _texts(docs: DataFrame, pairs: DataFrame, most_ids: int = 2_000_000) -> DataFrame:
-    """Texts of the documents in `pairs`; their ids are broadcast only if they are few."""
+def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Texts of the documents in the stored `pairs`."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    return docs.join(F.broadcast(ids) if ids.limit(most_ids + 1).count() <= most_ids else ids, "id", "left_semi") \
-        .groupBy("id").agg(F.min("text").alias("text"))
+    return docs.join(broadcast_if_small(ids, 2_000_000), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
 
 
 def _component(labels: DataFrame) -> Column:

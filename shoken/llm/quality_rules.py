@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoken.llm.joins import broadcast_if_small
 from shoken.sources.catalog import ensure_checkpoint_dir
 from shoken.sources.tables import read_table
 
@@ -81,12 +82,11 @@ def judge_hosts(hosts: DataFrame, reject_rate: float = 0.8) -> DataFrame:
 def apply_host_verdicts(measured: DataFrame, host: str = "source", reject_rate: float = 0.8) -> DataFrame:
     """Add `host_rate` and `kept` to measured rows: kept if neither the row nor its host fails.
 
-    Rows without a host (NULL) are judged alone. The join on the host is left to
-    adaptive execution, which splits a host that holds many of the rows.
+    Rows without a host (NULL) are judged alone.
     """
     counts = measured.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("_host")).agg(
         F.count(F.lit(1)).alias("pages"), F.sum(F.col("base_failed").cast("bigint")).alias("failures")).checkpoint()
-    verdicts = judge_hosts(counts, reject_rate).select("_host", F.col("rate").alias("_rate"), "rejected")
+    verdicts = broadcast_if_small(judge_hosts(counts, reject_rate).select("_host", F.col("rate").alias("_rate"), "rejected"))
     out = measured.drop("host_rate", "kept").join(verdicts, F.col(host) == F.col("_host"), "left")
     return out.withColumn("host_rate", F.col("_rate")) \
         .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(F.col("rejected"), F.lit(False))).drop("_host", "_rate", "rejected")

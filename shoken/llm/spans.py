@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoken.llm.joins import broadcast_if_small
+
 SPAN = "array<struct<start:bigint,end:bigint,match:string,before:string>>"
 TAGGED = "array<struct<start:bigint,rank:int,end:bigint,kind:string>>"
 BLOCK = 256  # matches per block when positions are summed up
@@ -90,14 +92,8 @@ def text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text, F.octet_length(text)).alias("b"))
 
 
-def with_found(df: DataFrame, text: Column, found: DataFrame, most_rows: int = 100_000) -> DataFrame:
-    """Add `_found`, the spans that `found` (key, spans) holds for each row's text.
-
-    `found` is broadcast only if it has at most `most_rows` rows; a larger one is
-    joined on the key, where adaptive execution splits a text with many copies.
-    """
-    found = found.select(F.col("key").alias("_key"), F.col("spans").alias("_found"))
-    small = found.limit(most_rows + 1).count() <= most_rows
-    return df.withColumn("_text_key", text_key(text)) \
-        .join(F.broadcast(found) if small else found, F.col("_text_key") == F.col("_key"), "left") \
+def with_found(df: DataFrame, text: Column, found: DataFrame) -> DataFrame:
+    """Add `_found`, the spans that the stored rows `found` (key, spans) hold for each row's text."""
+    found = broadcast_if_small(found.select(F.col("key").alias("_key"), F.col("spans").alias("_found")))
+    return df.withColumn("_text_key", text_key(text)).join(found, F.col("_text_key") == F.col("_key"), "left") \
         .withColumn("_found", F.coalesce("_found", F.array().cast(TAGGED))).drop("_text_key", "_key")
