@@ -4,26 +4,71 @@ A forward pass gives each place of a text the score of the best way to reach it.
 backward A* search then starts at the end of the text and uses these scores as an exact
 estimate of the rest, so segmentations come out in order of their score.
 
-Pieces do not cross word borders. The search therefore runs once per distinct word, and
-the n best segmentations of a text combine those of its words.
+Pieces do not cross word borders, so a text is segmented word by word. Each distinct
+word gets its best segmentation and its gap: what the second best loses. The n best
+segmentations of a text differ from the best one only in the n - 1 words with the
+smallest gaps, and only these words are searched backward.
 """
 
 from __future__ import annotations
 
 import heapq
-from itertools import count
+from array import array
+from itertools import chain, count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from shoken.llm.arrow_text import add_columns
 from shoken.llm.pieces import UNIT, Pieces, default_model, load_pieces
 from shoken.sources.tables import read_table
 
-MOST_WORDS = 200_000  # words that a Python worker remembers
+MOST_WORDS = 250_000  # words that a Python worker remembers
 Segmentation = tuple[int, tuple[int, ...]]
+NO_SECOND = 1 << 62
+
+
+def _byte_pieces(letter: str, pieces: Pieces) -> tuple[int, ...]:
+    return tuple(pieces.byte_ids[b] for b in letter.encode("utf-8", "surrogatepass"))
+
+
+def best_with_gap(word: str, pieces: Pieces) -> tuple[int, tuple[int, ...], int]:
+    """Score and ids of the best segmentation, and the loss of the second best.
+
+    The second best leaves the best path once, at the place where another piece that
+    ends there loses least.
+    """
+    known, longest, reach, back = pieces.scores, pieces.longest, [0], [0]
+    for end in range(1, len(word) + 1):
+        best, origin = None, 0
+        for start in range(end - longest if end > longest else 0, end):
+            piece = known.get(word[start:end])
+            if piece and (best is None or reach[start] + piece[0] > best):
+                best, origin = reach[start] + piece[0], start
+        if word[end - 1] not in known:
+            spelled = reach[end - 1] + len(_byte_pieces(word[end - 1], pieces)) * pieces.byte_score
+            if best is None or spelled > best:
+                best, origin = spelled, -1
+        reach.append(best)
+        back.append(origin)
+    ids, gap, end = [], NO_SECOND, len(word)
+    while end:
+        origin = back[end]
+        for start in range(end - longest if end > longest else 0, end):
+            if start != origin and (piece := known.get(word[start:end])):
+                gap = min(gap, reach[end] - reach[start] - piece[0])
+        if origin < 0:
+            ids.extend(reversed(_byte_pieces(word[end - 1], pieces)))
+            end -= 1
+        else:
+            if word[end - 1] not in known:
+                gap = min(gap, reach[end] - reach[end - 1] - len(_byte_pieces(word[end - 1], pieces)) * pieces.byte_score)
+            ids.append(known[word[origin:end]][1])
+            end = origin
+    return reach[-1], tuple(reversed(ids)), gap
 
 
 def best_segmentations(word: str, pieces: Pieces, n: int) -> list[Segmentation]:
@@ -37,8 +82,8 @@ def best_segmentations(word: str, pieces: Pieces, n: int) -> list[Segmentation]:
             if piece:
                 edges.append((start, piece[0], (piece[1],)))
         if word[end - 1] not in known:
-            raw = word[end - 1].encode("utf-8", "surrogatepass")
-            edges.append((end - 1, len(raw) * pieces.byte_score, tuple(pieces.byte_ids[b] for b in raw)))
+            spelled = _byte_pieces(word[end - 1], pieces)
+            edges.append((end - 1, len(spelled) * pieces.byte_score, spelled))
         into.append(edges)
         reach.append(max(reach[start] + score for start, score, _ in edges))
     found: list[Segmentation] = []
@@ -58,21 +103,20 @@ def best_segmentations(word: str, pieces: Pieces, n: int) -> list[Segmentation]:
     return found
 
 
-def combine(words: list[list[Segmentation]], n: int) -> list[Segmentation]:
-    """The n best segmentations of a text from those of its words.
-
-    Only the n - 1 words that lose least by their second choice can differ from the best.
-    """
-    open_words = heapq.nsmallest(n - 1, ((w[0][0] - w[1][0], i) for i, w in enumerate(words) if len(w) > 1)) if n > 1 else []
-    choices: list[tuple[int, dict[int, int]]] = [(0, {})]
-    for _, i in open_words:
-        choices = heapq.nsmallest(n, ((loss + words[i][0][0] - s[0], {**other, i: k}) for loss, other in choices
-                                      for k, s in enumerate(words[i])), key=lambda c: c[0])
-    best = sum(w[0][0] for w in words)
-    return [(best - loss, tuple(x for i, w in enumerate(words) for x in w[other.get(i, 0)][1])) for loss, other in choices]
+def best_of_text(words: list[str], known: list[tuple[int, tuple[int, ...], int]], pieces: Pieces, n: int) -> list[Segmentation]:
+    """The n best segmentations of a text from the best of its words and their gaps."""
+    choices: list[tuple[int, dict[int, tuple[int, ...]]]] = [(0, {})]
+    for gap, i in heapq.nsmallest(n - 1, ((k[2], i) for i, k in enumerate(known))) if n > 1 else ():
+        if gap < NO_SECOND:
+            ways = best_segmentations(words[i], pieces, n)
+            choices = heapq.nsmallest(n, ((loss + ways[0][0] - score, {**changed, i: ids} if k else changed)
+                                          for loss, changed in choices for k, (score, ids) in enumerate(ways)), key=lambda c: c[0])
+    best = sum(k[0] for k in known)
+    return [(best - loss, tuple(chain.from_iterable(
+        [changed.get(i, k[1]) for i, k in enumerate(known)] if changed else [k[1] for k in known]))) for loss, changed in choices]
 
 
-_words: dict[tuple[str, int], dict[str, list[Segmentation]]] = {}  # kept by a Python worker from task to task
+_words: dict[str, dict[str, tuple[int, tuple[int, ...], int]]] = {}  # kept by a Python worker from task to task
 
 
 def encode(df: DataFrame, text: str = "text", model: str | None = None, n: int = 2) -> DataFrame:
@@ -85,45 +129,44 @@ def encode(df: DataFrame, text: str = "text", model: str | None = None, n: int =
     kind = ArrayType(StructType([StructField("score", DoubleType()), StructField("ids", ArrayType(IntegerType()))]))
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        known = _words.setdefault((path, n), {})
-        out = []
-        for t in column.to_pylist():
-            words = []
-            for part in pieces.segments(t) if t else ():
-                best = known.get(part)
+        seen = _words.setdefault(path, {})
+        ids, ends, scores, counts = array("i"), [0], [], [0]
+        for t in column:
+            t = t.as_py()
+            words = pieces.segments(t) if t else []
+            known = []
+            for word in words:
+                best = seen.get(word)
                 if best is None:
-                    if len(known) >= MOST_WORDS:
-                        known.clear()
-                    best = known[part] = best_segmentations(part, pieces, n)
-                words.append(best)
-            out.append(combine(words, n))
-        sizes = pa.array([0, *map(len, out)], pa.int32())
-        flat = [s for one in out for s in one]
-        ids = pa.array([s[1] for s in flat], pa.list_(pa.int32()))
-        rows = pa.StructArray.from_arrays([pa.array([s[0] * UNIT for s in flat], pa.float64()), ids], ["score", "ids"])
-        return [pa.ListArray.from_arrays(pa.compute.cumulative_sum(sizes), rows)]
+                    if len(seen) >= MOST_WORDS:
+                        seen.clear()
+                    best = seen[word] = best_with_gap(word, pieces)
+                known.append(best)
+            for score, found in best_of_text(words, known, pieces, n):
+                ids.extend(found)
+                ends.append(len(ids))
+                scores.append(score * UNIT)
+            counts.append(len(scores))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()))
+        rows = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), lists], ["score", "ids"])
+        return [pa.ListArray.from_arrays(pa.array(counts, pa.int32()), rows)]
 
     return add_columns(df, text, [StructField("segmentations", kind)], compute)
 
 
-def decode(df: DataFrame, ids: Column, model: str | None = None, name: str = "decoded") -> DataFrame:
-    """Add the text that a column of piece ids stands for; NULL ids give NULL."""
+def decoded(ids: Column, model: str | None = None) -> Column:
+    """The text that an array of piece ids stands for; NULL ids give NULL."""
     pieces = load_pieces(model or default_model())
-    raw = {i: p.encode() for p, (_, i) in pieces.scores.items()} | {i: bytes([b]) for b, i in enumerate(pieces.byte_ids)}
-
-    def compute(column: pa.Array, lists: pa.Array) -> list[pa.Array]:
-        return [pa.array([None if x is None else b"".join(map(raw.__getitem__, x))[1:].decode("utf-8", "replace")
-                          for x in lists.to_pylist()], pa.string())]
-
-    sized = df.withColumn("_ids", ids).withColumn("_size", F.lit(""))
-    return add_columns(sized, "_size", [StructField(name, StringType())], compute, also=("_ids",)).drop("_ids", "_size")
+    raw = {i: p.encode().hex() for p, (_, i) in pieces.scores.items()} | {i: f"{b:02x}" for b, i in enumerate(pieces.byte_ids)}
+    table = F.split(F.lit(",".join(raw.get(i, "") for i in range(max(raw) + 1))), ",")
+    text = F.decode(F.unhex(F.array_join(F.transform(ids, lambda i: F.get(table, i)), "")), "UTF-8")
+    return F.substring(text, 2, 2**31 - 1)  # without the space that encoding puts in front
 
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document, the score of its two best segmentations, and whether decoding restores the text."""
     docs = encode(read_table(spark, root, "documents").select("doc_id", "text"))
     best = F.col("segmentations")[0]
-    back = decode(docs, best["ids"])
-    return back.select("doc_id", F.size(best["ids"]).cast("bigint").alias("n_pieces"), best["score"].alias("score"),
+    return docs.select("doc_id", F.size(best["ids"]).cast("bigint").alias("n_pieces"), best["score"].alias("score"),
                        F.get("segmentations", F.lit(1))["score"].alias("second_score"), best["ids"].alias("ids"),
-                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+                       (decoded(best["ids"]) == F.coalesce("text", F.lit(""))).alias("restored"))

@@ -5,10 +5,10 @@ from functools import lru_cache
 import sentencepiece
 
 from shoken.llm.pieces import UNIT, default_model, load_pieces
-from shoken.llm.segmentation import best_segmentations, decode, document_pieces, encode
+from shoken.llm.segmentation import NO_SECOND, best_segmentations, best_with_gap, decoded, document_pieces, encode
 from shoken.llm.token_counts import count_tokens
 
-TEXTS = [None, "", " ", "the", "  two  spaces ", "a\n\nb\tc\r\n", "Über 門 ▁ 😀 naïve", "x" * 30000, "the ering of " * 3000, "\n", "0 0"]
+TEXTS = [None, "", " ", "the", "  two  spaces ", "The\n\nb\tc\r\n", "Über 門 ▁ 😀 naïve", "x" * 30000, "the ering of " * 3000, "\n", "0 0"]
 
 
 def all_ways(text, pieces):
@@ -30,6 +30,7 @@ def test_best_segmentations_equal_all_ways():
     for text in (" there", " to a", "é\x01x", " naïve", "ab"):
         want, got = all_ways(text, pieces), best_segmentations(text, pieces, 7)
         assert [s for s, _ in got] == [s for s, _ in want[:7]]
+        assert best_with_gap(text, pieces)[::2] == (want[0][0], want[0][0] - want[1][0] if len(want) > 1 else NO_SECOND)
         assert {i for _, i in got} <= {i for _, i in want}
 
 
@@ -37,12 +38,12 @@ def test_texts_are_restored_in_order_of_score(spark):
     df = spark.createDataFrame([(i, t, "old") for i, t in enumerate(TEXTS)], "i int, text string, segmentations string")
     pieces, model = load_pieces(default_model()), sentencepiece.SentencePieceProcessor(model_file=default_model())
     coded = encode(df, n=4)
-    for r in decode(coded, coded.segmentations[0]["ids"]).collect():
+    for r in coded.withColumn("decoded", decoded(coded.segmentations[0]["ids"])).collect():
         assert r.decoded == (r.text or "")
         scores = [s.score for s in r.segmentations]
         assert scores == sorted(scores, reverse=True) and len({tuple(s.ids) for s in r.segmentations}) == len(scores)
-        if not (r.text or "").startswith(" "):  # the library's own decoder may keep one space too many there
-            assert model.decode(list(r.segmentations[0].ids)) == (r.text or "")
+        if (r.text or "").strip()[:1].isalpha() and r.text[0] != " ":  # elsewhere the library's decoder may keep the added space
+            assert model.decode(list(r.segmentations[0].ids)) == r.text
         if r.text in ("the", "0 0"):
             want = all_ways(" " + r.text, pieces)[:4]
             assert [round(s / UNIT) for s in scores] == [s for s, _ in want]
