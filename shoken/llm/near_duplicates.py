@@ -6,7 +6,8 @@ set. Four samples make a band, and texts that agree in a band are candidates. Te
 a similarity of 0.8 miss all 32 bands about once in twenty million pairs.
 
 Candidates are confirmed on their full sets, yet no group is expanded into all pairs.
-In each round the members of a band are compared with a few pivots. Confirmed links
+In each round the members of a band are compared with a few pivots, first those that
+share large bands most often, which lie in the middle of their group. Confirmed links
 join texts into components, and a band is finished once its members are in one
 component or have all been pivots. Each round takes four times as many pivots, so
 every link between different components is found in the end.
@@ -127,13 +128,15 @@ def duplicate_components(df: DataFrame, id: str = "doc_id", text: str = "text",
     classes = sketches.where("n > 0 and id is not null").groupBy(*prints).agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).checkpoint()
     banded = classes.join(sketches, [*prints, "id"]).select("id", "n", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
-    members = banded.join(shared, "band").withColumn("component", F.col("id")).checkpoint()
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = banded.join(shared, "band").checkpoint()
+    central = members.groupBy("id").agg(F.sum("size").alias("weight"))
+    members = members.drop("size").join(central, "id").withColumn("component", F.col("id")).checkpoint()
 
-    links, labels, slots = None, None, 4
+    links, labels, slots = None, None, 1
     while not members.isEmpty():
         pivots = members.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(slots)).alias("slot")).agg(
-            F.min(F.struct("id", "n", "component")).alias("pivot")).select("band", "pivot").checkpoint()
+            F.max(F.struct("weight", "id", "n", "component")).alias("pivot")).select("band", "pivot").checkpoint()
         close = 100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n")
         pairs = members.join(pivots, "band").where((F.col("component") != F.col("pivot.component")) & close).select(
             F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct().checkpoint()
@@ -148,7 +151,7 @@ def duplicate_components(df: DataFrame, id: str = "doc_id", text: str = "text",
                 links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("hub")), "id", "hub")
         used = pivots.select("band", F.col("pivot.id").alias("id"))
         rest = members.drop("component").join(used, ["band", "id"], "left_anti").join(labels, "id", "left") \
-            .select("band", "id", "n", _component(labels).alias("component")).checkpoint()
+            .select("band", "id", "n", "weight", _component(labels).alias("component")).checkpoint()
         still = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         members = rest.join(still.select("band"), "band").checkpoint()
         slots *= 8
