@@ -157,10 +157,13 @@ def read_captures(spark: SparkSession, path: str, *, payloads: bool = True) -> D
     the archives keeps its other records, with a NULL response. Records of other kinds are
     left out. Responses stored twice under one identifier give a row each.
     """
+    ensure_checkpoint_dir(spark)
+    records = read_records(spark, path, payloads=False).checkpoint()  # small rows, read three times below
+
     def attached(kind: str, name: str) -> DataFrame:
-        own = read_records(spark, path, payloads=False).where(F.col("kind") == kind)
+        own = records.where(F.col("kind") == kind)
         return own.groupBy(F.coalesce("concurrent_to", "id").alias("id")).agg(F.collect_list(F.struct("uri", "fields")).alias(name))
-    answers = read_records(spark, path, payloads=payloads).where(F.col("kind").isin("response", "revisit"))
+    answers = (read_records(spark, path) if payloads else records).where(F.col("kind").isin("response", "revisit"))
     answers = answers.select("id", F.struct(*[c for c in answers.columns if c not in ("id", "concurrent_to", "fields")]).alias("response"))
     return answers.join(attached("request", "requests"), "id", "full").join(attached("metadata", "metadata"), "id", "full")
 
