@@ -26,7 +26,7 @@ from shoken.llm.arrow_text import add_columns
 from shoken.llm.pieces import UNIT, Pieces, default_model, load_pieces
 from shoken.sources.tables import read_table
 
-MOST_WORDS = 250_000  # words that a Python worker remembers
+MOST_WORDS = 1_000_000  # words that a Python worker remembers
 Segmentation = tuple[int, tuple[int, ...]]
 NO_SECOND = 1 << 62
 
