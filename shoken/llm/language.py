@@ -75,6 +75,11 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
     Rows without text or language are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
+    # A hash first thins out large languages to about twice the sample, so that none fills a task.
+    shares = {r.lang: min(1.0, 2 * sample / r["count"]) for r in rows.groupBy("lang").count().collect()}
+    if shares:
+        share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("lang"))
+        rows = rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) < share * (1 << 30))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     rows = rows.withColumn("place", place).where(F.col("place") <= sample).select("text", "lang")
     sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row per language
