@@ -136,16 +136,18 @@ def hourly_revenue_table(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 # ---------------------------------------------------------------- visit sessions
-SESSION_GAP = "2 hours"
+# Spark joins events that are exactly one gap apart, and two hours already part two
+# sessions: the gap is a microsecond shorter, which is added to the session's end again.
+SESSION_GAP = "1 hour 59 minutes 59 seconds 999999 microseconds"
 
 
 def visit_sessions(spark: SparkSession, ws: Workspace, available_now: bool = True):
     """Member shopping sessions: receipts less than two hours apart, closed once the watermark passes them."""
     out_path = ws.table_path("gold", "stream_member_sessions")
     s = _silver_stream(spark, ws).withColumn("_t", to_instant(F.col("sold_at")))
-    # Heartbeat rows (no member) must reach the watermark operator, so they are not
-    # filtered here (the optimizer would push such a filter below the watermark);
-    # their session rows are dropped at the sink instead.
+    # Guests form no sessions. Heartbeat rows (no member either) must reach the watermark
+    # operator; their session rows are dropped at the sink.
+    s = s.where(F.col("member_id").isNotNull() | (F.col("receipt_id") == -1))
     s = s.withWatermark("_t", f"{LATENESS.days} days")
     agg = s.groupBy("member_id", F.session_window("_t", SESSION_GAP)).agg(
         F.count(F.lit(1)).alias("receipts"),
@@ -155,7 +157,7 @@ def visit_sessions(spark: SparkSession, ws: Workspace, available_now: bool = Tru
     agg = agg.select(
         "member_id",
         to_wall_clock(F.col("session_window.start")).alias("session_start"),
-        to_wall_clock(F.col("session_window.end")).alias("session_end"),
+        to_wall_clock(F.col("session_window.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
         "receipts", "stores", "revenue",
     )
 
