@@ -9,8 +9,13 @@ Candidates are confirmed on their full sets, yet no group is expanded into all p
 In each round the members of a band are compared with a few pivots, first those that
 share large bands most often, which lie in the middle of their group. Confirmed links
 join texts into components, and a band is finished once its members are in one
-component or have all been pivots. Each round takes four times as many pivots, so
-every link between different components is found in the end.
+component or have all been pivots. Each round takes many times as many pivots, so every link
+between different components is found in the end.
+
+Large groups hold many texts that differ by slightly too much. Every text therefore
+carries the parity of its shingle counts in 512 hash buckets. Each shingle that only one
+of two texts has changes one parity, so texts whose parities differ in too many buckets
+cannot be alike, and the join leaves them out before any text is read.
 """
 
 from __future__ import annotations
@@ -29,6 +34,7 @@ from shoken.sources.tables import read_table
 
 HASHES = 64
 BAND = 4
+PARITIES = 8  # numbers of 64 bits
 IS_WORD = np.ones(256, dtype=bool)
 IS_WORD[list(WHITE)] = False
 _random = np.random.default_rng(11)
@@ -74,6 +80,9 @@ def _sketch(size: int):
                 ends[:, 1, i] = np.maximum.reduceat(value, at)
             prints[0, full] = np.add.reduceat(mix(sets.hash), at)
             prints[1, full] = np.add.reduceat(mix(sets.hash ^ MASKS[0]), at)
+        parity = np.zeros((len(column), PARITIES), dtype=np.uint64)
+        bucket = mix(sets.hash ^ MASKS[1])
+        np.bitwise_xor.at(parity, (sets.text, (bucket >> np.uint64(6)) % np.uint64(PARITIES)), np.uint64(1) << (bucket & np.uint64(63)))
         samples = ends.reshape(len(full), -1, BAND)
         bands = np.tile(np.arange(samples.shape[1], dtype=np.uint64), (len(full), 1))
         for i in range(BAND):
@@ -81,6 +90,7 @@ def _sketch(size: int):
         lengths = np.zeros(len(column) + 1, dtype=np.int32)
         lengths[full + 1] = bands.shape[1]
         return [pa.array(sets.size, pa.int64()), pa.array(prints[0].view(np.int64)), pa.array(prints[1].view(np.int64)),
+                pa.FixedSizeListArray.from_arrays(pa.array(parity.ravel().view(np.int64)), PARITIES).cast(pa.list_(pa.int64())),
                 pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(bands.ravel().view(np.int64)))]
     return compute
 
@@ -102,6 +112,13 @@ def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(ids, 2_000_000), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
 
 
+def _may_be_alike(percent: int) -> Column:
+    """False only for texts whose sizes or parities rule out a link between a member and its pivot."""
+    n, m = F.col("n"), F.col("pivot.n")
+    differ = sum((F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("pivot.parity")[i])) for i in range(PARITIES)), F.lit(0))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differ <= (100 - percent) * (n + m))
+
+
 def _component(labels: DataFrame) -> Column:
     return F.coalesce(labels["component"], F.col("id"))
 
@@ -120,14 +137,14 @@ def duplicate_components(df: DataFrame, id: str = "doc_id", text: str = "text",
     ensure_checkpoint_dir(df.sparkSession)
     docs = df.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     fields = [StructField("n", LongType()), StructField("print_a", LongType()), StructField("print_b", LongType()),
-              StructField("bands", ArrayType(LongType()))]
+              StructField("parity", ArrayType(LongType())), StructField("bands", ArrayType(LongType()))]
     sketches = add_columns(docs, "text", fields, _sketch(words)).drop("text").checkpoint()
 
     # Equal sets are one class; its smallest id stands for it from here on.
     prints = ["print_a", "print_b"]
     classes = sketches.where("n > 0 and id is not null").groupBy(*prints).agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    banded = classes.join(sketches, [*prints, "id"]).select("id", "n", F.explode("bands").alias("band"))
+    banded = classes.join(sketches, [*prints, "id"]).select("id", "n", "parity", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = banded.join(shared, "band").checkpoint()
     central = members.groupBy("id").agg(F.sum("size").alias("weight"))
@@ -136,9 +153,8 @@ def duplicate_components(df: DataFrame, id: str = "doc_id", text: str = "text",
     links, labels, slots = None, None, 1
     while not members.isEmpty():
         pivots = members.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(slots)).alias("slot")).agg(
-            F.max(F.struct("weight", "id", "n", "component")).alias("pivot")).select("band", "pivot").checkpoint()
-        close = 100 * F.least("n", "pivot.n") >= percent * F.greatest("n", "pivot.n")
-        pairs = members.join(pivots, "band").where((F.col("component") != F.col("pivot.component")) & close).select(
+            F.max(F.struct("weight", "id", "n", "component", "parity")).alias("pivot")).select("band", "pivot").checkpoint()
+        pairs = members.join(pivots, "band").where((F.col("component") != F.col("pivot.component")) & _may_be_alike(percent)).select(
             F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct().checkpoint()
         texts = _texts(docs, pairs).checkpoint()
         both = pairs.join(texts.withColumnRenamed("id", "a"), "a").join(
@@ -151,10 +167,10 @@ def duplicate_components(df: DataFrame, id: str = "doc_id", text: str = "text",
                 links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("hub")), "id", "hub")
         used = pivots.select("band", F.col("pivot.id").alias("id"))
         rest = members.drop("component").join(used, ["band", "id"], "left_anti").join(labels, "id", "left") \
-            .select("band", "id", "n", "weight", _component(labels).alias("component")).checkpoint()
+            .select("band", "id", "n", "parity", "weight", _component(labels).alias("component")).checkpoint()
         still = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         members = rest.join(still.select("band"), "band").checkpoint()
-        slots *= 8
+        slots *= 64
 
     moved = classes.withColumn("component", F.col("id"))
     if labels is not None:
