@@ -8,12 +8,16 @@ Pieces do not cross word borders, so a text is segmented word by word. Each dist
 word gets its best segmentation and its gap: what the second best loses. The n best
 segmentations of a text differ from the best one only in the n - 1 words with the
 smallest gaps, and only these words are searched backward.
+
+The forward pass runs over all new words of a batch at once, length by length. Words
+with characters that take several byte pieces are segmented one at a time.
 """
 
 from __future__ import annotations
 
 import heapq
 from array import array
+from collections.abc import Iterator
 from itertools import chain, count
 
 import numpy as np
@@ -27,8 +31,11 @@ from shoken.llm.pieces import UNIT, Pieces, default_model, load_pieces
 from shoken.sources.tables import read_table
 
 MOST_WORDS = 1_000_000  # words that a Python worker remembers
+LONGEST_IN_BATCH = 40  # longer words are rare and segmented one at a time
 Segmentation = tuple[int, tuple[int, ...]]
+Best = tuple[int, tuple[int, ...], int]
 NO_SECOND = 1 << 62
+FACTOR = 0x9E3779B97F4A7C15
 
 
 def _byte_pieces(letter: str, pieces: Pieces) -> tuple[int, ...]:
@@ -71,6 +78,77 @@ def best_with_gap(word: str, pieces: Pieces) -> tuple[int, tuple[int, ...], int]
     return reach[-1], tuple(reversed(ids)), gap
 
 
+class PieceTable:
+    """Looks up many pieces at once by a 64-bit hash of their characters."""
+
+    def __init__(self, pieces: Pieces):
+        # An ASCII character without a piece is one byte piece.
+        known = {chr(b): (pieces.byte_score, pieces.byte_ids[b]) for b in range(128)} | pieces.scores
+        names = list(known)
+        keys = np.zeros(len(names), dtype=np.uint64)
+        for i, name in enumerate(names):
+            h = 0
+            for c in name:
+                h = (h + ord(c) + 1) * FACTOR & (1 << 64) - 1
+            keys[i] = h
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.scores, self.ids = (np.array([known[n][i] for n in names], dtype=np.int64)[order] for i in (0, 1))
+        self.possible = np.zeros(1 << 20, dtype=bool)
+        self.possible[self.keys >> np.uint64(44)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in `hashes` that are pieces, and the numbers of these pieces."""
+        at = np.flatnonzero(self.possible[hashes >> np.uint64(44)])
+        number = np.minimum(np.searchsorted(self.keys, hashes[at]), len(self.keys) - 1)
+        same = self.keys[number] == hashes[at]
+        return at[same], number[same]
+
+
+def best_of_words(words: list[str], pieces: Pieces, table: PieceTable) -> Iterator[tuple[str, Best]]:
+    """Each distinct word with what `best_with_gap` returns for it."""
+    by_length: dict[int, list[str]] = {}
+    for word in words:
+        by_length.setdefault(len(word), []).append(word)
+    for length, group in by_length.items():
+        if length > LONGEST_IN_BATCH:
+            yield from ((word, best_with_gap(word, pieces)) for word in group)
+            continue
+        letters = np.frombuffer("".join(group).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length).T.astype(np.uint64)
+        reach = np.full((length + 1, len(group)), -NO_SECOND, dtype=np.int64)
+        reach[0] = 0
+        second, back, piece = np.full_like(reach, -NO_SECOND), np.zeros_like(reach), np.zeros_like(reach)
+        spelled = np.zeros(len(group), dtype=bool)
+        for start in range(length):
+            hashes = np.zeros(len(group), dtype=np.uint64)
+            for end in range(start + 1, min(length, start + pieces.longest) + 1):
+                hashes = (hashes + letters[end - 1] + np.uint64(1)) * np.uint64(FACTOR)
+                at, number = table.find(hashes)
+                if end == start + 1:
+                    known = np.zeros(len(group), dtype=bool)
+                    known[at] = True
+                    spelled |= ~known
+                score, before = reach[start, at] + table.scores[number], reach[end, at]
+                second[end, at] = np.maximum(second[end, at], np.minimum(score, before))
+                better = score > before
+                at = at[better]
+                reach[end, at], back[end, at], piece[end, at] = score[better], start, table.ids[number[better]]
+        rows = np.arange(len(group))
+        place, gap, count_ = np.full(len(group), length), np.full(len(group), NO_SECOND), np.zeros(len(group), dtype=np.int64)
+        path = np.zeros((len(group), length), dtype=np.int64)  # filled from the right
+        rows = rows[~spelled]
+        while len(rows):
+            end = place[rows]
+            other = second[end, rows]
+            gap[rows] = np.where(other > -NO_SECOND, np.minimum(gap[rows], reach[end, rows] - other), gap[rows])
+            count_[rows] += 1
+            path[rows, length - count_[rows]] = piece[end, rows]
+            place[rows] = back[end, rows]
+            rows = rows[place[rows] > 0]
+        for word, slow, total, n, ids, loss in zip(group, spelled.tolist(), reach[length].tolist(), count_.tolist(), path.tolist(), gap.tolist()):
+            yield word, best_with_gap(word, pieces) if slow else (total, tuple(ids[length - n:]), loss)
+
+
 def best_segmentations(word: str, pieces: Pieces, n: int) -> list[Segmentation]:
     """The n most probable segmentations (score, piece ids), best first."""
     known, reach = pieces.scores, [0]
@@ -103,20 +181,27 @@ def best_segmentations(word: str, pieces: Pieces, n: int) -> list[Segmentation]:
     return found
 
 
-def best_of_text(words: list[str], known: list[tuple[int, tuple[int, ...], int]], pieces: Pieces, n: int) -> list[Segmentation]:
+def best_of_text(words: list[str], known: list[Best], pieces: Pieces, n: int) -> list[Segmentation]:
     """The n best segmentations of a text from the best of its words and their gaps."""
     choices: list[tuple[int, dict[int, tuple[int, ...]]]] = [(0, {})]
-    for gap, i in heapq.nsmallest(n - 1, ((k[2], i) for i, k in enumerate(known))) if n > 1 else ():
-        if gap < NO_SECOND:
+    gaps = [k[2] for k in known]
+    for i in heapq.nsmallest(n - 1, range(len(gaps)), key=gaps.__getitem__):
+        if gaps[i] < NO_SECOND:
             ways = best_segmentations(words[i], pieces, n)
             choices = heapq.nsmallest(n, ((loss + ways[0][0] - score, {**changed, i: ids} if k else changed)
                                           for loss, changed in choices for k, (score, ids) in enumerate(ways)), key=lambda c: c[0])
-    best = sum(k[0] for k in known)
-    return [(best - loss, tuple(chain.from_iterable(
-        [changed.get(i, k[1]) for i, k in enumerate(known)] if changed else [k[1] for k in known]))) for loss, changed in choices]
+    best, ids, found = sum([k[0] for k in known]), [k[1] for k in known], []
+    for loss, changed in choices:
+        parts = ids.copy()
+        for i, other in changed.items():
+            parts[i] = other
+        found.append((best - loss, tuple(chain.from_iterable(parts))))
+    return found
 
 
-_words: dict[str, dict[str, tuple[int, tuple[int, ...], int]]] = {}  # kept by a Python worker from task to task
+# Kept by a Python worker from task to task.
+_words: dict[str, dict[str, Best]] = {}
+_tables: dict[str, PieceTable] = {}
 
 
 def encode(df: DataFrame, text: str = "text", model: str | None = None, n: int = 2) -> DataFrame:
@@ -130,18 +215,17 @@ def encode(df: DataFrame, text: str = "text", model: str | None = None, n: int =
 
     def compute(column: pa.Array) -> list[pa.Array]:
         seen = _words.setdefault(path, {})
+        if path not in _tables:
+            _tables[path] = PieceTable(pieces)
+        texts = [pieces.segments(t) if t else [] for t in column.to_pylist()]
+        fresh = set(chain.from_iterable(texts)).difference(seen)
+        if len(seen) + len(fresh) > MOST_WORDS:
+            seen.clear()
+            fresh = set(chain.from_iterable(texts))
+        seen.update(best_of_words(list(fresh), pieces, _tables[path]))
         ids, ends, scores, counts = array("i"), [0], [], [0]
-        for t in column:
-            t = t.as_py()
-            words = pieces.segments(t) if t else []
-            known = []
-            for word in words:
-                best = seen.get(word)
-                if best is None:
-                    if len(seen) >= MOST_WORDS:
-                        seen.clear()
-                    best = seen[word] = best_with_gap(word, pieces)
-                known.append(best)
+        for words in texts:
+            known = [seen[word] for word in words]
             for score, found in best_of_text(words, known, pieces, n):
                 ids.extend(found)
                 ends.append(len(ids))
