@@ -18,7 +18,7 @@ from shoken.plans.oracle_common import STORE_PREFECTURE_CTE as _SP
 from shoken.plans.oracle_common import VALID_LINES_CTE as _VL
 from shoken.plans.oracle_common import VALID_RECEIPTS_CTE as _VR
 from shoken.plans.oracle_common import haversine_sql as _hav
-from shoken.sources.catalog import ensure_checkpoint_dir
+from shoken.sources.catalog import Workspace, ensure_checkpoint_dir, stored_table
 from shoken.sources.tables import Sources
 
 
@@ -65,9 +65,9 @@ def store_summary(vr: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def gold_store_summary(spark: SparkSession, root: str) -> DataFrame:
+def gold_store_summary(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
     src = Sources(spark, root)
-    return store_summary(_vr(src), src.stores)
+    return stored_table(store_summary(_vr(src), src.stores), "gold", "gold_store_summary", ws)
 
 
 # ---------------------------------------------------------------- calendar tables
@@ -93,8 +93,8 @@ def monthly_store_sales(vr: DataFrame) -> DataFrame:
     return m.withColumn("mean_ticket", _ratio("revenue", "sales_count"))
 
 
-def gold_monthly_store_sales(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_store_sales(_vr(Sources(spark, root)))
+def gold_monthly_store_sales(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
+    return stored_table(monthly_store_sales(_vr(Sources(spark, root))), "gold", "gold_monthly_store_sales", ws)
 
 
 # ---------------------------------------------------------------- categories
@@ -114,8 +114,8 @@ def categorized_valid_lines(src: Sources, vr: DataFrame | None = None) -> DataFr
     return common.category_or_unknown(vl, src.products)
 
 
-def gold_category_sales(spark: SparkSession, root: str) -> DataFrame:
-    return category_sales(categorized_valid_lines(Sources(spark, root)))
+def gold_category_sales(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
+    return stored_table(category_sales(categorized_valid_lines(Sources(spark, root))), "gold", "gold_category_sales", ws)
 
 
 # ---------------------------------------------------------------- weather
@@ -145,9 +145,9 @@ def weather_sales(store_days: DataFrame) -> DataFrame:
     return per.select("store_id", "weather", "days", "revenue_per_day", "lift", "mean_temp_c", "mean_precip_mm")
 
 
-def gold_weather_sales(spark: SparkSession, root: str) -> DataFrame:
+def gold_weather_sales(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
     src = Sources(spark, root)
-    return weather_sales(store_days_with_weather(_vr(src), src.stores, src.areas, src.weather))
+    return stored_table(weather_sales(store_days_with_weather(_vr(src), src.stores, src.areas, src.weather)), "gold", "gold_weather_sales", ws)
 
 
 # ---------------------------------------------------------------- facilities
@@ -162,9 +162,9 @@ def facility_profile(facilities: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def gold_facility_profile(spark: SparkSession, root: str) -> DataFrame:
+def gold_facility_profile(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
     src = Sources(spark, root)
-    return facility_profile(src.facilities, src.stores)
+    return stored_table(facility_profile(src.facilities, src.stores), "gold", "gold_facility_profile", ws)
 
 
 # ---------------------------------------------------------------- home-store flow
@@ -190,9 +190,9 @@ def home_store_flow(vr: DataFrame, members: DataFrame, stores: DataFrame) -> Dat
     return flow.withColumn("share", _ratio(F.col("revenue"), home_total))
 
 
-def gold_home_store_flow(spark: SparkSession, root: str) -> DataFrame:
+def gold_home_store_flow(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
     src = Sources(spark, root)
-    return home_store_flow(_vr(src), src.members, src.stores)
+    return stored_table(home_store_flow(_vr(src), src.members, src.stores), "gold", "gold_home_store_flow", ws)
 
 
 def member_leakage(vr: DataFrame, members: DataFrame, stores: DataFrame, areas: DataFrame) -> DataFrame:
@@ -240,8 +240,8 @@ def rfm_metrics(vr: DataFrame, as_of: dt.date = SPAN_END) -> DataFrame:
     )
 
 
-def gold_rfm_metrics(spark: SparkSession, root: str, as_of: dt.date = SPAN_END) -> DataFrame:
-    return rfm_metrics(_vr(Sources(spark, root)), as_of)
+def gold_rfm_metrics(spark: SparkSession, root: str, as_of: dt.date = SPAN_END, ws: Workspace | None = None) -> DataFrame:
+    return stored_table(rfm_metrics(_vr(Sources(spark, root)), as_of), "gold", "gold_rfm_metrics", ws)
 
 
 SEGMENT_RULES = (
@@ -282,8 +282,8 @@ def rfm_segments(metrics: DataFrame, bins: int = 5) -> DataFrame:
     return m.withColumn("segment", seg)
 
 
-def gold_rfm_segments(spark: SparkSession, root: str, as_of: dt.date = SPAN_END) -> DataFrame:
-    return rfm_segments(gold_rfm_metrics(spark, root, as_of))
+def gold_rfm_segments(spark: SparkSession, root: str, as_of: dt.date = SPAN_END, ws: Workspace | None = None) -> DataFrame:
+    return stored_table(rfm_segments(gold_rfm_metrics(spark, root, as_of)), "gold", "gold_rfm_segments", ws)
 
 
 # ---------------------------------------------------------------- trade area
@@ -316,9 +316,9 @@ def trade_area_origins(vr: DataFrame, members: DataFrame, areas: DataFrame, cuts
     return per.withColumn("tier", tier).select("store_id", "prefecture", "city", "members", "revenue", "share", "tier")
 
 
-def gold_trade_area_origins(spark: SparkSession, root: str) -> DataFrame:
+def gold_trade_area_origins(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
     src = Sources(spark, root)
-    return trade_area_origins(_vr(src), src.members, src.areas)
+    return stored_table(trade_area_origins(_vr(src), src.members, src.areas), "gold", "gold_trade_area_origins", ws)
 
 
 RING_EDGES_M = (3000, 5000, 10000)
@@ -349,9 +349,9 @@ def trade_area_rings(vr: DataFrame, members: DataFrame, areas: DataFrame, stores
     return per.withColumn("share", _ratio(F.col("revenue"), total))
 
 
-def gold_trade_area_rings(spark: SparkSession, root: str) -> DataFrame:
+def gold_trade_area_rings(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
     src = Sources(spark, root)
-    return trade_area_rings(_vr(src), src.members, src.areas, src.stores)
+    return stored_table(trade_area_rings(_vr(src), src.members, src.areas, src.stores), "gold", "gold_trade_area_rings", ws)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -1,19 +1,20 @@
 """Keep the daily store sales table current as receipts arrive in batches.
 
 State lives in the workspace:
-- `_state/daily_sales/counted`: the valid receipts already counted, partitioned
-  by sale month and by the batch that counted them;
-- `gold/daily_store_sales`: the daily table, partitioned by sale month.
-
-A batch counts only receipt ids no earlier batch counted, writes them into its
-own partitions (so a rerun of the batch replaces exactly what it wrote), then
-recomputes the months its receipts touch from the counted receipts and replaces
-just those month partitions of the daily table.
+- `_state/daily_sales/copies`: the latest copy of each receipt in each batch, valid or
+  not, by batch and sale month;
+- `gold/daily_store_sales`: versions of the daily table, one folder each;
+- `_state/daily_sales/versions`: the finished versions. The last one is the table.
+
+A receipt may be sent again with other values, so a batch recomputes the months of its
+own copies and of all earlier copies of the same receipts. It writes a new version and
+then records it. A batch that stopped on the way is simply merged again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from shoken.plans.gold import daily_store_sales
 from shoken.sources.catalog import Workspace, ensure_checkpoint_dir, session_workspace
 from shoken.sources.tables import Sources
 
-_DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+COPY_COLUMNS = ("receipt_id", "store_id", "member_id", "sold_at", "amount", "ingested_at", "source_file")
+NO_MONTH = dt.date(1900, 1, 1)  # receipts without a sale time in the business span
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -38,35 +40,42 @@ def merge_receipt_batch(batch: DataFrame, stores: DataFrame, ws: Workspace, batc
     """Merge one arrival batch of raw receipts into the daily store sales table."""
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
-    counted_path = ws.state("daily_sales/counted")
-    daily_path = ws.table_path("gold", "daily_store_sales")
-    valid = common.valid_receipts(batch, stores).select(
-        "receipt_id", "store_id", "member_id", "sold_at", "amount",
-        F.trunc("sold_at", "month").alias("sale_month"),
-    )
-    counted = _read(spark, counted_path)
-    if counted is not None:
-        earlier = counted.where(F.col("batch_id") != batch_id).select("receipt_id")
-        valid = valid.join(earlier, "receipt_id", "left_anti")
-    # Materialize the new rows before writing next to the files they were checked against.
-    new = valid.withColumn("batch_id", F.lit(batch_id).cast("bigint")).checkpoint()
-    months = [r[0] for r in new.select("sale_month").distinct().collect()]
-    if counted is not None:
-        # Drop what an earlier attempt of this batch wrote, so a rerun cannot leave stale rows.
-        stale = counted.where(F.col("batch_id") == batch_id).select("sale_month").distinct().collect()
-        months = sorted(set(months) | {r[0] for r in stale})
-    new.repartition("sale_month").write.mode("overwrite").options(**_DYNAMIC).partitionBy("sale_month", "batch_id").parquet(counted_path)
+    path = ws.state("daily_sales/copies")
+    month = F.when(common.in_business_span(F.col("sold_at")), F.trunc("sold_at", "month")).otherwise(F.lit(NO_MONTH))
+    new = common.latest_receipt_copies(batch).select(*COPY_COLUMNS, month.alias("sale_month")).checkpoint()
+    touched = new.select("sale_month")
+    known = _read(spark, path)
+    if known is not None:
+        sent = new.select(F.col("receipt_id").alias("_id"))
+        touched = touched.union(known.join(sent, F.col("receipt_id").eqNullSafe(F.col("_id")), "left_semi").select("sale_month")) \
+            .union(known.where(F.col("batch_id") == batch_id).select("sale_month"))
+    months = [r[0] for r in touched.distinct().collect()]
     if not months:
         return
-    # A receipt id leaves a batch's partitions only when another batch holds it, so every
-    # recomputed month still has receipts and its partition is replaced, never left stale.
-    counted = spark.read.parquet(counted_path).where(F.col("sale_month").isin(months))
-    daily = daily_store_sales(counted).withColumn("sale_month", F.trunc("sale_date", "month"))
-    daily.repartition("sale_month").write.mode("overwrite").options(**_DYNAMIC).partitionBy("sale_month").parquet(daily_path)
+    new.write.mode("overwrite").partitionBy("sale_month").parquet(f"{path}/batch_id={batch_id}")
+
+    copies = spark.read.parquet(path)
+    inside = F.col("sale_month").isin(months)
+    later = copies.where(~inside).select(F.col("receipt_id").alias("_id"), F.struct("ingested_at", "source_file").alias("_sent"))
+    replaced = F.col("receipt_id").eqNullSafe(F.col("_id")) & (F.col("_sent") > F.struct("ingested_at", "source_file"))
+    current = common.latest_receipt_copies(copies.where(inside)).join(later, replaced, "left_anti")
+    daily = daily_store_sales(common.valid_receipts(current, stores))
+    versions = _versions(spark, ws)
+    if versions:
+        daily = daily.unionByName(spark.read.parquet(versions[-1][1]).where(~F.trunc("sale_date", "month").isin(months)))
+    version = f"{ws.table_path('gold', 'daily_store_sales')}/{uuid.uuid4().hex}"
+    daily.write.parquet(version)
+    spark.createDataFrame([(len(versions) + 1, version)], "number int, path string").write.mode("append").parquet(ws.state("daily_sales/versions"))
+
+
+def _versions(spark: SparkSession, ws: Workspace) -> list[tuple[int, str]]:
+    """Number and folder of each finished version of the daily table, oldest first; one row per merged batch."""
+    found = _read(spark, ws.state("daily_sales/versions"))
+    return [] if found is None else sorted(tuple(r) for r in found.collect())
 
 
 def daily_table(spark: SparkSession, ws: Workspace) -> DataFrame:
-    return spark.read.parquet(ws.table_path("gold", "daily_store_sales")).drop("sale_month")
+    return spark.read.parquet(_versions(spark, ws)[-1][1])
 
 
 def backfill_daily_sales(receipts: DataFrame, stores: DataFrame, ws: Workspace, days: int = 90) -> DataFrame:

@@ -126,6 +126,11 @@ def save_table(df: DataFrame, ws: Workspace, layer: str, name: str, *, partition
     return spark.table(full)
 
 
+def stored_table(df: DataFrame, layer: str, name: str, ws: Workspace | None = None, comment: str | None = None) -> DataFrame:
+    """Write `df` as a table of `ws`, or of a fresh workspace of the session, and return the stored rows."""
+    return save_table(df, ws or session_workspace(df.sparkSession, layer), layer, name, comment=comment)
+
+
 def register_table(spark: SparkSession, ws: Workspace, layer: str, name: str) -> DataFrame:
     """Register an existing table folder of the workspace in this session (after a restart).
 

@@ -7,7 +7,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from shoken.plans import gold, incremental, pipeline
+from shoken.plans import common, gold, incremental, pipeline, silver
 from shoken.sources import copy_into, landing
 from shoken.sources.catalog import Workspace
 from shoken.sources.schemas import column_names
@@ -109,6 +109,34 @@ def test_daily_merge_equals_batch_and_reruns(spark, sf001, scratch_dir):
     assert _rows(incremental.daily_table(spark, ws).select(*expected.columns)) == _rows(expected)
 
 
+def test_daily_merge_follows_receipts_sent_again(spark, sf0001, scratch_dir):
+    """Made-up receipts: one loses its store, one moves to another month, one stays."""
+    src = Sources(spark, sf0001)
+    store = src.stores.where("store_id is not null").first()["store_id"]
+    rows = [(1, store, "2024-01-05 10:00:00", 100, "2024-01-06 00:00:00"), (2, store, "2024-02-05 10:00:00", 200, "2024-02-06 00:00:00"),
+            (3, store, "2024-03-05 10:00:00", 300, "2024-03-06 00:00:00"), (1, None, "2024-01-05 10:00:00", 100, "2024-03-07 00:00:00"),
+            (2, store, "2024-04-05 10:00:00", 200, "2024-04-06 00:00:00")]
+    made = spark.createDataFrame(rows, "receipt_id long, store_id long, sold_at string, amount int, ingested_at string")
+    known = {f.name: F.col(f.name) if f.name in made.columns else F.lit(None) for f in src.receipts.schema}
+    receipts = made.select(*[known[f.name].cast(f.dataType).alias(f.name) for f in src.receipts.schema])
+    ws = Workspace(os.path.join(scratch_dir, "ws"))
+    expected = gold.daily_store_sales(common.valid_receipts(receipts, src.stores))
+    assert expected.count() == 2
+    got = incremental.backfill_daily_sales(receipts, src.stores, ws, days=30)
+    assert _rows(got.select(*expected.columns)) == _rows(expected)
+    incremental.merge_receipt_batch(receipts.where("ingested_at < '2024-01-10'"), src.stores, ws, 1)
+    assert _rows(incremental.daily_table(spark, ws).select(*expected.columns)) == _rows(expected)
+
+
+def test_silver_receipts_are_stored_with_their_quarantine(spark, sf0001, scratch_dir):
+    ws = Workspace(os.path.join(scratch_dir, "ws"), prefix="stored_receipts")
+    silver.silver_receipts(spark, sf0001, ws)
+    src = Sources(spark, sf0001)
+    good, bad = silver.build_silver_receipts_split(src.receipts, src.stores, src.members)
+    assert _rows(spark.read.parquet(ws.table_path("silver", "silver_receipts"))) == _rows(good)
+    assert _rows(spark.read.parquet(ws.table_path("silver", "receipts_quarantine"))) == _rows(bad)
+
+
 def test_member_merge_versions_and_reapply(spark, sf001, scratch_dir):
     from shoken.plans import history
 
