@@ -8,6 +8,7 @@ import io
 import pytest
 
 from shoken.plans import gold, governance, history, marts, quality, silver, sketches, text, trade_area
+from shoken.sources import catalog
 
 JOBS = {
     **{n: getattr(gold, n) for n in (
@@ -44,7 +45,9 @@ def _plan(df) -> str:
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_no_cartesian_products(spark, sf0001, name):
+def test_no_cartesian_products(spark, sf0001, name, monkeypatch):
+    # Jobs that store their table would return a plain scan: look at the rows they are about to write.
+    monkeypatch.setattr(catalog, "save_table", lambda df, *args, **kwargs: df)
     plan = _plan(JOBS[name](spark, sf0001))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
