@@ -1,11 +1,12 @@
-"""Personal data by fixed patterns, and by the labels that turn out to announce it.
+"""Personal data by fixed patterns, and by the words that turn out to stand around it.
 
 E-mail addresses, IP addresses, card numbers and phone numbers that patterns find
-are the seeds. A value written after a label ("tel: ...", "Kontakt = ...") links that
-label to the value. Labels and values score each other over this graph for a few
-rounds: a label counts as much as the share of its different values that are known
-identifiers, and a value as much as its best label. Labels that end up reliable then
-mark identifiers that no pattern covers, such as a phone number without a country code.
+are the seeds. The words before and after a value are its contexts ("call _", "_ is my
+number"), whatever separates them from it. Contexts and values score each other over this
+graph for a few rounds: a context counts as much as the share of its different values that
+are known identifiers, and a value as much as its best context. Contexts that end up
+reliable then mark identifiers that no pattern covers, such as a phone number without a
+country code.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoken.llm.joins import broadcast_if_small
 from shoken.llm.spans import find_spans, merged, tagged, text_key, with_found, written
 from shoken.sources.catalog import ensure_checkpoint_dir
 from shoken.sources.tables import read_table
@@ -26,9 +28,12 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 OCTETS = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
-# A value after a label: a number with its separators, or one word.
-LABELLED = r"[:=#][\x20\"']{0,3}(?:[0-9+(][0-9\x20().+-]{3,30}[0-9]|[^\x20\x09-\x0D\"',;]{1,64})"
-LABEL = r"(\p{L}[\p{L}_-]{1,24})[\"'\x20]{0,3}$"
+# What may be an identifier: all that the patterns find, a number of four digits or more
+# with its separators, and a word with an @ or four digits.
+NUMBER = r"(?<![\p{L}0-9])\(?(?=(?:[0-9][\x20()./+-]*+){4})[0-9][0-9\x20()./+-]*(?<=[0-9])"
+WORD = r"(?<![^\s\"',;:=#<>()])(?=[^\s\"',;:=#<>()@]*+@|(?:[^\s\"',;:=#<>()0-9]*+[0-9]){4})[^\s\"',;<>()]+(?<=[\p{L}0-9])"
+CANDIDATE = "|".join((EMAIL, CARD, IP, PHONE, NUMBER, WORD))
+TELLING = r"[0-9](?:[^0-9]*+[0-9]){3}|@"
 
 
 def _digits(match: Column) -> Column:
@@ -53,13 +58,32 @@ def pattern_spans(text: Column) -> list[Column]:
             for kind, pattern, needs in zip(KINDS, (EMAIL, IP, CARD, PHONE), NEEDS)]
 
 
-def labelled_values(text: Column) -> Column:
-    """Values after a label: (label, value, start, end)."""
-    def row(s: Column) -> Column:
-        value = F.regexp_replace(s["match"], r"^[:=#][\x20\"']*", "")
-        return F.struct(F.lower(F.regexp_extract(s["before"], LABEL, 1)).alias("label"), value.alias("value"),
-                        (s["end"] - F.length(value)).alias("start"), s["end"].alias("end"))
-    return F.filter(F.transform(find_spans(text, LABELLED), row), lambda r: (r["label"] != "") & (r["value"] != ""))
+def _contexts(before: Column, after: Column) -> Column:
+    """The contexts of a value between two stretches of text: one or two words before it, one after it, or both."""
+    # Read backwards, the words before the value come first, however long the text before them is.
+    words = F.split(F.reverse(F.lower(F.regexp_extract(
+        F.reverse(before), r"^[^\p{L}]*+(\p{L}++(?:[^\p{L}]++\p{L}++)?)", 1))), r"[^\p{L}]++")
+    last, following = F.element_at(words, -1), F.lower(F.regexp_extract(after, r"^[^\p{L}]*+(\p{L}++)", 1))
+    return F.array_compact(F.array(
+        F.when(last != "", F.concat(last, F.lit(" _"))),
+        F.when(F.size(words) > 1, F.concat(F.array_join(words, " "), F.lit(" _"))),
+        F.when(following != "", F.concat(F.lit("_ "), following)),
+        F.when((last != "") & (following != ""), F.concat(last, F.lit(" _ "), following))))
+
+
+def values_in_context(text: Column) -> Column:
+    """Values that may be identifiers, with the words around them: (value, start, end, contexts)."""
+    pieces = F.struct(find_spans(text, CANDIDATE).alias("spans"), F.split(text, CANDIDATE, -1).alias("gaps"))
+    rows = F.transform(F.array(pieces), lambda p: F.transform(p["spans"], lambda s, i: F.struct(
+        s["match"].alias("value"), s["start"].alias("start"), s["end"].alias("end"),
+        _contexts(p["gaps"][i], p["gaps"][i + 1]).alias("contexts"))))[0]
+    return F.filter(rows, lambda r: r["value"].rlike(TELLING) & (F.size(r["contexts"]) > 0))
+
+
+def _possible(kind: Column, value: Column) -> Column:
+    """Whether a value can be of a kind at all: only e-mail addresses have an @, only IP addresses may have letters."""
+    return F.when(kind == "email", value.contains("@")).when(kind == "ip", value.rlike(r"^[0-9A-Fa-f]*[.:][0-9A-Fa-f.:]+$")) \
+        .otherwise(~value.rlike(r"[@\p{L}]"))
 
 
 def _seed_kind(value: Column) -> Column:
@@ -69,44 +93,44 @@ def _seed_kind(value: Column) -> Column:
     return kind
 
 
-def reliable_labels(links: DataFrame, rounds: int = 3, confidence: float = 0.8, seeds: int = 5) -> DataFrame:
-    """Labels (label, kind) that announce one kind, from `links` of (label, value).
+def reliable_contexts(links: DataFrame, rounds: int = 3, confidence: float = 0.8, seeds: int = 5) -> DataFrame:
+    """Contexts (context, kind) that announce one kind, from `links` of (context, value).
 
-    A label needs `seeds` known values and a score of `confidence`: the summed scores
+    A context needs `seeds` known values and a score of `confidence`: the summed scores
     of its different values over their number plus one.
     """
     links = links.distinct().withColumn("seed", _seed_kind(F.col("value"))).checkpoint()
-    sizes = links.groupBy("label").agg(F.count(F.lit(1)).alias("values"), F.count("seed").alias("seeded")) \
+    sizes = links.groupBy("context").agg(F.count(F.lit(1)).alias("values"), F.count("seed").alias("seeded")) \
         .where(F.col("seeded") >= seeds)
-    # Only labels with enough seeds can ever qualify; the others leave the graph here.
-    links = links.join(sizes, "label").checkpoint()
+    # Only contexts with enough seeds can ever qualify; the others leave the graph here.
+    links = links.join(sizes, "context").checkpoint()
     known = links.where("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
-    labels = None
+    contexts = None
     for _ in range(rounds):
-        labels = links.join(known, "value").groupBy("label", "kind").agg(
+        contexts = links.join(known, "value").groupBy("context", "kind").agg(
             (F.sum("score") / (F.first("values") + 1)).alias("trust")).checkpoint()
-        # A value without digits or an @ is a word, whatever label stands before it.
-        guessed = links.where("seed is null").where(F.col("value").rlike(r"[0-9].*[0-9].*[0-9].*[0-9]|@")) \
-            .join(labels, "label").groupBy("value", "kind").agg(F.max("trust").alias("score"))
+        guessed = links.where("seed is null").join(contexts, "context").where(_possible(F.col("kind"), F.col("value"))) \
+            .groupBy("value", "kind").agg(F.max("trust").alias("score"))
         known = links.where("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score")) \
             .distinct().unionByName(guessed)
-    best = labels.where(F.col("trust") >= confidence).groupBy("label").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"))
+    best = contexts.where(F.col("trust") >= confidence).groupBy("context").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"))
     return best
 
 
 def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:
     """Add `email`, `ip`, `card`, `phone` (pattern spans) and `personal_data` (all tagged spans) to `df`.
 
-    A NULL text counts as empty and has no spans. Values found by their label carry the
-    kind that the label announces, unless a pattern span of that kind overlaps them.
+    A NULL text counts as empty and has no spans. Values found by their context carry the
+    kind that the context announces, unless a pattern span of that kind overlaps them.
     """
     ensure_checkpoint_dir(df.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
-    values = df.where(F.col(text).rlike("[:=#]")).select(text_key(body).alias("key"), F.explode(labelled_values(body)).alias("v")) \
+    values = df.where(F.col(text).rlike("[0-9@]")).select(text_key(body).alias("key"), F.explode(values_in_context(body)).alias("v")) \
         .select("key", "v.*").distinct().checkpoint()
-    labels = reliable_labels(values.select("label", "value")).checkpoint()
+    each = values.withColumn("context", F.explode("contexts")).drop("contexts")
+    contexts = broadcast_if_small(reliable_contexts(each.select("context", "value")).checkpoint())
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
-    found = values.where(F.col("value").rlike(r"[0-9].*[0-9].*[0-9].*[0-9]|@")).join(labels, "label").groupBy("key").agg(
+    found = each.join(contexts, "context").where(_possible(F.col("kind"), F.col("value"))).groupBy("key").agg(
         F.collect_set(F.struct("start", rank.alias("rank"), "end", "kind")).alias("spans")).checkpoint()
     out = with_found(df.drop(*KINDS, "personal_data"), body, found)
     for kind, spans in zip(KINDS, pattern_spans(body)):

@@ -35,6 +35,18 @@ def test_reliable_label_reveals_a_number_without_country_code(spark):
     assert find_personal_data(df.limit(0)).collect() == []
 
 
+def test_words_around_known_identifiers_reveal_others_in_running_text(spark):
+    # Made-up sentences and numbers.
+    texts = [f"Please call +49 30 555 {i:04d} {w}" for i, w in enumerate(["today", "now", "soon", "later"] * 5)]
+    texts += [f"{w} user{i}@example.com is my address" for i, w in enumerate(["so", "and", "yes", "well"] * 5)]
+    new = {"You can call 0170 1234567, or write": "You can call [phone], or write", "call\n(030) 555-7788": "call\n[phone]",
+           "here anna@intranet is fine": "here [email] is fine", "we sold 0170 1234567 pieces": "we sold 0170 1234567 pieces"}
+    df = spark.createDataFrame([(t,) for t in [*texts, *new]], "text string")
+    out = find_personal_data(df).select("text", masked(F.col("text"), F.col("personal_data")).alias("m")).collect()
+    got = {r.text: r.m for r in out}
+    assert {t: got[t] for t in new} == new
+
+
 def test_documents(spark, sf0001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
     rows = document_personal_data(spark, sf0001).collect()
