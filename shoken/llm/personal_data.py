@@ -3,10 +3,10 @@
 E-mail addresses, IP addresses, card numbers and phone numbers that patterns find
 are the seeds. The words before and after a value are its contexts ("call _", "_ is my
 number"), whatever separates them from it. Contexts and values score each other over this
-graph for a few rounds: a context counts as much as the share of its different values that
-are known identifiers, and a value as much as its best context. Contexts that end up
-reliable then mark identifiers that no pattern covers, such as a phone number without a
-country code.
+graph until the scores settle: a context counts as much as the share of its different values
+that are known identifiers, and another value somewhat less than its best context. Contexts
+that end up reliable then mark identifiers that no pattern covers, such as a phone number
+without a country code.
 """
 
 from __future__ import annotations
@@ -93,28 +93,41 @@ def _seed_kind(value: Column) -> Column:
     return kind
 
 
-def reliable_contexts(links: DataFrame, rounds: int = 3, confidence: float = 0.8, seeds: int = 5) -> DataFrame:
+def reliable_contexts(links: DataFrame, confidence: float = 0.8, seeds: int = 5, damping: float = 0.9,
+                      tolerance: float = 0.001) -> DataFrame:
     """Contexts (context, kind) that announce one kind, from `links` of (context, value).
 
-    A context needs `seeds` known values and a score of `confidence`: the summed scores
-    of its different values over their number plus one.
+    A context needs `seeds` known values of the kind and a score of `confidence`: the summed
+    scores of its different values over their number plus one. A known value scores 1, another
+    one `damping` times its best context. The damping keeps contexts with a small share of
+    known values from confirming themselves, and makes the scores settle: rounds go on until
+    none changes by more than `tolerance`.
     """
     links = links.distinct().withColumn("seed", _seed_kind(F.col("value"))).checkpoint()
-    sizes = links.groupBy("context").agg(F.count(F.lit(1)).alias("values"), F.count("seed").alias("seeded")) \
+    sizes = links.groupBy("context").agg(F.count(F.lit(1)).alias("values"))
+    known = links.where("seed is not null").groupBy("context", F.col("seed").alias("kind")).agg(F.count(F.lit(1)).alias("seeded")) \
         .where(F.col("seeded") >= seeds)
     # Only contexts with enough seeds can ever qualify; the others leave the graph here.
-    links = links.join(sizes, "context").checkpoint()
-    known = links.where("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score")).distinct()
-    contexts = None
-    for _ in range(rounds):
-        contexts = links.join(known, "value").groupBy("context", "kind").agg(
-            (F.sum("score") / (F.first("values") + 1)).alias("trust")).checkpoint()
-        guessed = links.where("seed is null").join(contexts, "context").where(_possible(F.col("kind"), F.col("value"))) \
-            .groupBy("value", "kind").agg(F.max("trust").alias("score"))
-        known = links.where("seed is not null").select("value", F.col("seed").alias("kind"), F.lit(1.0).alias("score")) \
-            .distinct().unionByName(guessed)
-    best = contexts.where(F.col("trust") >= confidence).groupBy("context").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"))
-    return best
+    known = known.join(sizes, "context").checkpoint()
+    scores = known.withColumn("trust", F.col("seeded") / (F.col("values") + 1))
+    # A short number may be a year or an amount: it speaks for no context.
+    open_links = links.where("seed is null").where(F.col("value").rlike(r"@|[0-9](?:[^0-9]*+[0-9]){6}")) \
+        .join(broadcast_if_small(known.select("context", "kind")), "context") \
+        .where(_possible(F.col("kind"), F.col("value"))).select("context", "kind", "value").checkpoint()
+    change = 1.0 if open_links.take(1) else 0.0
+    while change > tolerance:
+        scored = open_links.join(broadcast_if_small(scores.select("context", "kind", "trust")), ["context", "kind"])
+        best = scored.groupBy("value", "kind").agg(F.max(F.struct("trust", "context")).alias("best"))
+        own = F.col("best.context") == F.col("context")
+        # What a context gives to values that it supports best comes back to it; that part is solved at once.
+        support = open_links.join(best, ["value", "kind"]).groupBy("context", "kind").agg(
+            F.sum(F.when(own, 0.0).otherwise(damping * F.col("best.trust"))).alias("others"), F.count(F.when(own, 1)).alias("own"))
+        trust = (F.col("seeded") + F.coalesce("others", F.lit(0.0))) / (F.col("values") + 1 - damping * F.coalesce("own", F.lit(0)))
+        new = scores.withColumnRenamed("trust", "old").join(support, ["context", "kind"], "left") \
+            .select("context", "kind", "seeded", "values", "old", trust.alias("trust")).checkpoint()
+        change = new.agg(F.max(F.abs(F.col("trust") - F.col("old")))).first()[0]
+        scores = new.drop("old")
+    return scores.where(F.col("trust") >= confidence).groupBy("context").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"))
 
 
 def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:

@@ -3,7 +3,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from span_rules import PERSONAL, spans
 
-from shoken.llm.personal_data import KINDS, document_personal_data, find_personal_data
+from shoken.llm.personal_data import KINDS, document_personal_data, find_personal_data, reliable_contexts
 from shoken.llm.spans import masked, written
 
 # Invented identifiers, made up for these tests.
@@ -47,6 +47,14 @@ def test_words_around_known_identifiers_reveal_others_in_running_text(spark):
     assert {t: got[t] for t in new} == new
 
 
+def test_scores_settle_before_contexts_are_chosen(spark):
+    # Made-up numbers: 40 % of those after "Tel" have a country code, 10 % of those after "Order".
+    links = [("tel _", f"+49 30 555 {i:04d}" if i % 5 < 2 else f"030 555 {i:04d}") for i in range(100)]
+    links += [("order _", f"+49 40 555 {i:04d}" if i % 10 < 1 else f"040 555 {i:04d}") for i in range(100)]
+    found = reliable_contexts(spark.createDataFrame(links, "context string, value string")).collect()
+    assert [tuple(r) for r in found] == [("tel _", "phone")]
+
+
 def test_documents(spark, sf0001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
     rows = document_personal_data(spark, sf0001).collect()
