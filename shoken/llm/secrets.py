@@ -5,8 +5,8 @@ wherever they stand. Other strings are weak candidates: a random-looking word ma
 a password or a product code, a user name alone is harmless. They are reported only
 when complementary parts lie near each other in one text: a secret with an identifier
 or an endpoint. The parts are linked by an interval join: each text is cut into
-stretches of `reach` characters, and a part meets only parts of its own and the two
-neighbouring stretches.
+stretches of `reach` characters, and the start of a part meets only the ends of others in
+its own and the stretch before it. Parts may be of any length.
 """
 
 from __future__ import annotations
@@ -26,11 +26,12 @@ ACCESS = r"AKIA[A-Z0-9]{12,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}+"
 
 # Weak parts: who logs in, with what, and where.
-IDENTIFIER = r"(?i:(?<![a-z])(?:user(?:_?name)?|login|account|client_?id|access_?key(?:_?id)?))[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9._@-]{3,64}+"
-SECRET = r"(?i:(?<![a-z])(?:pass|pwd|passphrase|credential|auth))[\"']?\x20*[:=]\x20*[\"']?[^\x20\x09-\x0D\"',;]{4,128}+" \
-         r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])(?=[^A-Z\s]{0,40}[A-Z])(?=[^a-z\s]{0,40}[a-z])[A-Za-z0-9+/_-]{20,128}+(?![A-Za-z0-9+/_-])"
-ENDPOINT = r"(?i:(?<![a-z])(?:https?|ftp|jdbc:[a-z]{2,12}|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\x20\x09-\x0D\"'<>]{3,200}+" \
-           r"|(?<![a-z])(?:host|endpoint|server)[\"']?\x20*[:=]\x20*[\"']?[a-z0-9.-]{3,100}+)"
+IDENTIFIER = r"(?i:(?<![a-z])(?:user(?:_?name)?|login|account|client_?id|access_?key(?:_?id)?))[\"']?\x20*[:=]\x20*[\"']?[A-Za-z0-9._@-]{3,}+"
+SECRET = r"(?i:(?<![a-z])(?:pass|pwd|passphrase|credential|auth))[\"']?\x20*[:=]\x20*[\"']?[^\x20\x09-\x0D\"',;]{4,}+" \
+         r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z]|[^A-Z\s]{0,40}[A-Z])" \
+         r"(?=[A-Z0-9+/_-]*+[a-z]|[^a-z\s]{0,40}[a-z])[A-Za-z0-9+/_-]{20,}+"
+ENDPOINT = r"(?i:(?<![a-z])(?:https?|ftp|jdbc:[a-z]{2,}+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\x20\x09-\x0D\"'<>]{3,}+" \
+           r"|(?<![a-z])(?:host|endpoint|server)[\"']?\x20*[:=]\x20*[\"']?[a-z0-9.-]{3,}+)"
 
 
 def pattern_spans(text: Column) -> list[Column]:
@@ -56,14 +57,17 @@ def linked_parts(df: DataFrame, body: Column, reach: int) -> DataFrame:
             _parts(find_spans(body, ENDPOINT), "endpoint", False))).alias("parts"))
     both = F.exists("parts", lambda p: p["role"] == "secret") & F.exists("parts", lambda p: p["role"] != "secret")
     parts = roles.where(both).select("key", F.explode("parts").alias("p")).select("key", "p.*").distinct().checkpoint()
-    stretch = F.floor(F.col("start") / reach)
+    def edge(after: bool, place: str, *shifts: int) -> Column:
+        return F.array(*[F.struct(F.lit(after).alias("after"), (F.floor(F.col(place) / reach) + i).alias("stretch")) for i in shifts])
+
+    # A secret after its counterpart starts within reach of the other's end; one before it ends within reach of the other's start.
     secrets = parts.where("role = 'secret'").select(
-        "key", stretch.alias("stretch"), F.struct("start", "end", "weak").alias("secret"))
+        "key", F.explode(F.concat(edge(True, "start", 0), edge(False, "end", 0))).alias("edge"), F.struct("start", "end", "weak").alias("secret"))
     others = parts.where("role <> 'secret'").select(
-        "key", F.explode(F.array(stretch - 1, stretch, stretch + 1)).alias("stretch"), F.struct("start", "end", "weak", "role").alias("other"))
-    apart = (F.col("secret.start") >= F.col("other.end")) | (F.col("other.start") >= F.col("secret.end"))
-    near = F.abs(F.col("secret.start") - F.col("other.start")) <= reach
-    links = secrets.join(others, ["key", "stretch"]).where(apart & near)
+        "key", F.explode(F.concat(edge(True, "end", 0, 1), edge(False, "start", -1, 0))).alias("edge"),
+        F.struct("start", "end", "weak", "role").alias("other"))
+    gap = F.when(F.col("edge.after"), F.col("secret.start") - F.col("other.end")).otherwise(F.col("other.start") - F.col("secret.end"))
+    links = secrets.join(others, ["key", "edge"]).where(gap.between(0, reach))
     rank = len(KINDS)
     hits = F.array(
         F.when(F.col("secret.weak"), F.struct(F.col("secret.start").alias("start"), F.lit(rank).alias("rank"),
@@ -78,7 +82,7 @@ def find_secrets(df: DataFrame, text: str = "text", reach: int = 200) -> DataFra
     """Add `assign`, `access`, `hex` (pattern spans) and `secrets` (all tagged spans) to `df`.
 
     A NULL text counts as empty and has no spans. Linked weak parts have the kinds
-    `secret` and `identifier`; those that a pattern span covers are not repeated.
+    `secret` and `identifier`; those that a pattern span covers whole are not repeated.
     """
     ensure_checkpoint_dir(df.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
@@ -87,7 +91,7 @@ def find_secrets(df: DataFrame, text: str = "text", reach: int = 200) -> DataFra
         out = out.withColumn(kind, spans)
     base = [tagged(F.col(kind), kind, i) for i, kind in enumerate(KINDS)]
     fresh = F.filter("_found", lambda s: ~F.exists(F.flatten(F.array(*base)), lambda b: (
-        (b["start"] < s["end"]) & (s["start"] < b["end"]))))
+        (b["start"] <= s["start"]) & (s["end"] <= b["end"]))))
     return out.withColumn("secrets", merged([*base, fresh])).drop("_found")
 
 
