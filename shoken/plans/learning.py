@@ -8,8 +8,9 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import RFormula, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +18,9 @@ from shoken.constants import CATEGORIES, SPAN_START, TOPICS
 from shoken.functions.text import has_letter_or_digit, nfkc, trim_space
 from shoken.operators.textmodel import crossfit_classify, keyword_hits
 from shoken.plans import common
+from shoken.plans.gold import store_prefectures
 from shoken.plans.silver import build_silver_products
-from shoken.sources.catalog import Workspace, save_table
+from shoken.sources.catalog import Workspace, ensure_checkpoint_dir, save_table
 from shoken.sources.tables import Sources
 
 
@@ -154,36 +156,51 @@ def churn_propensity(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- forecast
-def daily_forecast(vr: DataFrame, stores: DataFrame, start: dt.date = dt.date(2025, 2, 1),
-                   end: dt.date = dt.date(2025, 3, 31), train_end: dt.date = dt.date(2025, 1, 31),
-                   weeks: int = 26) -> DataFrame:
-    """Forecast each open store's daily revenue as the median of its recent same-weekday revenue.
-
-    Absolute error is minimized by a median, not a mean, and daily store revenue
-    is skewed (bulk buyers, returns, days without sales). The median of the last
-    `weeks` open days on the same weekday is used, falling back to the median of
-    all recent open days for stores with no such history; days without sales
-    count as 0. Each group holds at most `weeks` values.
+DAY_FEATURES = "relative ~ weekday + month + weather + temp_c + precip_mm + years"
+
+
+def daily_forecast(vr: DataFrame, stores: DataFrame, areas: DataFrame, weather: DataFrame,
+                   start: dt.date = dt.date(2025, 2, 1), end: dt.date = dt.date(2025, 3, 31),
+                   train_end: dt.date = dt.date(2025, 1, 31), history_start: dt.date = SPAN_START) -> DataFrame:
+    """Forecast each open store's daily revenue from its whole history, the calendar and the weather.
+
+    A regression over all store-days up to `train_end` tells how weekday, month, weather and
+    the years passed multiply revenue relative to the store's mean. The forecast is the store's
+    median revenue, each day divided by its expected change, times the change expected for
+    the day. Absolute error is minimized by a median, not a mean, and daily
+    revenue is skewed (bulk buyers, returns, days without sales, which count as 0).
+    Stores without history get 0.
     """
-    rev = vr.groupBy("store_id", F.to_date("sold_at").alias("d")).agg(F.sum("amount").cast("double").alias("rev"))
-    w_start = train_end - dt.timedelta(weeks=weeks) + dt.timedelta(days=1)
-    st = stores.select("store_id", "opened_on", "closed_on")
-    open_ = (F.col("opened_on") <= F.col("d")) & (F.col("closed_on").isNull() | (F.col("closed_on") >= F.col("d")))
-    days = st.select("store_id", "opened_on", "closed_on", F.explode(F.sequence(F.lit(w_start), F.lit(train_end))).alias("d")).where(open_)
-    hist = days.join(rev, ["store_id", "d"], "left").withColumn("rev", F.coalesce("rev", F.lit(0.0)))
-    hist = hist.withColumn("wd", F.weekday("d"))
-    by_weekday = hist.groupBy("store_id", "wd").agg(F.percentile("rev", 0.5).alias("wd_median"))
-    overall = hist.groupBy("store_id").agg(F.percentile("rev", 0.5).alias("median"))
-    target = st.select("store_id", "opened_on", "closed_on", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("d")).where(open_)
-    target = target.withColumn("wd", F.weekday("d"))
-    out = target.join(by_weekday, ["store_id", "wd"], "left").join(overall, "store_id", "left")
-    fc = F.coalesce(F.col("wd_median"), F.col("median"), F.lit(0.0))
-    return out.select("store_id", F.col("d").alias("sale_date"), fc.alias("forecast_revenue"))
+    ensure_checkpoint_dir(vr.sparkSession)
+    rev = vr.groupBy("store_id", F.to_date("sold_at").alias("sale_date")).agg(F.sum("amount").cast("double").alias("rev"))
+    dates = F.concat(F.sequence(F.lit(history_start), F.lit(train_end)), F.sequence(F.lit(start), F.lit(end)))
+    days = stores.select("store_id", "opened_on", "closed_on", F.explode(dates).alias("sale_date")).where(
+        (F.col("opened_on") <= F.col("sale_date")) & (F.col("closed_on").isNull() | (F.col("closed_on") >= F.col("sale_date"))))
+    days = common.store_day_weather(days.select("store_id", "sale_date"), store_prefectures(stores, areas), weather)
+    # One row per store and day; a missing measurement counts as 0, its day has the weather "unknown".
+    days = days.join(rev.where(F.col("sale_date") <= F.lit(train_end)), ["store_id", "sale_date"], "left").select(
+        "store_id", "sale_date", F.coalesce("rev", F.lit(0.0)).alias("rev"),
+        F.weekday("sale_date").cast("string").alias("weekday"), F.month("sale_date").cast("string").alias("month"),
+        F.when(F.col("temp_c").isNull() | F.col("precip_mm").isNull(), "unknown").otherwise(F.col("weather")).alias("weather"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in ("temp_c", "precip_mm")],
+        (F.datediff("sale_date", F.lit(history_start)) / 365.25).alias("years")).checkpoint()
+    past = F.col("sale_date") <= F.lit(train_end)
+    means = days.where(past).groupBy("store_id").agg(F.avg("rev").alias("mean")).where(F.col("mean") > 0)
+    train = days.where(past).join(means, "store_id").withColumn("relative", F.greatest(F.col("rev") / F.col("mean"), F.lit(0.0)))
+    target = days.where(F.col("sale_date") >= F.lit(start))
+    if not train.take(1):
+        return target.select("store_id", "sale_date", F.lit(0.0).alias("forecast_revenue"))
+    model = Pipeline(stages=[RFormula(formula=DAY_FEATURES, handleInvalid="keep"),
+                             GeneralizedLinearRegression(family="poisson", link="log", regParam=0.001)]).fit(train)
+    change = F.col("prediction")
+    levels = model.transform(train).groupBy("store_id").agg(F.percentile(F.col("rev") / change, 0.5).alias("level"))
+    out = model.transform(target).join(levels, "store_id", "left")
+    return out.select("store_id", "sale_date", (F.coalesce("level", F.lit(0.0)) * change).alias("forecast_revenue"))
 
 
 def store_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     src = Sources(spark, root)
-    return daily_forecast(common.valid_receipts(src.receipts, src.stores), src.stores)
+    return daily_forecast(common.valid_receipts(src.receipts, src.stores), src.stores, src.areas, src.weather)
 
 
 # ---------------------------------------------------------------- segments

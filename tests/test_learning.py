@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoken.constants import CATEGORIES
 from shoken.functions.text import nfkc, trim_space
 from shoken.plans import common, learning
+from shoken.plans.gold import store_prefectures
 from shoken.sources.tables import Sources
 
 
@@ -75,3 +76,17 @@ def test_forecast_beats_naive(spark, sf001):
     j = fc.join(actual, ["store_id", "sale_date"], "left").join(naive, ["store_id", "sale_date"], "left").fillna(0.0, ["a", "n"])
     err = j.agg(F.sum(F.abs(F.col("forecast_revenue") - F.col("a"))).alias("e"), F.sum(F.abs(F.col("n") - F.col("a"))).alias("ne")).first()
     assert err["e"] <= 0.9 * err["ne"], (err["e"], err["ne"])
+
+
+def test_forecast_knows_last_years_season_and_the_weather(spark, sf0001):
+    src = Sources(spark, sf0001)
+    places = store_prefectures(src.stores, src.areas)
+    days = src.stores.where("closed_on is null and opened_on < '2023-04-01'").limit(3).select(
+        "store_id", F.explode(F.sequence(F.lit(dt.date(2023, 4, 1)), F.lit(dt.date(2025, 1, 31)))).alias("sale_date"))
+    # Made-up sales: three times as much in February and March, half as much on days with rain.
+    amount = F.when(F.month("sale_date").isin(2, 3), 300).otherwise(100) * F.when(F.col("precip_mm") > 0, 0.5).otherwise(1.0)
+    vr = common.store_day_weather(days, places, src.weather).select("store_id", F.col("sale_date").alias("sold_at"), amount.alias("amount"))
+    fc = learning.daily_forecast(vr, src.stores, src.areas, src.weather).where("forecast_revenue > 0")
+    wet = common.store_day_weather(fc, places, src.weather).groupBy((F.col("precip_mm") > 0).alias("wet")).agg(F.avg("forecast_revenue").alias("f"))
+    mean = {r.wet: r.f for r in wet.collect()}
+    assert mean[False] > 200 and mean[True] < 0.8 * mean[False], mean
