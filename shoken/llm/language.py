@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
 from shoken.llm.arrow_text import add_columns, text_bytes
+from shoken.llm.spans import text_key
 from shoken.sources.tables import read_table
 
 GRAM = 4  # bytes of an n-gram
@@ -72,14 +73,16 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
 
     An n-gram belongs to a language if at least `least` of its texts have it, and at least
     `typical` times as large a share of them as in the language where it is most common.
-    Rows without text or language are left out.
+    Copies of a text count once. Rows without text or language are left out.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     # A hash first thins out large languages to about twice the sample, so that none fills a task.
-    shares = {r.lang: min(1.0, 2 * sample / r["count"]) for r in rows.groupBy("lang").count().collect()}
+    different = rows.select("lang", text_key(F.col("text")).alias("key")).distinct()
+    shares = {r.lang: min(1.0, 2 * sample / r["count"]) for r in different.groupBy("lang").count().collect()}
     if shares:
         share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("lang"))
         rows = rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) < share * (1 << 30))
+    rows = rows.distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
     rows = rows.withColumn("place", place).where(F.col("place") <= sample).select("text", "lang")
     sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row per language

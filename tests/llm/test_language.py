@@ -27,6 +27,12 @@ def test_odd_texts_and_many_languages(spark):
     assert {r.lang_pred for r in predict_language(df, none).collect()} == {"und"}
 
 
+def test_copies_of_a_text_teach_nothing_more(spark):
+    rows = [(lang, f"{text} {i}") for lang, text in SAYINGS.items() for i in range(4)] + [("en", "quite another saying")]
+    once, often = (learn_languages(spark.createDataFrame(x, "lang string, text string")) for x in (rows, rows + rows[-1:] * 50))
+    assert once.languages == often.languages and (once.slots == often.slots).all()
+
+
 def test_held_out_accuracy(spark, sf001):
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     rows = document_languages(spark, sf001).collect()
