@@ -22,6 +22,17 @@ from pyspark.sql import functions as F
 from shoken.sources.catalog import ensure_checkpoint_dir
 
 
+ROWS_PER_TASK = 100_000
+
+
+def in_few_tasks(df: DataFrame, rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """`df`, which has at most `rows` rows, in no more partitions than they need.
+
+    Iterative jobs run many small steps; a step whose rows fit one task needs no shuffle at all.
+    """
+    return df.coalesce(1 + rows // rows_per_task)
+
+
 def connected_components(facts: DataFrame, entity: str = "entity", value: str = "value") -> DataFrame:
     """Return (entity, component) where component is the smallest entity id in its component.
 
@@ -31,11 +42,13 @@ def connected_components(facts: DataFrame, entity: str = "entity", value: str =
     edges = facts.select(F.col(entity).alias("e"), F.col(value).alias("v")).where(
         F.col("e").isNotNull() & F.col("v").isNotNull()
     ).distinct().checkpoint()
-    labels = edges.select("e").distinct().withColumn("label", F.col("e")).checkpoint()
+    n = edges.count()
+    edges = in_few_tasks(edges, n)
+    labels = in_few_tasks(edges.select("e").distinct(), n).withColumn("label", F.col("e")).checkpoint()
     while True:
-        seen = edges.join(labels, "e").groupBy("v").agg(F.min("label").alias("seen"))
-        found = edges.join(seen, "v").groupBy("e").agg(F.min("seen").alias("found")).join(labels, "e")
-        told = found.groupBy(F.col("label").alias("e")).agg(F.min("found").alias("told"))
+        seen = in_few_tasks(edges.join(labels, "e").groupBy("v").agg(F.min("label").alias("seen")), n)
+        found = in_few_tasks(edges.join(seen, "v").groupBy("e").agg(F.min("seen").alias("found")), n).join(labels, "e")
+        told = in_few_tasks(found.groupBy(F.col("label").alias("e")).agg(F.min("found").alias("told")), n)
         low = found.join(told, "e", "left").select(
             "e", F.col("label").alias("old"), F.least("found", "label", "told").alias("low")
         ).checkpoint()

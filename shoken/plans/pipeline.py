@@ -12,29 +12,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from shoken.constants import SPAN_END
 from shoken.plans import gold, history, silver
 from shoken.plans.common import category_or_unknown, valid_lines
 from shoken.plans.governance import TABLE_COMMENTS
 from shoken.plans.quality import PRIMARY_KEYS
-from shoken.sources.catalog import Workspace, register_table, save_table, session_workspace
+from shoken.sources.catalog import Workspace, note, noted, register_table, save_table, session_workspace
 from shoken.sources.landing import bronze_frame, land_csv_exports
 from shoken.sources.schemas import SOURCE_SCHEMAS, cast_columns, column_names
 from shoken.sources.tables import SOURCE_TABLES, Sources
 
 
-def _done(spark: SparkSession, ws: Workspace, run: str, step: str) -> bool:
-    try:
-        spark.read.parquet(ws.state(f"pipeline/{run}/{step}")).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
-
-
-def _mark(spark: SparkSession, ws: Workspace, run: str, step: str) -> None:
-    spark.createDataFrame([(step,)], "step string").write.mode("overwrite").parquet(ws.state(f"pipeline/{run}/{step}"))
+def _marker(ws: Workspace, run: str, step: str) -> str:
+    return ws.state(f"pipeline/{run}/{step}")
 
 
 class _Steps:
@@ -44,11 +35,11 @@ class _Steps:
 
     def table(self, layer: str, name: str, build, report: bool = True, **save_kwargs) -> DataFrame:
         step = f"{layer}.{name}"
-        if _done(self.spark, self.ws, self.run, step):
+        if noted(self.spark, _marker(self.ws, self.run, step)):
             df = register_table(self.spark, self.ws, layer, name)
         else:
             df = save_table(build(), self.ws, layer, name, **save_kwargs)
-            _mark(self.spark, self.ws, self.run, step)
+            note(self.spark, _marker(self.ws, self.run, step), step)
         if report:
             self.report.append((layer, name))
         return df
@@ -66,9 +57,9 @@ def run_pipeline(spark: SparkSession, sources: dict[str, DataFrame], ws: Workspa
     """
     steps = _Steps(spark, ws, run)
     buckets = receipt_buckets or 16
-    if not _done(spark, ws, run, "landing"):
+    if not noted(spark, _marker(ws, run, "landing")):
         land_csv_exports({n: sources[n] for n in SOURCE_TABLES}, ws.path("landing"))
-        _mark(spark, ws, run, "landing")
+        note(spark, _marker(ws, run, "landing"), "landing")
 
     bronze = {}
     for name in SOURCE_TABLES:

@@ -14,6 +14,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -73,6 +74,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def noted(spark: SparkSession, path: str) -> str | None:
+    """The text that `note` stored at `path`, or None: jobs that can be restarted ask it which steps are done."""
+    try:
+        return spark.read.schema("note string").parquet(path).first()["note"]
+    except (AnalysisException, TypeError):  # no such folder, or one whose only row was never written
+        return None
+
+
+def note(spark: SparkSession, path: str, text: str) -> None:
+    """Record at `path`, a folder of its own, that a step is done."""
+    spark.createDataFrame([(text,)], "note string").coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def session_workspace(spark: SparkSession, label: str) -> Workspace:
     """A fresh workspace under the session's reliable checkpoint directory (a shared folder on a cluster).
 
