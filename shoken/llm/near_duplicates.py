@@ -8,9 +8,9 @@ a similarity of 0.8 miss all 32 bands about once in twenty million pairs.
 Candidates are confirmed on their full sets, yet no group is expanded into all pairs.
 In each round the members of a band are compared with a few pivots, first those that
 share large bands most often, which lie in the middle of their group. Confirmed links
-join texts into components, and a band is finished once its members are in one
-component or have all been pivots. Each round takes many times as many pivots, so every link
-between different components is found in the end.
+join texts into components. Further pivots come only from outside a band's largest
+component, and a band is finished once all members outside it have been pivots: of two members
+in different components, one has then been compared with the other.
 
 Large groups hold many texts that differ by slightly too much. Every text therefore
 carries the parity of its shingle counts in 512 hash buckets. Each shingle that only one
@@ -27,14 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField
 
 from shoken.llm.arrow_text import WHITE, Words, add_columns, mix
-from shoken.llm.joins import broadcast_if_small
-from shoken.operators.graph import connected_components
+from shoken.llm.joins import broadcast_if_small, join_groups
+from shoken.operators.graph import connected_components, in_few_tasks
 from shoken.sources.catalog import ensure_checkpoint_dir
 from shoken.sources.tables import read_table
 
 HASHES = 64
 BAND = 4
 PARITIES = 8  # numbers of 64 bits
+PART = 256  # members of a band that are compared in one place
+ROWS_PER_TASK = 10_000  # members of all bands
 IS_WORD = np.ones(256, dtype=bool)
 IS_WORD[list(WHITE)] = False
 _random = np.random.default_rng(11)
@@ -123,6 +125,28 @@ def _component(labels: DataFrame) -> Column:
     return F.coalesce(labels["component"], F.col("id"))
 
 
+def _members(banded: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Stored members of shared bands, with what the comparison needs; a large band is dealt over several parts."""
+    texts = banded.groupBy("id").agg(F.sum("size").alias("weight"), F.collect_list(F.struct("band", "size")).alias("bands"))
+    features = sketches.groupBy("id").agg(F.min(F.struct("n", "parity")).alias("f"))
+    parts = F.ceil(F.col("size") / PART).cast("int")
+    return texts.join(features, "id").select("id", "weight", "f.n", "f.parity", F.inline("bands")).select(
+        "band", parts.alias("parts"), F.pmod(F.xxhash64("id"), parts).cast("int").alias("part"), "id", "weight", "n", "parity",
+        F.col("id").alias("component")).checkpoint()
+
+
+def _for_each_part(rows: DataFrame) -> DataFrame:
+    """Rows about a band, copied to each of its parts."""
+    return rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
+
+
+def _largest_components(members: DataFrame) -> DataFrame:
+    """The `largest` component of each band that still holds several."""
+    counts = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("rows"), F.max("parts").alias("parts"))
+    return counts.groupBy("band").agg(F.max("parts").alias("parts"), F.max(F.struct("rows", "component"))["component"].alias("largest"),
+                                      F.count(F.lit(1)).alias("components")).where("components > 1").drop("components")
+
+
 def duplicate_components(df: DataFrame, id: str = "doc_id", text: str = "text", *, words: int = 5,
                          percent: int = 80) -> DataFrame:
     """One row (id, n_shingles, component_id, kept) for each row of `df`.
@@ -144,17 +168,20 @@ def duplicate_components(df: DataFrame, id: str = "doc_id", text: str = "text",
     prints = ["print_a", "print_b"]
     classes = sketches.where("n > 0 and id is not null").groupBy(*prints).agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    banded = classes.join(sketches, [*prints, "id"]).select("id", "n", "parity", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = banded.join(shared, "band").checkpoint()
-    central = members.groupBy("id").agg(F.sum("size").alias("weight"))
-    members = members.drop("size").join(central, "id").withColumn("component", F.col("id")).checkpoint()
+    banded = classes.join(sketches.select(*prints, "id", "bands"), [*prints, "id"]).select("id", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1").checkpoint()
+    members = _members(join_groups(banded, shared, ["band"], "size"), sketches)
 
     links, labels, slots = None, None, 1
-    while not members.isEmpty():
-        pivots = members.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(slots)).alias("slot")).agg(
-            F.max(F.struct("weight", "id", "n", "component", "parity")).alias("pivot")).select("band", "pivot").checkpoint()
-        pairs = members.join(pivots, "band").where((F.col("component") != F.col("pivot.component")) & _may_be_alike(percent)).select(
+    candidates = members
+    while not candidates.isEmpty():
+        n = members.count()
+        members, candidates = in_few_tasks(members, n, ROWS_PER_TASK), in_few_tasks(candidates, n, ROWS_PER_TASK)
+        pivots = candidates.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(slots)).alias("slot")).agg(
+            F.max(F.struct("weight", "id", "n", "component", "parity")).alias("pivot"), F.max("parts").alias("parts"))
+        pivots = in_few_tasks(pivots, n, ROWS_PER_TASK).checkpoint()
+        pairs = members.join(_for_each_part(pivots.select("band", "parts", "pivot")), ["band", "part"]) \
+            .where((F.col("component") != F.col("pivot.component")) & _may_be_alike(percent)).select(
             F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct().checkpoint()
         texts = _texts(docs, pairs).checkpoint()
         both = pairs.join(texts.withColumnRenamed("id", "a"), "a").join(
@@ -167,17 +194,20 @@ def duplicate_components(df: DataFrame, id: str = "doc_id", text: str = "text",
                 links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("hub")), "id", "hub")
         used = pivots.select("band", F.col("pivot.id").alias("id"))
         rest = members.drop("component").join(used, ["band", "id"], "left_anti").join(labels, "id", "left") \
-            .select("band", "id", "n", "parity", "weight", _component(labels).alias("component")).checkpoint()
-        still = rest.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = rest.join(still.select("band"), "band").checkpoint()
+            .withColumn("component", _component(labels))
+        rest = in_few_tasks(rest, n, ROWS_PER_TASK).checkpoint()
+        members = in_few_tasks(rest.join(_for_each_part(_largest_components(rest)), ["band", "part"]), n, ROWS_PER_TASK).checkpoint()
+        # Any two members of different components have one outside the largest: its turn as a pivot tests them.
+        candidates = members.where("component <> largest")
+        members = members.drop("largest")
         slots *= 64
 
     moved = classes.withColumn("component", F.col("id"))
     if labels is not None:
         moved = classes.join(labels, "id", "left").select(*prints, "copies", "id", _component(labels).alias("component"))
-    moved = moved.where("copies > 1 or component < id").select(*prints, "component")
+    moved = moved.where("copies > 1 or component < id").select(*prints, "copies", "component").checkpoint()
     component = F.when(F.col("id").isNotNull() & (F.col("n") > 0), F.coalesce("component", "id")).otherwise(F.col("id"))
-    return sketches.join(moved, prints, "left").select(
+    return join_groups(sketches.select("id", "n", *prints), moved, prints, "copies", "left").select(
         F.col("id").alias(id), F.col("n").alias("n_shingles"), component.alias("component_id"),
         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
