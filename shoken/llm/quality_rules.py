@@ -8,6 +8,8 @@ two to be rejected. The verdict on a host is joined back to its documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ SPACE = r"[\x20\x09-\x0D]+"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with `value` computed once, however often `use` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _repeated_words(grams: Column) -> Column:
     """Words covered by three-word windows that occur more than once; `grams` is sorted by window, then place."""
     places = F.array_sort(F.filter(F.transform(grams, lambda g, i: F.when(
@@ -29,6 +36,27 @@ def _repeated_words(grams: Column) -> Column:
         p.alias("last"), (sofar["words"] + F.least(F.lit(3), p - sofar["last"])).alias("words")), lambda s: s["words"])
 
 
+def _count_repeated(words: Column) -> Column:
+    grams = F.when(F.size(words) >= 3, F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(
+        F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))).otherwise(F.array().cast("array<bigint>"))
+
+    def count(g: Column) -> Column:
+        ordered = F.sort_array(F.transform(g, lambda gram, i: F.struct(gram.alias("gram"), i.alias("place"))))
+        return F.when(F.size(F.array_distinct(g)) < F.size(g), _bind(ordered, _repeated_words)).otherwise(F.lit(0).cast("bigint"))
+
+    return _bind(grams, count)
+
+
+def _failed(n_words: Column, n_repeat_words: Column) -> Column:
+    return (n_words < 50) | (100 * n_repeat_words > 50 * n_words)
+
+
+def text_fails(text: Column) -> Column:
+    """Whether a text fails a rule: fewer than 50 words, or more than half of them in repeated windows."""
+    words = F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
+    return _bind(words, lambda w: _failed(F.size(w), _count_repeated(w)))
+
+
 def measure_texts(df: DataFrame, text: str = "text") -> DataFrame:
     """Add the five measures and `base_failed`; a NULL text has no words.
 
@@ -37,23 +65,19 @@ def measure_texts(df: DataFrame, text: str = "text") -> DataFrame:
     """
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    out = df.drop(*MEASURES, "base_failed").withColumn("_words", F.filter(F.split(body, SPACE), lambda w: w != "")) \
-        .withColumn("_lines", lines)
-    words = F.col("_words")
-    grams = F.when(F.size(words) >= 3, F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(
-        F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))).otherwise(F.array().cast("array<bigint>"))
-    out = out.withColumn("n_words", F.size(words).cast("bigint")) \
-        .withColumn("word_chars", F.length(F.array_join(words, "")).cast("bigint")) \
-        .withColumn("n_symbols", F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("bigint")) \
-        .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint")) \
-        .withColumn("_grams", grams)
-    repeats = F.size(F.array_distinct("_grams")) < F.size("_grams")
-    out = out.withColumn("_sorted", F.when(repeats, F.sort_array(F.transform("_grams", lambda g, i: F.struct(
-        g.alias("gram"), i.alias("place"))))))
-    out = out.withColumn("n_repeat_words", F.when(F.col("_sorted").isNull(), F.lit(0).cast("bigint")).otherwise(
-        _repeated_words(F.col("_sorted"))))
-    return out.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))) \
-        .drop("_words", "_lines", "_grams", "_sorted")
+
+    def measures(w: Column) -> Column:
+        return _bind(_count_repeated(w), lambda repeated: F.struct(
+            F.size(w).cast("bigint").alias("n_words"), F.length(F.array_join(w, "")).cast("bigint").alias("word_chars"),
+            F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
+            _bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
+            repeated.alias("n_repeat_words"), _failed(F.size(w), repeated).alias("base_failed")))
+
+    # One expression holds all measures: a filter on one of them, which Spark moves down to the scan, copies it once.
+    all_of_them = _bind(F.filter(F.split(body, SPACE), lambda w: w != ""), measures)
+    names = (*MEASURES, "base_failed")
+    rest = F.struct(*[F.col(f"`{c}`") for c in df.columns if c.lower() not in names])
+    return df.select(rest.alias("row"), all_of_them.alias("measures")).select("row.*", "measures.*")
 
 
 def judge_hosts(hosts: DataFrame, reject_rate: float = 0.8) -> DataFrame:
@@ -79,17 +103,34 @@ def judge_hosts(hosts: DataFrame, reject_rate: float = 0.8) -> DataFrame:
     return hosts.withColumn("rate", shrunk).withColumn("rejected", shrunk > reject_rate)
 
 
+def host_verdicts(judged: DataFrame, host: str = "source", reject_rate: float = 0.8) -> DataFrame:
+    """One row (host, rate, rejected) for each host of rows with `base_failed`."""
+    counts = judged.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host")).agg(
+        F.count(F.lit(1)).alias("pages"), F.sum(F.col("base_failed").cast("bigint")).alias("failures")).checkpoint()
+    return broadcast_if_small(judge_hosts(counts, reject_rate).select("host", "rate", "rejected"))
+
+
 def apply_host_verdicts(measured: DataFrame, host: str = "source", reject_rate: float = 0.8) -> DataFrame:
     """Add `host_rate` and `kept` to measured rows: kept if neither the row nor its host fails.
 
     Rows without a host (NULL) are judged alone.
     """
-    counts = measured.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("_host")).agg(
-        F.count(F.lit(1)).alias("pages"), F.sum(F.col("base_failed").cast("bigint")).alias("failures")).checkpoint()
-    verdicts = broadcast_if_small(judge_hosts(counts, reject_rate).select("_host", F.col("rate").alias("_rate"), "rejected"))
-    out = measured.drop("host_rate", "kept").join(verdicts, F.col(host) == F.col("_host"), "left")
-    return out.withColumn("host_rate", F.col("_rate")) \
-        .withColumn("kept", ~F.col("base_failed") & ~F.coalesce(F.col("rejected"), F.lit(False))).drop("_host", "_rate", "rejected")
+    verdicts = host_verdicts(measured, host, reject_rate)
+    rows = measured.drop("host_rate", "kept")
+    kept = ~rows["base_failed"] & ~F.coalesce(verdicts["rejected"], F.lit(False))
+    return rows.join(verdicts, rows[host] == verdicts["host"], "left").select(
+        *[rows[f"`{c}`"] for c in rows.columns], verdicts["rate"].alias("host_rate"), kept.alias("kept"))
+
+
+def keep_good_texts(df: DataFrame, text: str = "text", host: str = "source", reject_rate: float = 0.8) -> DataFrame:
+    """The rows of `df`, unchanged, that pass the rules and whose host is not rejected.
+
+    Texts are read twice, first to count the failures of each host, so no text is stored or shuffled.
+    """
+    failures = df.select(F.col(host).alias("host"), text_fails(F.col(text)).alias("base_failed"))
+    bad = host_verdicts(failures, "host", reject_rate).where("rejected")
+    good = df.where(~text_fails(F.col(text)))
+    return good.join(bad, good[host] == bad["host"], "left_anti")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from shoken.llm.quality_rules import apply_host_verdicts, document_quality, measure_texts
+from shoken.llm.quality_rules import apply_host_verdicts, document_quality, keep_good_texts, measure_texts
 
 SPACE = re.compile(r"[^ \t-\r]+")
 
@@ -45,3 +45,19 @@ def test_documents(spark, sf0001):
     out = document_quality(spark, sf0001)
     assert out.count() == spark.read.parquet(f"{sf0001}/documents.parquet").count()
     assert out.where("kept and base_failed").isEmpty()
+
+
+def test_filter_on_a_rule_over_long_texts(spark):
+    long = " ".join(f"w{i}" for i in range(5000))
+    df = spark.createDataFrame([(1, long, "a"), (2, "x y z " * 1700, "a"), (3, None, None)], "i int, text string, source string")
+    assert [r.i for r in measure_texts(df).where("not base_failed").collect()] == [1]
+    assert [r.n_words for r in measure_texts(df).where("base_failed").orderBy("i").collect()] == [5100, 0]
+    assert [r.i for r in keep_good_texts(df).collect()] == [1]
+
+
+def test_good_texts_are_those_with_a_good_verdict(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumnRenamed("lang", "rejected")
+    kept = {r.doc_id for r in document_quality(spark, sf0001).where("kept").collect()}
+    out = keep_good_texts(docs)
+    assert out.columns == docs.columns
+    assert {r.doc_id for r in out.collect()} == kept
