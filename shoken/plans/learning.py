@@ -20,7 +20,7 @@ from shoken.operators.textmodel import crossfit_classify, keyword_hits
 from shoken.plans import common
 from shoken.plans.gold import store_prefectures
 from shoken.plans.silver import build_silver_products
-from shoken.sources.catalog import Workspace, ensure_checkpoint_dir, save_table
+from shoken.sources.catalog import Workspace, ensure_checkpoint_dir, save_table, session_workspace
 from shoken.sources.tables import Sources
 
 
@@ -63,13 +63,12 @@ def feedback_topics(feedback: DataFrame, topics=TOPICS, folds: int = 5, keyword_
 
 
 def classify_feedback_topics(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
-    """Topics per comment; with a workspace, also writes the Gold feedback table with its topic column."""
+    """Write the Gold feedback table with its topic column, and return the topic of each comment."""
     src = Sources(spark, root)
     topics = feedback_topics(src.feedback)
-    if ws is not None:
-        save_table(src.feedback.join(topics, "feedback_id", "left"), ws, "gold", "gold_feedback",
-                   comment="Customer feedback with a topic", column_comments={"topic": "Predicted topic"})
-    return topics
+    stored = save_table(src.feedback.join(topics, "feedback_id", "left"), ws or session_workspace(spark, "topics"), "gold", "gold_feedback",
+                        comment="Customer feedback with a topic", column_comments={"topic": "Predicted topic"})
+    return stored.select(*topics.columns)
 
 
 def product_categories(products: DataFrame, categories=CATEGORIES, folds: int = 5) -> DataFrame:
@@ -87,14 +86,15 @@ def product_categories(products: DataFrame, categories=CATEGORIES, folds: int =
 
 
 def classify_product_categories(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
-    """Predicted and filled categories; with a workspace, also writes Silver products with the filled category."""
+    """Write Silver products with missing categories filled, and return the predicted and final categories."""
     src = Sources(spark, root)
-    cats = product_categories(src.products)
-    if ws is not None:
-        products = build_silver_products(src.products).drop("category")
-        filled = products.join(cats.select("product_id", F.col("final_category").alias("category")), "product_id", "left")
-        save_table(filled, ws, "silver", "silver_products", comment="Typed product master, categories filled",
-                   column_comments={"category": "Recorded category, or the predicted one when missing"})
+    ensure_checkpoint_dir(spark)
+    cats = product_categories(src.products).checkpoint()
+    products = build_silver_products(src.products).drop("category")
+    filled = products.join(cats.select("product_id", F.col("final_category").alias("category")), "product_id", "left")
+    save_table(filled, ws or session_workspace(spark, "categories"), "silver", "silver_products",
+               comment="Typed product master, categories filled",
+               column_comments={"category": "Recorded category, or the predicted one when missing"})
     return cats
 
 

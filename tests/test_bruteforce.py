@@ -121,6 +121,13 @@ def test_pii_redaction(spark):
     assert got[2].body_redacted == "連絡先 [電話番号] または [メール]" and (got[2].phones, got[2].emails) == (1, 1)
     assert got[3].body_redacted is None and (got[3].phones, got[3].emails) == (0, 0)
     assert got[4].phones == 1 and got[4].body_redacted == "番号 12345 と [電話番号]"
+
+
+def test_phone_number_after_a_shop_number(spark):
+    rows = [(1, "店舗3 090-1234-5678 です"), (2, "123-090-1234-5678"), (3, "20901234567")]  # made-up numbers
+    got = {r.feedback_id: r for r in text.redact_pii(spark.createDataFrame(rows, "feedback_id long, body string")).collect()}
+    assert (got[1].body_redacted, got[1].phones) == ("店舗3 [電話番号] です", 1)
+    assert got[2].phones == got[3].phones == 0
     assert got[5].phones == 0
 
 
