@@ -6,7 +6,7 @@ number"), whatever separates them from it. Contexts and values score each other
 graph until the scores settle: a context counts as much as the share of its different values
 that are known identifiers, and another value somewhat less than its best context. Contexts
 that end up reliable then mark identifiers that no pattern covers, such as a phone number
-without a country code.
+without a country code. These count as known from then on and lead to further contexts.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ NUMBER = r"(?<![\p{L}0-9])\(?(?=(?:[0-9][\x20()./+-]*+){4})[0-9][0-9\x20()./+-]*
 WORD = r"(?<![^\s\"',;:=#<>()])(?=[^\s\"',;:=#<>()@]*+@|(?:[^\s\"',;:=#<>()0-9]*+[0-9]){4})[^\s\"',;<>()]+(?<=[\p{L}0-9])"
 CANDIDATE = "|".join((EMAIL, CARD, IP, PHONE, NUMBER, WORD))
 TELLING = r"[0-9](?:[^0-9]*+[0-9]){3}|@"
+# A shorter number may be a year or an amount: it speaks for no context.
+SPEAKING = r"@|[0-9](?:[^0-9]*+[0-9]){6}"
 
 
 def _digits(match: Column) -> Column:
@@ -93,25 +95,14 @@ def _seed_kind(value: Column) -> Column:
     return kind
 
 
-def reliable_contexts(links: DataFrame, confidence: float = 0.8, seeds: int = 5, damping: float = 0.9,
-                      tolerance: float = 0.001) -> DataFrame:
-    """Contexts (context, kind) that announce one kind, from `links` of (context, value).
-
-    A context needs `seeds` known values of the kind and a score of `confidence`: the summed
-    scores of its different values over their number plus one. A known value scores 1, another
-    one `damping` times its best context. The damping keeps contexts with a small share of
-    known values from confirming themselves, and makes the scores settle: rounds go on until
-    none changes by more than `tolerance`.
-    """
-    links = links.distinct().withColumn("seed", _seed_kind(F.col("value"))).checkpoint()
-    sizes = links.groupBy("context").agg(F.count(F.lit(1)).alias("values"))
-    known = links.where("seed is not null").groupBy("context", F.col("seed").alias("kind")).agg(F.count(F.lit(1)).alias("seeded")) \
-        .where(F.col("seeded") >= seeds)
-    # Only contexts with enough seeds can ever qualify; the others leave the graph here.
+def _settled_scores(links: DataFrame, sizes: DataFrame, seeds: int, damping: float, tolerance: float) -> DataFrame:
+    """Scores (context, kind, trust) of the contexts with `seeds` known values of a kind, once no score changes any more."""
+    known = links.where("seed is not null").groupBy("context", F.col("seed").alias("kind")).agg(
+        F.count(F.lit(1)).alias("known"), F.sum("weight").alias("seeded")).where(F.col("known") >= seeds).drop("known")
+    # Contexts with fewer known values cannot qualify; they leave the graph here.
     known = known.join(sizes, "context").checkpoint()
     scores = known.withColumn("trust", F.col("seeded") / (F.col("values") + 1))
-    # A short number may be a year or an amount: it speaks for no context.
-    open_links = links.where("seed is null").where(F.col("value").rlike(r"@|[0-9](?:[^0-9]*+[0-9]){6}")) \
+    open_links = links.where("seed is null").where(F.col("value").rlike(SPEAKING)) \
         .join(broadcast_if_small(known.select("context", "kind")), "context") \
         .where(_possible(F.col("kind"), F.col("value"))).select("context", "kind", "value").checkpoint()
     change = 1.0 if open_links.take(1) else 0.0
@@ -127,7 +118,42 @@ def reliable_contexts(links: DataFrame, confidence: float = 0.8, seeds: int = 5,
             .select("context", "kind", "seeded", "values", "old", trust.alias("trust")).checkpoint()
         change = new.agg(F.max(F.abs(F.col("trust") - F.col("old")))).first()[0]
         scores = new.drop("old")
-    return scores.where(F.col("trust") >= confidence).groupBy("context").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"))
+    return scores.select("context", "kind", "trust")
+
+
+def reliable_contexts(links: DataFrame, confidence: float = 0.8, seeds: int = 5, damping: float = 0.9,
+                      tolerance: float = 0.001) -> DataFrame:
+    """Contexts (context, kind) that announce one kind, from `links` of (context, value).
+
+    A context needs `seeds` known values of the kind and a score of `confidence`: the summed
+    scores of its different values over their number plus one. A value that a pattern knows scores 1,
+    another one `damping` times its best context. The damping keeps contexts with a small share of
+    known values from confirming themselves, and makes the scores settle: rounds go on until
+    none changes by more than `tolerance`.
+
+    Values that reliable contexts reveal are then known too and teach further contexts, until they
+    reveal no more. Each such step away from the patterns multiplies their weight by `damping`, so that
+    a chain of guesses ends by itself.
+    """
+    links = links.distinct().withColumn("seed", _seed_kind(F.col("value"))).withColumn("weight", F.lit(1.0)).checkpoint()
+    sizes = links.groupBy("context").agg(F.count(F.lit(1)).alias("values")).checkpoint()
+    reliable, weight = None, 1.0
+    while True:
+        scores = _settled_scores(links, sizes, seeds, damping, tolerance).where(F.col("trust") >= confidence)
+        fresh = scores.groupBy("context").agg(F.max_by("kind", F.struct("trust", "kind")).alias("kind"), F.max("trust").alias("trust"))
+        if reliable is not None:
+            fresh = fresh.join(broadcast_if_small(reliable), "context", "left_anti")
+        fresh = fresh.checkpoint()
+        reliable = fresh if reliable is None else reliable.unionByName(fresh).checkpoint()
+        revealed = links.where("seed is null").where(F.col("value").rlike(SPEAKING)).join(broadcast_if_small(fresh), "context") \
+            .where(_possible(F.col("kind"), F.col("value"))).groupBy("value") \
+            .agg(F.max_by("kind", F.struct("trust", "kind")).alias("revealed")).checkpoint()
+        if not revealed.take(1):
+            return reliable.select("context", "kind")
+        weight *= damping
+        links = links.join(broadcast_if_small(revealed), "value", "left").select(
+            "context", "value", F.coalesce("seed", "revealed").alias("seed"),
+            F.when(F.col("revealed").isNull(), F.col("weight")).otherwise(weight).alias("weight")).checkpoint()
 
 
 def find_personal_data(df: DataFrame, text: str = "text") -> DataFrame:

@@ -55,6 +55,18 @@ def test_scores_settle_before_contexts_are_chosen(spark):
     assert [tuple(r) for r in found] == [("tel _", "phone")]
 
 
+def test_revealed_identifiers_teach_further_contexts(spark):
+    # Made-up numbers. No number after "Rufnummer" has a country code; twelve of them also stand after "call".
+    texts = [f"please call +49 30 555 {i:04d}" for i in range(40)]
+    texts += [f"{w} 030 777 {i:04d}" for w in ("please call", "Rufnummer") for i in range(12)]
+    texts += [f"Lager 030 777 {i:04d}" for i in range(3)] + [f"Lager 040 111 {i:04d}" for i in range(12)]
+    new = {"Rufnummer 0170 1234567": "Rufnummer [phone]", "Lager 0170 7654321": "Lager 0170 7654321", "Rufnummer": "Rufnummer"}
+    df = spark.createDataFrame([(t,) for t in [*texts, *new]], "text string")
+    out = find_personal_data(df).select("text", masked(F.col("text"), F.col("personal_data")).alias("m")).collect()
+    got = {r.text: r.m for r in out}
+    assert {t: got[t] for t in new} == new
+
+
 def test_documents(spark, sf0001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
     rows = document_personal_data(spark, sf0001).collect()
