@@ -79,6 +79,18 @@ class Words:
         # Words of text i are first[i] to first[i + 1].
         self.first = np.searchsorted(self.start, offsets)
 
+    def equal(self, at: np.ndarray, other: Words, there: np.ndarray) -> np.ndarray:
+        """Whether the words with the numbers `at` are, byte for byte, those of `other` with the numbers `there`."""
+        same = self.end[at] - self.start[at] == other.end[there] - other.start[there]
+        left, right = self.start[at[same]], other.start[there[same]]
+        if len(left):
+            length = self.end[at[same]] - left
+            first = np.cumsum(length) - length
+            step = np.arange(length.sum()) - np.repeat(first, length)
+            bytes_agree = self.bytes[np.repeat(left, length) + step] == other.bytes[np.repeat(right, length) + step]
+            same[same] = np.logical_and.reduceat(bytes_agree, first)
+        return same
+
 
 def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about SLICE_BYTES of text each."""

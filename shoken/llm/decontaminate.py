@@ -6,9 +6,11 @@ shift table says how many words may be skipped because no window has these two w
 nearer to its end. Where the shift is zero, the bucket of windows that end in the two
 words is narrowed by their first two, and the remaining ones are compared word by word.
 
-Many stretches of text advance side by side in numpy arrays. Words are compared by
-64-bit hashes. A long benchmark list is searched in blocks of bounded size, one after
-the other within the same task, so no task ever holds the whole list.
+Many stretches of text advance side by side in numpy arrays. The search works on 64-bit
+hashes of words; where all hashes of a window agree, the words themselves are compared.
+A long benchmark list is searched in blocks of bounded size. Each block is a pass of its
+own over the documents, stored before the next one, so neither a task nor the driver
+holds more than one block.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField
 
 from shoken.llm.arrow_text import Words, add_columns, mix
+from shoken.sources.catalog import ensure_checkpoint_dir
 from shoken.sources.tables import read_table
 
 WINDOW = 10
@@ -39,14 +42,15 @@ def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 class WindowSet:
     """Windows of one length with their shift table and suffix buckets."""
 
-    def __init__(self, windows: np.ndarray, items: np.ndarray):
-        """`windows`: one row of word hashes each; `items`: the number of the item it comes from."""
-        self.length = m = windows.shape[1]
+    def __init__(self, words: Words, start: np.ndarray, length: int, items: np.ndarray):
+        """Windows of `length` words that begin at the `start` words; `items`: the number of the item each comes from."""
+        self.length = m = length
         self.block = b = min(2, m)
-        rows, inverse = np.unique(windows, axis=0, return_inverse=True)
+        self.words = words
+        rows, first, inverse = np.unique(words.hash[start[:, None] + np.arange(m)], axis=0, return_index=True, return_inverse=True)
         key = self._key(rows[:, m - b:], rows[:, :b])
         order = np.argsort(key, kind="stable")
-        self.rows, self.key = rows[order], key[order]
+        self.rows, self.key, self.start = rows[order], key[order], start[first[order]]
         place = np.empty(len(order), dtype=np.int64)
         place[order] = np.arange(len(order))
         owners = np.unique(np.stack([place[inverse.ravel()], items]), axis=1)
@@ -89,7 +93,11 @@ class WindowSet:
         same = np.ones(len(which), dtype=bool)
         for i in range(m):
             same &= self.rows[window, i] == h[start[which] + i]
-        return end[which[same]], window[same]
+        which, window = which[same], window[same]
+        for i in range(m):
+            same = words.equal(start[which] + i, self.words, self.start[window] + i)
+            which, window = which[same], window[same]
+        return end[which], window
 
 
 def window_sets(texts: pa.Array) -> list[WindowSet]:
@@ -102,7 +110,7 @@ def window_sets(texts: pa.Array) -> list[WindowSet]:
         count = n[fit] - m + 1
         item = np.repeat(fit, count)
         start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + words.first[item]
-        out.append(WindowSet(words.hash[start[:, None] + np.arange(m)], item))
+        out.append(WindowSet(words, start, int(m), item))
     return out
 
 
@@ -138,10 +146,12 @@ def _runs(hit: np.ndarray, words: Words) -> pa.Array:
 
 
 def _search(names: list[str], texts: list[str]):
-    sets = window_sets(pa.array(texts, pa.large_string()))
     labels = np.array(names, dtype=object)
+    sets = []  # filled once in each task, as the tables are much larger than the texts
 
     def compute(column: pa.Array, runs: pa.Array, found: pa.Array) -> list[pa.Array]:
+        if texts and not sets:
+            sets.extend(window_sets(pa.array(texts, pa.large_string())))
         words = Words(column, IS_WORD)
         change = np.zeros(len(words.hash) + 1, dtype=np.int64)
         bounds = runs.flatten().to_numpy(zero_copy_only=False)
@@ -181,9 +191,15 @@ def find_benchmark_passages(df: DataFrame, benchmark: DataFrame, *, text: str =
     out = df.drop("n_words").withColumn("hit_runs", F.array().cast(long_list)).withColumn("items", F.array().cast(names))
     fields = [StructField("n_words", LongType()), StructField("hit_runs", long_list), StructField("items", names)]
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).dropna()
-    for block in list(_blocks(items, block_bytes)) or [([], [])]:
+    blocks = _blocks(items, block_bytes)
+    block = next(blocks, ([], []))
+    while True:
         out = add_columns(out, text, fields, _search(*block), also=("hit_runs", "items"))
-    return out
+        block = next(blocks, None)
+        if block is None:
+            return out
+        ensure_checkpoint_dir(df.sparkSession)
+        out = out.checkpoint()
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -3,7 +3,11 @@ from __future__ import annotations
 import hashlib
 import re
 
-from shoken.llm.decontaminate import document_contamination, find_benchmark_passages
+import numpy as np
+import pyarrow as pa
+
+from shoken.llm.arrow_text import Words
+from shoken.llm.decontaminate import IS_WORD, WindowSet, document_contamination, find_benchmark_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -45,6 +49,15 @@ def test_equals_brute_force(spark):
     assert find_benchmark_passages(df.limit(0), bench).collect() == []
 
 
+def test_words_with_equal_hashes_are_told_apart():
+    text, item = (Words(pa.array([t], pa.large_string()), IS_WORD) for t in ("one two six", "one six two three"))
+    assert text.equal(np.array([0, 1, 1, 2, 2]), item, np.array([0, 1, 2, 1, 3])).tolist() == [True, False, True, True, False]
+    item.hash[:] = text.hash[0]  # as if all words had the same hash
+    text.hash[:] = text.hash[0]
+    end, _ = WindowSet(item, np.array([0, 1, 2]), 2, np.array([0, 0, 0])).find(text)
+    assert end.tolist() == []
+
+
 def test_documents(spark, sf0001):
     items = [tuple(r) for r in spark.read.parquet(f"{sf0001}/benchmark.parquet").collect()]
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
