@@ -15,7 +15,8 @@ from shoken.plans.oracle_common import VALID_LINES_CTE as _VL
 from shoken.plans.oracle_common import folded_trim
 from shoken.plans.oracle_common import VALID_RECEIPTS_CTE as _VR
 from shoken.plans.silver import build_silver_products
-from shoken.sources.tables import Sources
+from shoken.sources.catalog import Workspace, apply_comments, register_external, session_workspace
+from shoken.sources.tables import Sources, table_path
 
 # Primary key of each source table.
 PRIMARY_KEYS = {
@@ -67,8 +68,13 @@ def check_primary_keys_of(tables: dict[str, DataFrame], keys=PRIMARY_KEYS) -> Da
     return reduce(DataFrame.unionByName, parts)
 
 
-def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+def check_primary_keys(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
+    """Violations of the primary keys, which are declared as properties of tables over the source files."""
     src = Sources(spark, root)
+    ws = ws or session_workspace(spark, "keys")
+    for name, key in PRIMARY_KEYS.items():
+        full = register_external(spark, ws, "raw", name, table_path(root, name))
+        apply_comments(spark, full, properties={"primary_key": ",".join(key)})
     return check_primary_keys_of({n: src.table(n) for n in PRIMARY_KEYS})
 
 

@@ -9,8 +9,10 @@ and can be re-registered from their path.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,6 +118,20 @@ def apply_comments(spark: SparkSession, full_name: str, comment: str | None = No
         spark.sql(f"ALTER TABLE {full_name} SET TBLPROPERTIES ({props})")
 
 
+def record_settings(spark: SparkSession, ws: Workspace, layer: str, name: str, comment: str,
+                    column_comments: dict[str, str], properties: dict[str, str]) -> None:
+    """Keep comments and properties of a table in the workspace and apply them, now and after every overwrite."""
+    settings = {"comment": comment, "column_comments": column_comments, "properties": properties}
+    note(spark, ws.state(f"settings/{layer}.{name}"), json.dumps(settings, ensure_ascii=False))
+    apply_comments(spark, ws.table_name(layer, name), **settings)
+
+
+def _restore_settings(spark: SparkSession, ws: Workspace, layer: str, name: str) -> None:
+    settings = noted(spark, ws.state(f"settings/{layer}.{name}"))
+    if settings:
+        apply_comments(spark, ws.table_name(layer, name), **json.loads(settings))
+
+
 def save_table(df: DataFrame, ws: Workspace, layer: str, name: str, *, partition_by=(), bucket_by: tuple | None = None,
                mode: str = "overwrite", comment: str | None = None, column_comments: dict[str, str] | None = None,
                properties: dict[str, str] | None = None) -> DataFrame:
@@ -124,7 +140,7 @@ def save_table(df: DataFrame, ws: Workspace, layer: str, name: str, *, partition
     `bucket_by=(n, column)` hash-buckets the files on a join key: two tables
     bucketed alike on that key join without a shuffle. Comments and properties
     are applied after the write, because an overwrite replaces the table
-    definition and drops them.
+    definition and drops them; those that `record_settings` keeps come last.
     """
     spark = df.sparkSession
     ensure_database(spark, ws, layer)
@@ -137,9 +153,43 @@ def save_table(df: DataFrame, ws: Workspace, layer: str, name: str, *, partition
         writer = writer.bucketBy(int(n), key).sortBy(key)
     writer.saveAsTable(full)
     apply_comments(spark, full, comment, column_comments, properties)
+    _restore_settings(spark, ws, layer, name)
     return spark.table(full)
 
 
+def _layout(spark: SparkSession, full_name: str) -> dict:
+    """How the files of a table are divided, as `save_table` takes it."""
+    columns = spark.catalog.listColumns(full_name)
+    bucketed = [c.name for c in columns if c.isBucket]
+    buckets = spark.sql(f"DESCRIBE TABLE EXTENDED {full_name}").where("col_name = 'Num Buckets'").first() if bucketed else None
+    return {"partition_by": [c.name for c in columns if c.isPartition],
+            "bucket_by": [int(buckets["data_type"]), bucketed[0]] if buckets else None}
+
+
+def rewrite_table(spark: SparkSession, ws: Workspace, layer: str, name: str,
+                  change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """Overwrite a table with what `change` makes of its rows, in the same layout and with its settings.
+
+    The new rows are stored whole before the table is touched. After a stop in between, the next
+    call finishes from the stored rows, so none are lost.
+    """
+    state = ws.state(f"rewrite/{layer}.{name}")
+    pending = noted(spark, state)
+    if not pending:
+        full = ws.table_name(layer, name)
+        staged = {"path": ws.state(f"rewrite/{layer}.{name}-{uuid.uuid4().hex}"), "layout": _layout(spark, full)}
+        change(spark.table(full)).write.parquet(staged["path"])
+        note(spark, state, json.dumps(staged))
+    else:
+        staged = json.loads(pending)
+    table = save_table(spark.read.parquet(staged["path"]), ws, layer, name, **staged["layout"])
+    note(spark, state, "")
+    if not pending:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(staged["path"])
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return table
+
+
 def stored_table(df: DataFrame, layer: str, name: str, ws: Workspace | None = None, comment: str | None = None) -> DataFrame:
     """Write `df` as a table of `ws`, or of a fresh workspace of the session, and return the stored rows."""
     return save_table(df, ws or session_workspace(df.sparkSession, layer), layer, name, comment=comment)
@@ -155,6 +205,7 @@ def register_table(spark: SparkSession, ws: Workspace, layer: str, name: str) ->
     full = ws.table_name(layer, name)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION {_sql_string(ws.table_path(layer, name))}")
     spark.sql(f"REFRESH TABLE {full}")
+    _restore_settings(spark, ws, layer, name)
     return spark.table(full)
 
 
@@ -166,6 +217,11 @@ def register_external(spark: SparkSession, ws: Workspace, layer: str, name: str,
     return full
 
 
+def table_properties(spark: SparkSession, full_name: str) -> dict[str, str]:
+    """The table properties recorded in the catalog."""
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {full_name}").collect()}
+
+
 def table_comments(spark: SparkSession, full_name: str) -> tuple[str | None, dict[str, str]]:
     """The table comment and the column comments recorded in the catalog."""
     table = spark.catalog.getTable(full_name)
