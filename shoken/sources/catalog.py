@@ -166,28 +166,41 @@ def _layout(spark: SparkSession, full_name: str) -> dict:
             "bucket_by": [int(buckets["data_type"]), bucketed[0]] if buckets else None}
 
 
-def rewrite_table(spark: SparkSession, ws: Workspace, layer: str, name: str,
-                  change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-    """Overwrite a table with what `change` makes of its rows, in the same layout and with its settings.
-
-    The new rows are stored whole before the table is touched. After a stop in between, the next
-    call finishes from the stored rows, so none are lost.
-    """
-    state = ws.state(f"rewrite/{layer}.{name}")
+def _rewrite(spark: SparkSession, ws: Workspace, label: str, rows: Callable[[], DataFrame],
+             save: Callable[[DataFrame, dict], None], layout: Callable[[], dict] = dict) -> None:
+    """Store `rows()` whole, then let `save` put them in the place of the old ones."""
+    state = ws.state(f"rewrite/{label}")
     pending = noted(spark, state)
     if not pending:
-        full = ws.table_name(layer, name)
-        staged = {"path": ws.state(f"rewrite/{layer}.{name}-{uuid.uuid4().hex}"), "layout": _layout(spark, full)}
-        change(spark.table(full)).write.parquet(staged["path"])
+        staged = {"path": f"{state}-{uuid.uuid4().hex}", "layout": layout()}
+        rows().write.parquet(staged["path"])
         note(spark, state, json.dumps(staged))
     else:
         staged = json.loads(pending)
-    table = save_table(spark.read.parquet(staged["path"]), ws, layer, name, **staged["layout"])
+    save(spark.read.parquet(staged["path"]), staged["layout"])
     note(spark, state, "")
     if not pending:
         folder = spark._jvm.org.apache.hadoop.fs.Path(staged["path"])
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-    return table
+
+
+def rewrite_table(spark: SparkSession, ws: Workspace, layer: str, name: str,
+                  change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Overwrite a table with what `change` makes of its rows, in the same layout and with its settings.
+
+    The new rows are stored whole before the table is touched. After a stop in between, the next
+    call finishes from the stored rows, so none are lost.
+    """
+    full = ws.table_name(layer, name)
+    _rewrite(spark, ws, f"{layer}.{name}", lambda: change(spark.table(full)),
+             lambda rows, layout: save_table(rows, ws, layer, name, **layout), lambda: _layout(spark, full))
+
+
+def rewrite_files(spark: SparkSession, ws: Workspace, layer: str, *parts: str, change: Callable[[DataFrame], DataFrame]) -> None:
+    """The same for a folder of Parquet files in a layer of the workspace, such as one version of a table."""
+    path = ws.path(layer, *parts)
+    _rewrite(spark, ws, ".".join([layer, *parts]), lambda: change(spark.read.parquet(path)),
+             lambda rows, _: rows.write.mode("overwrite").parquet(path))
 
 
 def stored_table(df: DataFrame, layer: str, name: str, ws: Workspace | None = None, comment: str | None = None) -> DataFrame:
