@@ -28,7 +28,9 @@ def _marker(ws: Workspace, run: str, step: str) -> str:
     return ws.state(f"pipeline/{run}/{step}")
 
 
-class _Steps:
+class Steps:
+    """Tables of one run; those already written are not built again."""
+
     def __init__(self, spark: SparkSession, ws: Workspace, run: str):
         self.spark, self.ws, self.run = spark, ws, run
         self.report: list[tuple[str, str]] = []
@@ -55,7 +57,7 @@ def run_pipeline(spark: SparkSession, sources: dict[str, DataFrame], ws: Workspa
     `receipt_buckets` files: size it so that a bucket of one month is a few
     hundred megabytes (the default, 16, suits small data).
     """
-    steps = _Steps(spark, ws, run)
+    steps = Steps(spark, ws, run)
     buckets = receipt_buckets or 16
     if not noted(spark, _marker(ws, run, "landing")):
         land_csv_exports({n: sources[n] for n in SOURCE_TABLES}, ws.path("landing"))

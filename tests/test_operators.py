@@ -1,4 +1,4 @@
-"""Generic operators and the SQL track, on rows built here and on the test tables."""
+"""Generic operators, on rows built here."""
 
 from __future__ import annotations
 
@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from shoken.operators import cleaning
 from shoken.operators.graph import connected_components
-from shoken.plans import gold, sql_track
-from shoken.plans.common import valid_receipts
-from shoken.sources.tables import Sources
 
 
 def _rows(df):
@@ -54,15 +51,6 @@ def test_sales_by_period_weeks(spark):
     assert got == {dt.date(2024, 1, 1): (2, 1, Decimal("3.00")), dt.date(2024, 1, 8): (1, 1, Decimal("3.00"))}
 
 
-def test_sql_track_matches_dataframe_track(spark, sf001):
-    assert _rows(sql_track.sql_store_summary(spark, sf001)) == _rows(gold.gold_store_summary(spark, sf001))
-    assert _rows(sql_track.sql_monthly_store_sales(spark, sf001)) == _rows(gold.gold_monthly_store_sales(spark, sf001))
-    assert _rows(sql_track.sql_rfm_metrics(spark, sf001)) == _rows(gold.gold_rfm_metrics(spark, sf001))
-    src = Sources(spark, sf001)
-    vr = sql_track.sql_valid_receipts(spark, src)
-    assert _rows(vr.select("receipt_id")) == _rows(valid_receipts(src.receipts, src.stores).select("receipt_id"))
-
-
 def test_keyword_classify(spark):
     from shoken.operators.textmodel import keyword_classify
 
