@@ -1,7 +1,7 @@
 """Batch text generation with a caller-supplied model: reply drafts and store commentary.
 
 The model runs inside `mapInPandas` tasks. It is built once per Python worker
-process (and so once per task at most), never per row. Equal prompts are sent
+process and kept there for later tasks, never per row. Equal prompts are sent
 once: prompts are deduplicated before inference and the answers joined back.
 A failing call sets `error` for that prompt and the job continues. The default
 model is a deterministic template writer, so reruns and task retries give the
@@ -10,19 +10,23 @@ same text; any callable taking a prompt and returning text can replace it.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import sys
 from collections.abc import Callable, Iterator
+from types import ModuleType
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from shoken.functions.text import trim_space
 from shoken.plans import common
 from shoken.plans.gold import store_summary
 from shoken.plans.text import store_scorecard
+from shoken.sources.catalog import Workspace, ensure_checkpoint_dir, session_workspace
 from shoken.sources.tables import Sources
 
 # Instruction placed before each customer comment in a reply prompt.
@@ -57,15 +61,16 @@ def template_model() -> Callable[[str], str]:
     return TemplateReplyModel()
 
 
-_MODELS: dict = {}
+def _model_for(factory: ModelFactory, key: str) -> Callable[[str], str]:
+    """The worker's model for `key`, built on first use.
 
-
-def _model_for(factory: ModelFactory):
-    """One model per factory for all the batches a task processes, never one per row."""
-    key = id(factory)
-    if key not in _MODELS:
-        _MODELS[key] = factory()
-    return _MODELS[key]
+    Models are kept in a module of their own: it lasts as long as the worker, while the globals of
+    code shipped with a task last as long as the task.
+    """
+    kept = sys.modules.setdefault("shoken_worker_models", ModuleType("shoken_worker_models")).__dict__
+    if key not in kept:
+        kept[key] = factory()
+    return kept[key]
 
 
 def _call_all(model, prompts: list[str]) -> tuple[list, list]:
@@ -94,8 +99,10 @@ def generate(prompts: DataFrame, prompt_col: str, factory: ModelFactory = templa
     """
     distinct = prompts.select(F.col(prompt_col).alias("prompt")).where(F.col("prompt").isNotNull()).distinct()
 
+    key = hashlib.sha256(cloudpickle.dumps(factory)).hexdigest()
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _model_for(factory)
+        model = _model_for(factory, key)
         for pdf in batches:
             items = list(pdf["prompt"])
             responses, errors = [], []
@@ -108,16 +115,34 @@ def generate(prompts: DataFrame, prompt_col: str, factory: ModelFactory = templa
     return distinct.mapInPandas(run, "prompt string, response string, error string")
 
 
-def reply_drafts(feedback: DataFrame, factory: ModelFactory = template_model) -> DataFrame:
+def remembered(prompts: DataFrame, factory: ModelFactory, path: str) -> DataFrame:
+    """Like `generate` for the column `prompt`, but responses stored at `path` by earlier runs are used again.
+
+    New responses are added there. Failed prompts are not, so the next run tries them once more.
+    """
+    spark = prompts.sparkSession
+    ensure_checkpoint_dir(spark)
+    try:
+        known = spark.read.parquet(path).groupBy("prompt").agg(F.min("response").alias("response")).checkpoint()
+    except AnalysisException:  # nothing stored yet
+        known = spark.createDataFrame([], "prompt string, response string")
+    answers = generate(prompts.join(known, "prompt", "left_anti"), "prompt", factory).checkpoint()
+    answers.where("response is not null").select("prompt", "response").write.mode("append").parquet(path)
+    return answers.unionByName(known, allowMissingColumns=True)
+
+
+def reply_drafts(feedback: DataFrame, factory: ModelFactory = template_model, answers_path: str | None = None) -> DataFrame:
+    """One row (feedback_id, response, error) per comment; with `answers_path`, responses are kept for later runs."""
     body = trim_space(F.col("body"))
     f = feedback.select("feedback_id", F.when(body != "", F.concat(F.lit(REPLY_INSTRUCTION), body)).alias("prompt"))
-    answers = generate(f, "prompt", factory)
+    answers = remembered(f, factory, answers_path) if answers_path else generate(f, "prompt", factory)
     out = f.join(answers, "prompt", "left")
     return out.select("feedback_id", "response", "error")
 
 
-def feedback_reply_drafts(spark: SparkSession, root: str, factory: ModelFactory = template_model) -> DataFrame:
-    return reply_drafts(Sources(spark, root).feedback, factory)
+def feedback_reply_drafts(spark: SparkSession, root: str, factory: ModelFactory = template_model, ws: Workspace | None = None) -> DataFrame:
+    ws = ws or session_workspace(spark, "replies")
+    return reply_drafts(Sources(spark, root).feedback, factory, ws.state("reply_answers"))
 
 
 def store_insights(vr: DataFrame, stores: DataFrame, feedback: DataFrame, factory: ModelFactory = template_model) -> DataFrame:

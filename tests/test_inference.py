@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import sys
+import uuid
 
 from pyspark import cloudpickle
 
@@ -37,6 +39,31 @@ def test_reply_drafts_rows_and_failures(spark):
     assert all(not (r.response and r.error) for r in got.values())
 
 
+def counting_factory():
+    """A model that answers with its worker and with a number of its own."""
+    name = f"{os.getpid()} {uuid.uuid4().hex}"
+    return lambda prompt: name
+
+
+def test_one_model_per_worker(spark):
+    prompts = spark.range(400).selectExpr("concat('comment ', id) AS p").repartition(40)
+    seen = set()
+    for _ in range(2):
+        seen |= {r.response for r in inference.generate(prompts, "p", counting_factory).collect()}
+    assert len(seen) == len({name.split()[0] for name in seen})
+
+
+def test_responses_outlast_a_run(spark, scratch_dir):
+    # Made-up customer comments for the test.
+    fb = spark.createDataFrame([(1, "親切でした。"), (2, "故障していました。"), (3, None)], "feedback_id long, body string")
+    path = os.path.join(scratch_dir, "answers")
+    first = {r.feedback_id: r for r in inference.reply_drafts(fb, flaky_factory, path).collect()}
+    assert first[1].response and first[2].error and first[3].response is None and first[3].error is None
+    more = fb.union(spark.createDataFrame([(4, "広い。")], fb.schema))
+    again = {r.feedback_id: r for r in inference.reply_drafts(more, counting_factory, path).collect()}
+    assert again[1] == first[1] and again[2].response == again[4].response and again[2].error is None and len(again) == 4
+
+
 def test_default_model_is_deterministic(spark, sf0001):
     a = sorted(tuple(r) for r in inference.feedback_reply_drafts(spark, sf0001).collect())
     b = sorted(tuple(r) for r in inference.feedback_reply_drafts(spark, sf0001).collect())

@@ -75,6 +75,37 @@ def test_copy_into_loads_each_file_once(spark, sf0001, scratch_dir):
     assert sorted(r.batch_id for r in loaded.collect()) == [1, 1, 3, 3]
 
 
+def test_copy_into_reports_files_without_records(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "in [new]")
+    os.makedirs(source)
+    for name, text in {"a{1}.csv": "k,t\n1,x\n2,y\n", "b.csv": "k,t\n"}.items():
+        with open(os.path.join(source, name), "w") as f:
+            f.write(text)
+    ws = Workspace(os.path.join(scratch_dir, "ws"))
+    pattern = os.path.join(scratch_dir, "in*")
+    copy_into.copy_into(spark, pattern, ["k", "t"], ws, "small")
+    with open(os.path.join(source, "c.csv"), "w") as f:
+        f.write("k,t\n")
+    copy_into.copy_into(spark, pattern, ["k", "t"], ws, "small")
+    loaded = {os.path.basename(r._source_file)[0]: (r.rows, r.batch_id) for r in copy_into.loaded_files(spark, ws, "small").collect()}
+    assert loaded == {"a": (2, 1), "b": (0, 1), "c": (0, 2)}
+
+
+def test_view_over_files_sees_later_files(spark, scratch_dir):
+    def land(name, text):
+        with open(os.path.join(scratch_dir, name), "w") as f:
+            f.write(text)
+
+    land("a.csv", 'k,t\n1,"x""\ny"\n2,\n')
+    land("a.txt", "k,t\n9,z\n")
+    view = landing.read_files_view(spark, os.path.join(scratch_dir, "*.csv"), ["k", "t"], "landed_small")
+    assert view.columns == ["k", "t", "_source_file"]
+    land("b.csv", "k,t\n3, w \n")
+    got = spark.sql("SELECT k, t, _source_file FROM landed_small").collect()
+    assert sorted((r.k, r.t, os.path.basename(r._source_file)) for r in got) == [
+        ("1", 'x"\ny', "a.csv"), ("2", None, "a.csv"), ("3", " w ", "b.csv")]
+
+
 def test_pipeline_rerun_and_restart(spark, sf0001, scratch_dir):
     src = Sources(spark, sf0001)
     tables = {n: src.table(n) for n in SOURCE_TABLES}
