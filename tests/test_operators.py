@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from shoken.operators import cleaning
 from shoken.operators.graph import connected_components
+from shoken.plans import common
 
 
 def _rows(df):
@@ -86,3 +88,12 @@ def test_connected_components_joins_a_long_chain(spark):
     rows = connected_components(spark.createDataFrame(facts, "entity bigint, value string")).collect()
     assert len(rows) == 262
     assert {r.component for r in rows} == {min(ids)}
+
+
+def test_receipt_lines_are_divided_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(common, "LINES_PER_TASK", 100)
+    receipts = spark.range(2000).select(F.col("id").alias("receipt_id"), (F.col("id") % 7).alias("store_id"))
+    lines = receipts.select("receipt_id", F.explode(F.array(*map(F.lit, (1, 2, 2)))).alias("line_no"))
+    valid = common.valid_lines(lines, receipts.where("receipt_id >= 500")).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.receipt_id, r.line_no, r.store_id) for r in valid) == [(i, n, i % 7) for i in range(500, 2000) for n in (1, 2)]
+    assert max(Counter(r.task for r in valid).values()) < 200
