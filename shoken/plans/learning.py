@@ -208,14 +208,15 @@ def kmeans_segments(vr: DataFrame, lines: DataFrame, products: DataFrame, k: int
                     as_of: dt.date = dt.date(2025, 3, 31)) -> DataFrame:
     """Cluster members on recency, frequency, spend and category mix (share of line revenue per category)."""
     feats = member_features(vr, as_of).select("member_id", "recency", "log_freq", "log_spend")
-    vl = common.category_or_unknown(common.valid_lines(lines, vr, ("member_id",)), products)
-    vl = vl.where(F.col("member_id").isNotNull())
+    vl = common.category_or_unknown(common.valid_lines(lines, vr.where("member_id is not null"), ("member_id",)), products)
     cats = list(CATEGORIES)
     mix = vl.groupBy("member_id").pivot("category", cats).agg(F.sum(F.greatest(F.col("subtotal"), F.lit(0)).cast("double")))
     mix = mix.fillna(0.0, subset=cats)
     total = sum((F.col(c) for c in cats), F.lit(0.0))
     mix = mix.select("member_id", *[F.when(total > 0, F.col(c) / total).otherwise(0.0).alias(f"mix_{i}") for i, c in enumerate(cats)])
-    data = feats.join(mix, "member_id", "left").fillna(0.0)
+    # Scaling, clustering and the result each read the members: the sales behind them are joined only once.
+    ensure_checkpoint_dir(vr.sparkSession)
+    data = feats.join(mix, "member_id", "left").fillna(0.0).checkpoint()
     cols = ["recency", "log_freq", "log_spend"] + [f"mix_{i}" for i in range(len(cats))]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="_raw"),

@@ -90,3 +90,24 @@ def test_forecast_knows_last_years_season_and_the_weather(spark, sf0001):
     wet = common.store_day_weather(fc, places, src.weather).groupBy((F.col("precip_mm") > 0).alias("wet")).agg(F.avg("forecast_revenue").alias("f"))
     mean = {r.wet: r.f for r in wet.collect()}
     assert mean[False] > 200 and mean[True] < 0.8 * mean[False], mean
+
+
+def test_member_segments_join_the_sales_once(spark):
+    # Made-up members: half buy drinks often, half buy something else once.
+    vr = spark.range(60).select(
+        F.col("id").alias("receipt_id"), F.lit(1).alias("store_id"), F.when(F.col("id") < 50, F.col("id") % 5).otherwise(F.col("id")).alias("member_id"),
+        F.lit(dt.datetime(2025, 1, 1)).cast("timestamp_ntz").alias("sold_at"), F.lit(100).cast("decimal(18,2)").alias("amount"))
+    products = spark.createDataFrame([(i, c) for i, c in enumerate(CATEGORIES[:2])], "product_id bigint, category string")
+    lines = vr.select("receipt_id", F.lit(1).alias("line_no"), (F.col("receipt_id") >= 50).cast("bigint").alias("product_id"),
+                      F.col("amount").alias("subtotal"))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    segments = learning.kmeans_segments(vr, lines.mapInArrow(counted, lines.schema), products, k=2).collect()
+    groups = {(r.member_id < 5, r.segment) for r in segments}
+    assert len(segments) == 15 and len(groups) == 2 and len({s for _, s in groups}) == 2
+    assert read.value <= 2 * 60, "once to count the lines and once to join them"
