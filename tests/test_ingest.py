@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 
 from pyspark.sql import functions as F
 
 from shoken.plans import common, gold, incremental, pipeline, silver
-from shoken.sources import copy_into, landing
+from shoken.sources import catalog, copy_into, landing
 from shoken.sources.catalog import Workspace
 from shoken.sources.schemas import column_names
 from shoken.sources.tables import SOURCE_TABLES, Sources
@@ -106,7 +107,8 @@ def test_view_over_files_sees_later_files(spark, scratch_dir):
         ("1", 'x"\ny', "a.csv"), ("2", None, "a.csv"), ("3", " w ", "b.csv")]
 
 
-def test_pipeline_rerun_and_restart(spark, sf0001, scratch_dir):
+def test_pipeline_rerun_and_restart(spark, sf0001, scratch_dir, monkeypatch):
+    monkeypatch.setattr(common, "LINES_PER_TASK", 250)
     src = Sources(spark, sf0001)
     tables = {n: src.table(n) for n in SOURCE_TABLES}
     ws = Workspace(os.path.join(scratch_dir, "ws"), prefix="pipe_test")
@@ -123,6 +125,13 @@ def test_pipeline_rerun_and_restart(spark, sf0001, scratch_dir):
     assert counts[("gold", "gold_store_summary")] == src.stores.count()
     direct = gold.gold_rfm_metrics(spark, sf0001).count()
     assert counts[("gold", "gold_rfm_metrics")] == direct
+    # The sales tables have as many buckets as their lines need, and a month has one file per bucket.
+    buckets = 1 + src.receipt_lines.count() // 250
+    assert buckets > 16
+    for name in ("silver_receipts", "silver_receipt_lines"):
+        assert catalog._layout(spark, ws.table_name("silver", name))["bucket_by"] == [buckets, "receipt_id"]
+    months = glob.glob(ws.table_path("silver", "silver_receipts") + "/sale_month=*")
+    assert months and all(len(glob.glob(month + "/*.parquet")) <= buckets for month in months)
 
 
 def test_daily_merge_equals_batch_and_reruns(spark, sf001, scratch_dir):
