@@ -60,3 +60,12 @@ def test_a_stopped_rewrite_is_finished_without_loss(spark, stored, monkeypatch):
     assert sorted(recorded_settings(spark, ws).collect()) == sorted(rows)
     columns = {c.name: c for c in spark.catalog.listColumns(full)}
     assert columns["sale_month"].isPartition and columns["receipt_id"].isBucket
+
+
+def test_rewritten_buckets_are_each_written_by_one_task(spark):
+    ws = session_workspace(spark, "buckets")
+    catalog.save_table(spark.range(1000).repartition(3, "id"), ws, "silver", "numbers", bucket_by=(3, "id"))
+    rewrite_table(spark, ws, "silver", "numbers", lambda rows: rows.where("id < 900").repartition(4))
+    numbers = spark.table(ws.table_name("silver", "numbers"))
+    assert sorted(r.id for r in numbers.collect()) == list(range(900))
+    assert len(numbers.inputFiles()) == 3
