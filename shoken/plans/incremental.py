@@ -59,7 +59,7 @@ def merge_receipt_batch(batch: DataFrame, stores: DataFrame, ws: Workspace, batc
     later = copies.where(~inside).select(F.col("receipt_id").alias("_id"), F.struct("ingested_at", "source_file").alias("_sent"))
     replaced = F.col("receipt_id").eqNullSafe(F.col("_id")) & (F.col("_sent") > F.struct("ingested_at", "source_file"))
     current = common.latest_receipt_copies(copies.where(inside)).join(later, replaced, "left_anti")
-    daily = daily_store_sales(common.valid_receipts(current, stores))
+    daily = daily_store_sales(common.valid_copies(current, stores))
     versions = _versions(spark, ws)
     if versions:
         daily = daily.unionByName(spark.read.parquet(versions[-1][1]).where(~F.trunc("sale_date", "month").isin(months)))

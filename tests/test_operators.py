@@ -97,3 +97,14 @@ def test_receipt_lines_are_divided_by_their_number(spark, monkeypatch):
     valid = common.valid_lines(lines, receipts.where("receipt_id >= 500")).withColumn("task", F.spark_partition_id()).collect()
     assert sorted((r.receipt_id, r.line_no, r.store_id) for r in valid) == [(i, n, i % 7) for i in range(500, 2000) for n in (1, 2)]
     assert max(Counter(r.task for r in valid).values()) < 200
+
+
+def test_receipts_are_divided_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(common, "LINES_PER_TASK", 100)
+    copies = spark.range(4000).select(
+        (F.col("id") % 2000).alias("receipt_id"), (F.col("id") % 5).alias("store_id"), F.expr("TIMESTAMP_NTZ '2024-05-01 10:00:00'").alias("sold_at"),
+        F.col("id").alias("amount"), F.col("id").alias("ingested_at"), F.lit("till.csv").alias("source_file"))
+    stores = spark.range(4).withColumnRenamed("id", "store_id")
+    valid = common.valid_receipts(copies, stores).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.receipt_id, r.amount) for r in valid) == [(i, i + 2000) for i in range(2000) if i % 5 < 4]
+    assert max(Counter(r.task for r in valid).values()) < 200
