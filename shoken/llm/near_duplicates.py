@@ -177,9 +177,9 @@ def duplicate_components(df: DataFrame, id: str = "doc_id", text: str = "text",
     while not candidates.isEmpty():
         n = members.count()
         members, candidates = in_few_tasks(members, n, ROWS_PER_TASK), in_few_tasks(candidates, n, ROWS_PER_TASK)
-        pivots = candidates.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(slots)).alias("slot")).agg(
-            F.max(F.struct("weight", "id", "n", "component", "parity")).alias("pivot"), F.max("parts").alias("parts"))
-        pivots = in_few_tasks(pivots, n, ROWS_PER_TASK).checkpoint()
+        pivots = in_few_tasks(candidates.groupBy("band", F.pmod(F.xxhash64("id"), F.lit(slots)).alias("slot")).agg(
+            F.max(F.struct("weight", "id", "n", "component", "parity")).alias("pivot"), F.max("parts").alias("parts")).checkpoint(),
+            n, ROWS_PER_TASK)
         pairs = members.join(_for_each_part(pivots.select("band", "parts", "pivot")), ["band", "part"]) \
             .where((F.col("component") != F.col("pivot.component")) & _may_be_alike(percent)).select(
             F.least("id", "pivot.id").alias("a"), F.greatest("id", "pivot.id").alias("b")).distinct().checkpoint()
@@ -195,8 +195,8 @@ def duplicate_components(df: DataFrame, id: str = "doc_id", text: str = "text",
         used = pivots.select("band", F.col("pivot.id").alias("id"))
         rest = members.drop("component").join(used, ["band", "id"], "left_anti").join(labels, "id", "left") \
             .withColumn("component", _component(labels))
-        rest = in_few_tasks(rest, n, ROWS_PER_TASK).checkpoint()
-        members = in_few_tasks(rest.join(_for_each_part(_largest_components(rest)), ["band", "part"]), n, ROWS_PER_TASK).checkpoint()
+        rest = in_few_tasks(rest.checkpoint(), n, ROWS_PER_TASK)
+        members = rest.join(_for_each_part(_largest_components(rest)), ["band", "part"]).checkpoint()
         # Any two members of different components have one outside the largest: its turn as a pivot tests them.
         candidates = members.where("component <> largest")
         members = members.drop("largest")

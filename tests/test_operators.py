@@ -6,9 +6,10 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
-from shoken.operators import cleaning
+from shoken.operators import cleaning, graph
 from shoken.operators.graph import connected_components
 from shoken.plans import common
 
@@ -90,6 +91,31 @@ def test_connected_components_joins_a_long_chain(spark):
     assert {r.component for r in rows} == {min(ids)}
 
 
+@pytest.mark.parametrize("rows_per_task", [graph.ROWS_PER_TASK, 20])
+def test_connected_components_of_small_and_large_graphs(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(graph, "ROWS_PER_TASK", rows_per_task)
+    facts = [(i, f"c{i * i % 83 // 2}") for i in range(1, 61)] + [(5, None), (None, "c1"), (70, "alone"), (7, "c7"), (7, "c7")]
+    groups = []
+    for member, contact in facts:
+        if member is not None and contact is not None:
+            joined = [g for g in groups if member in g or contact in g]
+            groups = [g for g in groups if g not in joined] + [set().union({member, contact}, *joined)]
+    members = [sorted(x for x in g if isinstance(x, int)) for g in groups]
+    found = connected_components(spark.createDataFrame(facts, "entity bigint, value string")).collect()
+    assert sorted(map(tuple, found)) == sorted((m, g[0]) for g in members for m in g)
+
+
+def test_small_graph_takes_few_jobs(spark):
+    # Each job and shuffle costs the driver memory, and iterative jobs ask for components many times.
+    facts = spark.createDataFrame([(i, i // 2) for i in range(100)] + [(i, i // 2 + 1) for i in range(98)], "entity bigint, value bigint")
+    spark.sparkContext.setJobGroup("small graph", "components of a chain")
+    try:
+        assert {r.component for r in connected_components(facts).collect()} == {0}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("small graph")) <= 10
+
+
 def test_receipt_lines_are_divided_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(common, "LINES_PER_TASK", 100)
     receipts = spark.range(2000).select(F.col("id").alias("receipt_id"), (F.col("id") % 7).alias("store_id"))
