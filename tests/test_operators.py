@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoken.operators import cleaning, graph
 from shoken.operators.graph import connected_components
-from shoken.plans import common
+from shoken.plans import common, trade_area
 
 
 def _rows(df):
@@ -134,3 +134,13 @@ def test_receipts_are_divided_by_their_number(spark, monkeypatch):
     valid = common.valid_receipts(copies, stores).withColumn("task", F.spark_partition_id()).collect()
     assert sorted((r.receipt_id, r.amount) for r in valid) == [(i, i + 2000) for i in range(2000) if i % 5 < 4]
     assert max(Counter(r.task for r in valid).values()) < 200
+
+
+def test_category_revenue_of_days_is_divided_by_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(common, "LINES_PER_TASK", 100)
+    lines = spark.range(4000).select(
+        (F.col("id") % 2000).alias("store_id"), F.expr("TIMESTAMP_NTZ '2024-05-01 10:00:00' + make_dt_interval(id % 5)").alias("sold_at"),
+        F.concat(F.lit("c"), F.col("id") % 2).alias("category"), F.col("id").alias("subtotal"))
+    days = trade_area.category_days(lines, common.tasks_for_lines(lines), ["store_id", "sale_date"]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.store_id, r._rev) for r in days) == [(i, 2 * i + 2000) for i in range(2000)]
+    assert max(Counter(r.task for r in days).values()) < 200
