@@ -10,13 +10,13 @@ segmentations of a text differ from the best one only in the n - 1 words with th
 smallest gaps, and only these words are searched backward.
 
 The forward pass runs over all new words of a batch at once, length by length. Words
-with characters that take several byte pieces are segmented one at a time.
+with characters that take several byte pieces are segmented one at a time. A worker
+remembers its most used words, in a few arrays rather than an object for each word.
 """
 
 from __future__ import annotations
 
 import heapq
-from array import array
 from collections.abc import Iterator
 from itertools import chain, count
 
@@ -30,10 +30,10 @@ from shoken.llm.arrow_text import add_columns
 from shoken.llm.pieces import UNIT, Pieces, default_model, load_pieces
 from shoken.sources.tables import read_table
 
-MOST_WORDS = 1_000_000  # words that a Python worker remembers
+MOST_WORDS = 300_000  # words that a Python worker remembers
 LONGEST_IN_BATCH = 40  # longer words are rare and segmented one at a time
 Segmentation = tuple[int, tuple[int, ...]]
-Best = tuple[int, tuple[int, ...], int]
+Group = tuple[list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 NO_SECOND = 1 << 62
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -105,19 +105,25 @@ class PieceTable:
         return at[same], number[same]
 
 
-def best_of_words(words: list[str], pieces: Pieces, table: PieceTable) -> Iterator[tuple[str, Best]]:
-    """Each distinct word with what `best_with_gap` returns for it."""
+def _one_at_a_time(words: list[str], pieces: Pieces) -> Group:
+    found = [best_with_gap(word, pieces) for word in words]
+    scores, gaps, counts = (np.array(x, dtype=np.int64) for x in ([f[0] for f in found], [f[2] for f in found], [len(f[1]) for f in found]))
+    return words, scores, gaps, counts, np.fromiter(chain.from_iterable(f[1] for f in found), np.int32)
+
+
+def best_of_words(words: list[str], pieces: Pieces, table: PieceTable) -> Iterator[Group]:
+    """Groups of the words with what `best_with_gap` returns for each: scores, gaps, numbers of pieces, and all ids in a row."""
     by_length: dict[int, list[str]] = {}
     for word in words:
         by_length.setdefault(len(word), []).append(word)
     for length, group in by_length.items():
         if length > LONGEST_IN_BATCH:
-            yield from ((word, best_with_gap(word, pieces)) for word in group)
+            yield _one_at_a_time(group, pieces)
             continue
         letters = np.frombuffer("".join(group).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length).T.astype(np.uint64)
         reach = np.full((length + 1, len(group)), -NO_SECOND, dtype=np.int64)
         reach[0] = 0
-        second, back, piece = np.full_like(reach, -NO_SECOND), np.zeros_like(reach), np.zeros_like(reach)
+        second, back, piece = np.full_like(reach, -NO_SECOND), np.zeros_like(reach, np.int32), np.zeros_like(reach, np.int32)
         spelled = np.zeros(len(group), dtype=bool)
         for start in range(length):
             hashes = np.zeros(len(group), dtype=np.uint64)
@@ -133,10 +139,11 @@ def best_of_words(words: list[str], pieces: Pieces, table: PieceTable) -> Iterat
                 better = score > before
                 at = at[better]
                 reach[end, at], back[end, at], piece[end, at] = score[better], start, table.ids[number[better]]
-        rows = np.arange(len(group))
+        if spelled.any():
+            yield _one_at_a_time([group[i] for i in np.flatnonzero(spelled)], pieces)
+        fast = rows = np.flatnonzero(~spelled)
         place, gap, count_ = np.full(len(group), length), np.full(len(group), NO_SECOND), np.zeros(len(group), dtype=np.int64)
-        path = np.zeros((len(group), length), dtype=np.int64)  # filled from the right
-        rows = rows[~spelled]
+        path = np.zeros((len(group), length), dtype=np.int32)  # filled from the right
         while len(rows):
             end = place[rows]
             other = second[end, rows]
@@ -145,8 +152,50 @@ def best_of_words(words: list[str], pieces: Pieces, table: PieceTable) -> Iterat
             path[rows, length - count_[rows]] = piece[end, rows]
             place[rows] = back[end, rows]
             rows = rows[place[rows] > 0]
-        for word, slow, total, n, ids, loss in zip(group, spelled.tolist(), reach[length].tolist(), count_.tolist(), path.tolist(), gap.tolist()):
-            yield word, best_with_gap(word, pieces) if slow else (total, tuple(ids[length - n:]), loss)
+        used = np.arange(length) >= length - count_[fast, None]
+        yield [group[i] for i in fast], reach[length, fast], gap[fast], count_[fast], path[fast][used]
+
+
+def _runs(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of each run, one run after the other."""
+    return np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
+class KnownWords:
+    """Words with their best segmentations. When there are more than MOST_WORDS, the most used half of that number stays."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces, self.table = pieces, PieceTable(pieces)
+        self.number: dict[str, int] = {}
+        self.score, self.gap, self.count, self.uses = (np.empty(0, np.int64) for _ in range(4))
+        self.first, self.ids = np.empty(0, np.int64), np.empty(0, np.int32)
+
+    def _shrink(self) -> None:
+        stay = np.sort(np.argsort(-self.uses, kind="stable")[:MOST_WORDS // 2])
+        words = list(self.number)
+        self.number = {words[old]: new for new, old in enumerate(stay.tolist())}
+        self.ids = self.ids[_runs(self.first[stay], self.count[stay])]
+        self.score, self.gap, self.count = self.score[stay], self.gap[stay], self.count[stay]
+        self.uses = self.uses[stay] // 2  # so that words of earlier texts give way in time
+        self.first = np.cumsum(self.count) - self.count
+
+    def find(self, words: list[str]) -> np.ndarray:
+        """The numbers of the words, after those not yet known are segmented; they hold until the next call."""
+        distinct = set(words)
+        fresh = distinct.difference(self.number)
+        if len(self.number) + len(fresh) > MOST_WORDS:
+            self._shrink()
+            fresh = distinct.difference(self.number)
+        if fresh:
+            names, *columns = zip(*best_of_words(list(fresh), self.pieces, self.table))
+            self.number.update(zip(chain.from_iterable(names), count(len(self.number))))
+            self.score, self.gap, self.count, self.ids = (
+                np.concatenate([old, *new]) for old, new in zip((self.score, self.gap, self.count, self.ids), columns))
+            self.first = np.cumsum(self.count) - self.count
+            self.uses = np.concatenate([self.uses, np.zeros(len(fresh), np.int64)])
+        numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        self.uses += np.bincount(numbers, minlength=len(self.uses))
+        return numbers
 
 
 def best_segmentations(word: str, pieces: Pieces, n: int) -> list[Segmentation]:
@@ -181,27 +230,19 @@ def best_segmentations(word: str, pieces: Pieces, n: int) -> list[Segmentation]:
     return found
 
 
-def best_of_text(words: list[str], known: list[Best], pieces: Pieces, n: int) -> list[Segmentation]:
-    """The n best segmentations of a text from the best of its words and their gaps."""
+def best_of_text(words: list[str], gaps: np.ndarray, pieces: Pieces, n: int) -> list[tuple[int, dict[int, tuple[int, ...]]]]:
+    """The n best segmentations of a text: what each loses against the best, and the words that it segments otherwise."""
     choices: list[tuple[int, dict[int, tuple[int, ...]]]] = [(0, {})]
-    gaps = [k[2] for k in known]
-    for i in heapq.nsmallest(n - 1, range(len(gaps)), key=gaps.__getitem__):
+    for i in np.argsort(gaps, kind="stable")[:n - 1].tolist():
         if gaps[i] < NO_SECOND:
             ways = best_segmentations(words[i], pieces, n)
             choices = heapq.nsmallest(n, ((loss + ways[0][0] - score, {**changed, i: ids} if k else changed)
                                           for loss, changed in choices for k, (score, ids) in enumerate(ways)), key=lambda c: c[0])
-    best, ids, found = sum([k[0] for k in known]), [k[1] for k in known], []
-    for loss, changed in choices:
-        parts = ids.copy()
-        for i, other in changed.items():
-            parts[i] = other
-        found.append((best - loss, tuple(chain.from_iterable(parts))))
-    return found
+    return choices
 
 
 # Kept by a Python worker from task to task.
-_words: dict[str, dict[str, Best]] = {}
-_tables: dict[str, PieceTable] = {}
+_known: dict[str, KnownWords] = {}
 
 
 def encode(df: DataFrame, text: str = "text", model: str | None = None, n: int = 2) -> DataFrame:
@@ -214,24 +255,29 @@ def encode(df: DataFrame, text: str = "text", model: str | None = None, n: int =
     kind = ArrayType(StructType([StructField("score", DoubleType()), StructField("ids", ArrayType(IntegerType()))]))
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        seen = _words.setdefault(path, {})
-        if path not in _tables:
-            _tables[path] = PieceTable(pieces)
+        if path not in _known:
+            _known[path] = KnownWords(pieces)
+        known = _known[path]
         texts = [pieces.segments(t) if t else [] for t in column.to_pylist()]
-        fresh = set(chain.from_iterable(texts)).difference(seen)
-        if len(seen) + len(fresh) > MOST_WORDS:
-            seen.clear()
-            fresh = set(chain.from_iterable(texts))
-        seen.update(best_of_words(list(fresh), pieces, _tables[path]))
-        ids, ends, scores, counts = array("i"), [0], [], [0]
+        numbers = known.find(list(chain.from_iterable(texts)))
+        gaps, lengths = known.gap[numbers], known.count[numbers]
+        best = known.ids[_runs(known.first[numbers], lengths)]
+        total, place = (np.concatenate([[0], np.cumsum(x)]) for x in (known.score[numbers], lengths))
+        ids, sizes, scores, counts, start = [best[:0]], [0], [], [0], 0
         for words in texts:
-            known = [seen[word] for word in words]
-            for score, found in best_of_text(words, known, pieces, n):
-                ids.extend(found)
-                ends.append(len(ids))
-                scores.append(score * UNIT)
+            stop = start + len(words)
+            for loss, changed in best_of_text(words, gaps[start:stop], pieces, n):
+                at, size = start, 0
+                for i, other in sorted(changed.items()):
+                    ids += best[place[at]:place[start + i]], np.array(other, np.int32)
+                    size += len(ids[-2]) + len(other)
+                    at = start + i + 1
+                ids.append(best[place[at]:place[stop]])
+                sizes.append(size + len(ids[-1]))
+                scores.append(int(total[stop] - total[start] - loss) * UNIT)
             counts.append(len(scores))
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32) if ids else [], pa.int32()))
+            start = stop
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
         rows = pa.StructArray.from_arrays([pa.array(scores, pa.float64()), lists], ["score", "ids"])
         return [pa.ListArray.from_arrays(pa.array(counts, pa.int32()), rows)]
 

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import tracemalloc
 from functools import lru_cache
 
 import sentencepiece
 
+from shoken.llm import segmentation
 from shoken.llm.pieces import UNIT, default_model, load_pieces
-from shoken.llm.segmentation import NO_SECOND, best_segmentations, best_with_gap, decoded, document_pieces, encode
+from shoken.llm.segmentation import NO_SECOND, KnownWords, best_segmentations, best_with_gap, decoded, document_pieces, encode
 from shoken.llm.token_counts import count_tokens
 
 TEXTS = [None, "", " ", "the", "  two  spaces ", "The\n\nb\tc\r\n", "Über 門 ▁ 😀 naïve", "x" * 30000, "the ering of " * 3000, "\n", "0 0"]
@@ -34,6 +36,28 @@ def test_best_segmentations_equal_all_ways():
         assert {i for _, i in got} <= {i for _, i in want}
 
 
+def test_known_words_stay_few_and_right(monkeypatch):
+    monkeypatch.setattr(segmentation, "MOST_WORDS", 1000)
+    pieces = load_pieces(default_model())
+    known = KnownWords(pieces)
+    for start in range(0, 3000, 300):
+        words = [" the", " the", " é\x01x", "ab" * 30, *[f" word{i}" for i in range(start, start + 300)]]
+        for word, i in zip(words, known.find(words)):
+            ids = known.ids[known.first[i]:known.first[i] + known.count[i]]
+            assert (known.score[i], tuple(ids), known.gap[i]) == best_with_gap(word, pieces)
+        assert " the" in known.number and len(known.number) <= 1000
+    assert len(known.find([f" more{i}" for i in range(2000)])) == 2000
+
+
+def test_the_words_of_a_worker_take_little_memory():
+    known = KnownWords(load_pieces(default_model()))
+    tracemalloc.start()
+    known.find([f" {i}" for i in range(50_000)])
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept / 50_000 * segmentation.MOST_WORDS < 80 << 20
+
+
 def test_texts_are_restored_in_order_of_score(spark):
     df = spark.createDataFrame([(i, t, "old") for i, t in enumerate(TEXTS)], "i int, text string, segmentations string")
     pieces, model = load_pieces(default_model()), sentencepiece.SentencePieceProcessor(model_file=default_model())
